@@ -168,3 +168,59 @@ def _arrow_type(data_type: T.DataType) -> pa.DataType:
     if isinstance(data_type, T.StringType):
         return pa.string()
     raise TypeError(f"unsupported fingerprint key type: {data_type}")
+
+
+def _set_digest_task(key_cols: Sequence[str], out_schema: pa.Schema):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = {name: [] for name in out_schema.names}
+        current = {"key": None, "hasher": None, "items": 0}
+
+        def flush():
+            if current["key"] is None:
+                return
+            for name, value in zip(key_cols, current["key"]):
+                out[name].append(value)
+            out["items"].append(current["items"])
+            out["digest"].append(current["hasher"].hexdigest())
+
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            keys = [batch.column(c) for c in key_cols]
+            items = batch.column("item")
+            starts = _group_starts(keys, n)
+            stops = np.append(starts[1:], n)
+            for start, stop in zip(starts.tolist(), stops.tolist()):
+                key = tuple(k[start].as_py() for k in keys)
+                if key != current["key"]:
+                    flush()
+                    current.update(key=key, hasher=hashlib.sha256(), items=0)
+                    if len(out["digest"]) >= _OUTPUT_BATCH_ROWS:
+                        yield pa.RecordBatch.from_pydict(out, schema=out_schema)
+                        for values in out.values():
+                            values.clear()
+                current["hasher"].update(_text_bytes(items, start, stop))
+                current["items"] += stop - start
+        flush()
+        if out["digest"]:
+            yield pa.RecordBatch.from_pydict(out, schema=out_schema)
+
+    return run
+
+
+def set_digests(items: DataFrame, key_cols: Sequence[str], item: str) -> DataFrame:
+    """SHA-256 of each group's distinct items, sorted, each ended by a NUL byte.
+
+    Two groups get the same digest exactly when they hold the same set of items (up to
+    SHA-256 collisions), so set equality across many groups becomes an equi-join or a
+    distinct count.  Columns: key_cols..., items (set size), digest.
+    """
+    distinct = items.select(*key_cols, F.concat(F.col(item), F.lit("\u0000")).alias("item")).distinct()
+    stream = distinct.repartition(*key_cols).sortWithinPartitions(*key_cols, "item")
+    spark_schema = T.StructType(
+        [stream.schema[c] for c in key_cols]
+        + [T.StructField("items", T.LongType()), T.StructField("digest", T.StringType())]
+    )
+    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in spark_schema.fields])
+    return stream.mapInArrow(_set_digest_task(list(key_cols), arrow_schema), spark_schema)

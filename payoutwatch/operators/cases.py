@@ -29,17 +29,21 @@ from payoutwatch.sources.directory import resolved_names
 NAMED_COLUMNS = ROLLING_COLUMNS + ("customer_name",)
 
 
-def evidence_range_join(rows: DataFrame, chosen: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def evidence_range_join(
+    rows: DataFrame, chosen: DataFrame, scope: Sequence[str] = (), carry: Sequence[str] = ()
+) -> DataFrame:
     """Rows inside each patron's chosen window, with that window's totals.
 
     ``rows`` are metric rows (already above the floor); ``chosen`` holds one window per
     (scope, patron).  The date range is turned into an equi-join: each chosen window is
     expanded to its N + 1 days (a bounded fan-out) and joined on (scope, patron, day),
     which spreads a busy patron over several join keys and lets AQE broadcast the small
-    side or split a hot key.  NULL patrons match nothing.
+    side or split a hot key.  NULL patrons match nothing.  ``carry`` names further
+    columns of ``chosen`` to keep (such as a scenario id).
     """
     days = chosen.where(F.col("patron_id").isNotNull()).select(
         *scope,
+        *carry,
         "patron_id",
         F.explode(F.sequence("window_start", "window_end")).alias("_day"),
         "window_start",
@@ -48,7 +52,7 @@ def evidence_range_join(rows: DataFrame, chosen: DataFrame, scope: Sequence[str]
         "window_amount",
     )
     keyed = rows.where(F.col("patron_id").isNotNull()).withColumn("_day", day_of("txn_ts"))
-    return keyed.join(days, [*scope, "patron_id", "_day"], "inner").select(*ROLLING_COLUMNS, *scope)
+    return keyed.join(days, [*scope, "patron_id", "_day"], "inner").select(*ROLLING_COLUMNS, *scope, *carry)
 
 
 def case_transaction_ids(evidence: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -212,3 +212,53 @@ SELECT case_hash, property, txn_id,
                    'DebitAmt', CAST(window_amount AS DOUBLE), 'TotalCustomerTransactions', window_count,
                    'PreviousValue', paper_ref, 'Change_Attribute', check_num)::VARCHAR AS trans_attribute_val
 FROM cases WHERE case_hash IS NOT NULL"""
+
+# Runs over several process dates ----------------------------------------------------
+
+BACKFILL_DATES = [dt.date(2025, 4, 14) + dt.timedelta(days=i) for i in range(7)]
+_BACKFILL_CHAINS = ",".join(rule_chain(d, tag=f"_{d:%m%d}") for d in BACKFILL_DATES)
+_BACKFILL_UNION = " UNION ALL ".join(
+    f"SELECT {_d(d)} AS process_date, * FROM cases_{d:%m%d}" for d in BACKFILL_DATES
+)
+LOOKBACK_BACKFILL_SQL = f"WITH {_BACKFILL_CHAINS}, backfill AS ({_BACKFILL_UNION}) SELECT * FROM backfill"
+CASE_HASH_COLLISIONS_SQL = f"""WITH {_BACKFILL_CHAINS}, backfill AS ({_BACKFILL_UNION}),
+sets AS (
+  SELECT case_hash, process_date,
+         list_sort(list(DISTINCT property || '|' || coalesce(CAST(txn_id AS VARCHAR), '~'))) AS members
+  FROM backfill WHERE case_hash IS NOT NULL GROUP BY case_hash, process_date
+)
+SELECT case_hash, count(DISTINCT members) AS sets, min(process_date) AS first_date,
+       max(process_date) AS last_date
+FROM sets GROUP BY case_hash HAVING count(DISTINCT members) >= 2"""
+CASE_OVERLAP_ACROSS_RUNS_SQL = f"""WITH {_CHAIN}, {_PREVIOUS_CHAIN},
+a AS (SELECT * FROM cases_prev WHERE case_hash IS NOT NULL),
+b AS (SELECT * FROM cases WHERE case_hash IS NOT NULL),
+pairs AS (
+  SELECT a.case_hash AS old_hash, b.case_hash AS new_hash, min(a.patron_id) AS patron_id,
+         count(*) AS shared
+  FROM a JOIN b ON a.property = b.property AND a.txn_id IS NOT DISTINCT FROM b.txn_id
+  WHERE a.case_hash <> b.case_hash
+  GROUP BY a.case_hash, b.case_hash
+)
+SELECT p.old_hash, p.new_hash, p.patron_id, p.shared,
+       (SELECT count(*) FROM b WHERE b.case_hash = p.new_hash) - p.shared AS only_new
+FROM pairs p"""
+
+SWEEP_GRID = [
+    (Decimal(f), k, Decimal("5000.00"), Decimal(a2))
+    for f in ("500.00", "1000.00")
+    for k in (3, 5)
+    for a2 in ("10000.00", "20000.00")
+]
+_SWEEP_CHAINS = ",".join(
+    rule_chain(P, tag=f"_g{i}", min_amount=f, min_count=k, a1=a1, a2=a2)
+    for i, (f, k, a1, a2) in enumerate(SWEEP_GRID)
+)
+RULE_THRESHOLD_SWEEP_SQL = f"WITH {_SWEEP_CHAINS} " + " UNION ALL ".join(
+    f"""SELECT CAST({f} AS DECIMAL(14,2)) AS min_amount, {k} AS min_count,
+       CAST({a1} AS DECIMAL(14,2)) AS count_branch_amount, CAST({a2} AS DECIMAL(14,2)) AS amount_only_threshold,
+       count(DISTINCT patron_id) AS patrons, count(*) AS case_rows, count(DISTINCT case_hash) AS cases,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(24,2)) AS case_amount
+FROM cases_g{i}"""
+    for i, (f, k, a1, a2) in enumerate(SWEEP_GRID)
+)
