@@ -1,0 +1,75 @@
+"""Heavy-hitter sketch: per-partition Misra-Gries summaries, merged by summing.
+
+Each task keeps at most ``capacity`` counters for a key column while it streams Arrow
+batches: a batch's exact counts are added, and when more than ``capacity`` keys are held
+the (capacity + 1)-th largest count is subtracted from all and non-positive counters are
+dropped.  Counts only ever under-estimate, by at most n / (capacity + 1) for a task that
+saw n rows, so summing the tasks' counters per key under-estimates a key's total by at
+most T / (capacity + 1) for T rows overall (mergeable summaries, Agarwal et al., 2012).
+Only ``capacity`` rows per task reach the shuffle, whatever the number of keys.
+"""
+
+from __future__ import annotations
+
+import sys
+from typing import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SUMMARY_SCHEMA = T.StructType(
+    [
+        T.StructField("key", T.LongType()),
+        T.StructField("count", T.LongType()),
+        T.StructField("is_total", T.BooleanType()),
+    ]
+)
+
+
+def _misra_gries_task(key_col: str, capacity: int):
+    arrow_schema = pa.schema([("key", pa.int64()), ("count", pa.int64()), ("is_total", pa.bool_())])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters: dict[int, int] = {}
+        seen = 0
+        for batch in batches:
+            seen += batch.num_rows
+            keys = batch.column(key_col).drop_null()
+            if len(keys) == 0:
+                continue
+            counts = pc.value_counts(keys)
+            for key, count in zip(counts.field("values").to_pylist(), counts.field("counts").to_pylist()):
+                counters[key] = counters.get(key, 0) + count
+            if len(counters) > capacity:
+                values = np.fromiter(counters.values(), dtype=np.int64, count=len(counters))
+                cut = int(np.partition(values, len(values) - capacity - 1)[len(values) - capacity - 1])
+                counters = {k: c - cut for k, c in counters.items() if c > cut}
+        keys = list(counters) + [None]
+        counts = list(counters.values()) + [seen]
+        flags = [False] * len(counters) + [True]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys, pa.int64()), pa.array(counts, pa.int64()), pa.array(flags, pa.bool_())],
+            schema=arrow_schema,
+        )
+
+    return run
+
+
+def heavy_hitter_summary(df: DataFrame, key_col: str, capacity: int) -> DataFrame:
+    """(key, count, is_total): summed per-task counters, plus one row with the row total.
+
+    ``count`` of a key is at most T / (capacity + 1) below its true count.
+    """
+    partial = df.select(F.col(key_col).cast("long").alias(key_col)).mapInArrow(
+        _misra_gries_task(key_col, capacity), SUMMARY_SCHEMA
+    )
+    return partial.groupBy("key", "is_total").agg(F.sum("count").alias("count")).select(
+        "key", "count", "is_total"
+    )
