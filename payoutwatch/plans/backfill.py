@@ -49,9 +49,14 @@ def expand_to_runs(ledger: DataFrame, params: RuleParams, first: dt.date, last:
     )
 
 
-def backfill_metric_rows(tables: Tables, params: RuleParams, first: dt.date, last: dt.date) -> DataFrame:
-    """Metric rows of every run in [first, last], keyed by ``process_date``."""
-    expanded = expand_to_runs(tables.ledger, params, first, last)
+def backfill_metric_rows(
+    tables: Tables, params: RuleParams, first: dt.date, last: dt.date, ledger: DataFrame | None = None
+) -> DataFrame:
+    """Metric rows of every run in [first, last], keyed by ``process_date``.
+
+    ``ledger`` replaces the table's ledger, e.g. with the rows a stream has seen so far.
+    """
+    expanded = expand_to_runs(tables.ledger if ledger is None else ledger, params, first, last)
     current = versions.latest_by_primary_key(expanded, SCOPE)
     span = params.review_span_days
     in_span = current.where(
@@ -63,9 +68,11 @@ def backfill_metric_rows(tables: Tables, params: RuleParams, first: dt.date, las
     return metrics.metric_rows(in_span, defs, tables.types, SCOPE)
 
 
-def backfill_case_rows(tables: Tables, params: RuleParams, first: dt.date, last: dt.date) -> DataFrame:
+def backfill_case_rows(
+    tables: Tables, params: RuleParams, first: dt.date, last: dt.date, ledger: DataFrame | None = None
+) -> DataFrame:
     """Case rows of every run in [first, last], ``process_date`` first."""
-    rows = backfill_metric_rows(tables, params, first, last)
+    rows = backfill_metric_rows(tables, params, first, last, ledger)
     result = cases.rule_case_transactions(rows, tables.directory, params, None, SCOPE)
     return result.select("process_date", *[c for c in result.columns if c != "process_date"])
 

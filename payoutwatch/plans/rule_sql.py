@@ -262,3 +262,94 @@ RULE_THRESHOLD_SWEEP_SQL = f"WITH {_SWEEP_CHAINS} " + " UNION ALL ".join(
 FROM cases_g{i}"""
     for i, (f, k, a1, a2) in enumerate(SWEEP_GRID)
 )
+
+
+def keyed_rule_chain(dates_sql: str) -> str:
+    """CTEs of the rule for every process date ``p`` listed by ``dates_sql``, at once.
+
+    The result CTE is ``keyed_cases``: the case rows of each date with ``p`` first.
+    """
+    tie = ", ".join(f"{c} ASC NULLS LAST" for c in _VERSION_TIEBREAK.split(", "))
+    dedup_order = (
+        "window_end DESC, source ASC NULLS LAST, patron_id ASC NULLS LAST, txn_ts ASC NULLS LAST, "
+        "txn_type ASC NULLS LAST, amount ASC NULLS LAST, paper_ref ASC NULLS LAST, "
+        "check_num ASC NULLS LAST, window_start ASC NULLS LAST, window_count ASC NULLS LAST, "
+        "window_amount ASC NULLS LAST, customer_name ASC NULLS LAST"
+    )
+    return f"""
+k_dates AS ({dates_sql}),
+k_loaded AS (
+  SELECT d.p, t.* FROM devtrans t JOIN k_dates d ON t.load_date BETWEEN d.p - 16 AND d.p
+),
+k_current AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY p, property, transid
+      ORDER BY lastmoddate DESC NULLS LAST, load_date DESC NULLS LAST, {tie}) AS rn
+    FROM k_loaded WHERE transid IS NOT NULL)
+  WHERE rn = 1
+  UNION ALL SELECT * FROM k_loaded WHERE transid IS NULL
+),
+k_types AS (
+  SELECT dttypid, arg_max(dttypname, lastmoddate) AS dttypname FROM devtranstype GROUP BY dttypid
+),
+k_qualifying AS (
+  SELECT l.p, m.trans_source AS source, l.property, l.ptnid AS patron_id, l.transid AS txn_id,
+         l.lastmoddate AS txn_ts, ty.dttypname AS txn_type, l.debitamt AS amount,
+         l.paperrefnum AS paper_ref, l.checknum AS check_num,
+         CAST(l.lastmoddate AS DATE) - 6 AS window_start, CAST(l.lastmoddate AS DATE) AS window_end
+  FROM k_current l
+  JOIN (SELECT DISTINCT metric, dttypid, trans_source FROM metricdefs WHERE metric IN ({_RULE_METRICS})) m
+    ON l.dttypid = m.dttypid
+  JOIN k_types ty ON l.dttypid = ty.dttypid
+  WHERE CAST(l.lastmoddate AS DATE) BETWEEN l.p - 13 AND l.p - 1 AND l.debitamt >= 1000.00
+),
+k_rolling AS (
+  SELECT q.*,
+    (SELECT count(o.txn_id) FROM k_qualifying o
+      WHERE o.p = q.p AND o.patron_id IS NOT DISTINCT FROM q.patron_id
+        AND o.window_end BETWEEN q.window_start AND q.window_end) AS window_count,
+    (SELECT CAST(sum(o.amount) AS DECIMAL(24,2)) FROM k_qualifying o
+      WHERE o.p = q.p AND o.patron_id IS NOT DISTINCT FROM q.patron_id
+        AND o.window_end BETWEEN q.window_start AND q.window_end) AS window_amount
+  FROM k_qualifying q
+),
+k_latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT p, patron_id, window_start, window_end, window_count, window_amount,
+           row_number() OVER (PARTITION BY p, patron_id ORDER BY window_end DESC) AS rn
+    FROM k_rolling
+    WHERE (window_count >= 3 AND window_amount > 5000.00) OR window_amount >= 10000.00)
+  WHERE rn = 1 AND window_end >= p - 7
+),
+k_evidence AS (
+  SELECT r.p, r.source, r.property, r.patron_id, r.txn_id, r.txn_ts, r.txn_type, r.amount,
+         r.paper_ref, r.check_num, w.window_start, w.window_end, w.window_count, w.window_amount
+  FROM k_qualifying r JOIN k_latest w
+    ON r.p = w.p AND r.patron_id = w.patron_id
+   AND CAST(r.txn_ts AS DATE) BETWEEN w.window_start AND w.window_end
+),
+k_ids AS (
+  SELECT p, patron_id,
+         coalesce(string_agg(CAST(txn_id AS VARCHAR), '' ORDER BY CAST(txn_id AS VARCHAR)), '') AS ids_text
+  FROM k_evidence GROUP BY p, patron_id
+),
+k_named AS (
+  SELECT e.*, n.customer_name FROM k_evidence e
+  LEFT JOIN (SELECT customernumber, min(customername) AS customer_name FROM patrons GROUP BY customernumber) n
+    ON e.patron_id = n.customernumber
+),
+k_dedup AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY p, property, txn_id ORDER BY {dedup_order}) AS rn
+    FROM k_named)
+  WHERE rn = 1
+),
+keyed_cases AS (
+  SELECT d.p AS process_date, d.source, d.property, d.patron_id, d.txn_id, d.txn_ts, d.txn_type,
+         d.amount, d.paper_ref, d.check_num, d.window_start, d.window_end, d.window_count,
+         d.window_amount,
+         sha256(CAST(d.patron_id AS VARCHAR) || '20' || d.source || i.ids_text) AS case_hash,
+         d.customer_name, '20' AS rule_id
+  FROM k_dedup d JOIN k_ids i ON d.p = i.p AND d.patron_id = i.patron_id
+)"""
