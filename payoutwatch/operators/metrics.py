@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from payoutwatch.config import METRIC_COLUMNS, RunWindow
 from payoutwatch.functions.columns import date_lit, day_of
 from payoutwatch.operators.versions import latest_by_primary_key
-from payoutwatch.session import broadcast_if_small
 
 
 def review_window_filter(loaded: DataFrame, window: RunWindow) -> DataFrame:
@@ -33,7 +32,7 @@ def review_window_filter(loaded: DataFrame, window: RunWindow) -> DataFrame:
 
 def transaction_type_join(ledger: DataFrame, types: DataFrame) -> DataFrame:
     """Attach the current type name; rows whose type id is unknown are dropped."""
-    return ledger.join(broadcast_if_small(types.select("dttypid", "dttypname")), "dttypid", "inner")
+    return ledger.join(types.select("dttypid", "dttypname"), "dttypid", "inner")
 
 
 def metric_rows(
@@ -45,7 +44,7 @@ def metric_rows(
     amount the debit amount; no amount filter is applied here.  ``scope`` columns (such
     as a process date) are carried through after the nine metric columns.
     """
-    defs = broadcast_if_small(definitions.select("dttypid", "metric", "trans_source"))
+    defs = definitions.select("dttypid", "metric", "trans_source")
     typed = transaction_type_join(ledger.join(defs, "dttypid", "inner"), types)
     return typed.select(
         F.col("trans_source").alias("source"),

@@ -9,7 +9,7 @@ from payoutwatch.config import DEFAULT_SETTINGS, JobSettings
 from payoutwatch.functions.columns import day_of
 from payoutwatch.functions.sketches import heavy_hitter_summary
 from payoutwatch.plans.inputs import Tables
-from payoutwatch.session import broadcast_if_small, materialize
+from payoutwatch.session import materialize
 
 # HyperLogLog++ relative standard deviation: about 1% error, well inside 5%.
 DISTINCT_RSD = 0.01
@@ -33,7 +33,7 @@ def approx_distinct_patrons_per_day(
 
 
 def _payouts(tables: Tables) -> DataFrame:
-    defs = broadcast_if_small(tables.metricdefs.select("dttypid", "metric").dropDuplicates(["dttypid"]))
+    defs = tables.metricdefs.select("dttypid", "metric").dropDuplicates(["dttypid"])
     return tables.current_ledger().join(defs, "dttypid")
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from payoutwatch.config import RULE_METRICS, RuleParams, RunWindow
 from payoutwatch.operators.metrics import metric_rows, review_window_filter
 from payoutwatch.operators.versions import latest_by_primary_key
-from payoutwatch.session import broadcast_if_small
 from payoutwatch.sources.directory import patron_directory
 from payoutwatch.sources.ledger import load_window_scan, typed_ledger
 from payoutwatch.sources.params import load_rule_params
@@ -62,7 +61,7 @@ class Tables:
     def payout_ledger(self) -> DataFrame:
         """Current versions whose type is one of the defined metrics, tagged with the metric."""
         defs = self.metricdefs.select("dttypid", "metric").dropDuplicates(["dttypid"])
-        return self.current_ledger().join(broadcast_if_small(defs), "dttypid", "inner")
+        return self.current_ledger().join(defs, "dttypid", "inner")
 
 
 @dataclass(frozen=True)

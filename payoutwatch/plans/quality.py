@@ -9,7 +9,6 @@ from payoutwatch.config import DEFAULT_SETTINGS, LEDGER_NAMES, LOAD_BUFFER_DAYS,
 from payoutwatch.functions.columns import date_lit, day_of, normalised_text, preference_order
 from payoutwatch.operators.versions import KEY
 from payoutwatch.plans.inputs import Tables
-from payoutwatch.session import broadcast_if_small
 from payoutwatch.sources.ledger import quarantine_reasons
 from payoutwatch.sources.tables import read_table
 
@@ -112,7 +111,7 @@ def late_arrival_report(spark: SparkSession, tables_dir: str, settings: JobSetti
 def unknown_type_rows(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Current ledger rows whose type id is NULL or missing from the type lookup."""
     tables = Tables(spark, tables_dir)
-    known = broadcast_if_small(tables.types.select("dttypid"))
+    known = tables.types.select("dttypid")
     unknown = tables.current_ledger().join(known, "dttypid", "left_anti")
     return unknown.groupBy("dttypid", "property").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -126,9 +125,7 @@ def orphan_patron_rows(spark: SparkSession, tables_dir: str, settings: JobSettin
     """Carded activity whose patron number the directory does not list."""
     tables = Tables(spark, tables_dir)
     listed = tables.patrons.select(F.col("customernumber").alias("ptnid")).distinct()
-    payout_types = broadcast_if_small(
-        tables.metricdefs.select("dttypid").distinct().withColumn("_payout", F.lit(1))
-    )
+    payout_types = tables.metricdefs.select("dttypid").distinct().withColumn("_payout", F.lit(1))
     orphans = (
         tables.current_ledger()
         .where(F.col("ptnid").isNotNull())

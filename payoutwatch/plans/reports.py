@@ -16,7 +16,6 @@ from payoutwatch.plans.inputs import Tables
 from payoutwatch.plans.rule import _latest, _qualifying, _run
 from payoutwatch.sources.directory import resolved_names
 from payoutwatch.sources.reference import metric_definitions
-from payoutwatch.session import broadcast_if_small
 
 
 def alert_branch_breakdown(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -57,8 +56,8 @@ def recency_dropped_patrons(spark: SparkSession, tables_dir: str, settings: JobS
 
 def _current_payouts(tables: Tables) -> DataFrame:
     """Current versions of every transaction whose type is a rule metric, with the metric."""
-    defs = broadcast_if_small(metric_definitions(tables.metricdefs, RULE_METRICS).select("dttypid", "metric"))
-    types = broadcast_if_small(tables.types.select("dttypid"))
+    defs = metric_definitions(tables.metricdefs, RULE_METRICS).select("dttypid", "metric")
+    types = tables.types.select("dttypid")
     return tables.current_ledger().join(defs, "dttypid").join(types, "dttypid")
 
 
@@ -83,7 +82,7 @@ def property_daily_payout_summary(
 ) -> DataFrame:
     """Per property, day and metric: rows, total, distinct patrons, uncarded rows, largest."""
     tables = Tables(spark, tables_dir)
-    defs = broadcast_if_small(tables.metricdefs.select("dttypid", "metric").dropDuplicates(["dttypid"]))
+    defs = tables.metricdefs.select("dttypid", "metric").dropDuplicates(["dttypid"])
     payouts = tables.current_ledger().where(F.col("lastmoddate").isNotNull()).join(defs, "dttypid")
     return summarize_property_days(payouts)
 
@@ -168,7 +167,7 @@ def uncarded_payouts(spark: SparkSession, tables_dir: str, settings: JobSettings
     """Qualifying payouts without a patron number, per property and day."""
     tables = Tables(spark, tables_dir)
     params = tables.rule(settings.rule_id)
-    defs = broadcast_if_small(tables.metricdefs.select("dttypid").distinct())
+    defs = tables.metricdefs.select("dttypid").distinct()
     rows = (
         tables.current_ledger()
         .where(

@@ -201,11 +201,17 @@ def case_row_dedup(spark: SparkSession, tables_dir: str, settings: JobSettings =
 
 
 def case_projection(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Fingerprint input and SHA-256 per reported patron and source."""
+    """Fingerprint input and SHA-256 per patron and source of the run's case rows.
+
+    The ids come from all of the patron's evidence rows, so a source whose only row was
+    deduplicated away still has its pair dropped, while its ids still count for others.
+    """
     run = _run(spark, tables_dir, settings)
     reported = cases.reported_windows(_qualifying(run), run.params, run.window)
     evidence = cases.evidence_range_join(_qualifying(run).select(*METRIC_COLUMNS), reported)
-    return cases.case_projection(evidence, run.params.rule_id)
+    pairs = case_rows(run).where(F.col("patron_id").isNotNull()).select("patron_id", "source").distinct()
+    fingerprints = cases.case_projection(evidence, run.params.rule_id)
+    return rolling.attach_by_key(pairs, fingerprints, ["patron_id", "source"])
 
 
 def rule_case_transactions(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:

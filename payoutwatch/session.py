@@ -7,10 +7,12 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings the jobs are tuned for.  AQE re-plans joins from measured sizes, splits
-# skewed join partitions and coalesces small shuffle partitions.
+# skewed join partitions and coalesces small shuffle partitions.  Lookup tables (types,
+# metric definitions, rule parameters) are joined without hints: Spark broadcasts a side
+# only when its measured size is under spark.sql.autoBroadcastJoinThreshold, at planning
+# time from file sizes and again at run time from actual shuffle sizes.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -19,10 +21,6 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
-# Small dimension tables (type lookup, metric definitions) are broadcast only after a
-# row count proves they stay below this bound; larger inputs fall back to a shuffle join.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
@@ -66,8 +64,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a dimension only after counting it; otherwise leave the join to Spark."""
-    return F.broadcast(df) if df.count() <= max_rows else df

@@ -194,7 +194,7 @@ def streaming_property_daily_totals(
 ) -> DataFrame:
     """Per-property daily payout totals, recomputed for the days each batch touches."""
     log = VersionLog(spark, root)
-    defs = F.broadcast(materialize(metricdefs.select("dttypid", "metric").dropDuplicates(["dttypid"])))
+    defs = materialize(metricdefs.select("dttypid", "metric").dropDuplicates(["dttypid"]))
     totals_path = f"{root}/totals"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
