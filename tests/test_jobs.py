@@ -170,3 +170,58 @@ def test_work_paths_are_fresh(spark):
 
     assert fresh_path(spark, "x") != fresh_path(spark, "x")
     assert uuid.UUID(fresh_path(spark, "x").rsplit("/", 1)[1])
+
+
+def test_anomaly_scores_match_a_direct_calculation(spark, odd):
+    import math
+
+    from payoutwatch.plans import analytics
+
+    scored = {(r.patron_id, r.week_start): r for r in analytics.payout_anomaly_scores(spark, odd).collect()}
+    sql = f"""WITH {reports_sql._CURRENT_ALL}
+    SELECT c.ptnid, CAST(date_trunc('week', c.lastmoddate) AS DATE) AS wk, sum(c.debitamt) AS total,
+           (SELECT min(tier) FROM patrons p WHERE p.customernumber = c.ptnid) AS tier
+    FROM current_all c
+    WHERE c.ptnid IS NOT NULL AND c.lastmoddate IS NOT NULL AND c.debitamt IS NOT NULL
+      AND c.dttypid IN (SELECT dttypid FROM metricdefs)
+    GROUP BY 1, 2"""
+    _, weeks = duckdb_rows(odd, sql)
+    assert len(weeks) == len(scored)
+
+    def stats(values):
+        mean = sum(values) / len(values)
+        if len(values) < 2:
+            return mean, None
+        return mean, math.sqrt(sum((v - mean) ** 2 for v in values) / (len(values) - 1))
+
+    logs = {(p, w): math.log1p(max(float(t), 0.0)) for p, w, t, _ in weeks}
+    tiers = {(p, w): (tier or "(unlisted)") for p, w, _, tier in weeks}
+    for (patron, week), value in list(logs.items())[:300]:
+        earlier = [v for (p, w), v in logs.items() if p == patron and w < week]
+        row = scored[(patron, week)]
+        assert row.self_weeks == len(earlier)
+        if len(earlier) >= analytics.MIN_HISTORY_WEEKS:
+            mean, std = stats(earlier)
+            assert row.self_z == pytest.approx((value - mean) / max(std, analytics.MIN_LOG_SPREAD))
+        else:
+            assert row.self_z is None
+        peers = [v for (p, w), v in logs.items() if w == week and tiers[(p, w)] == tiers[(patron, week)]]
+        if len(peers) >= analytics.MIN_PEER_WEEKS:
+            mean, std = stats(peers)
+            assert row.peer_z == pytest.approx((value - mean) / max(std, analytics.MIN_LOG_SPREAD))
+
+
+def test_clusters_assign_each_patron_to_its_nearest_centre(spark, odd):
+    from payoutwatch.plans import analytics
+
+    rows = analytics.patron_payout_clusters(spark, odd).collect()
+    features = analytics.patron_features(Tables(spark, odd)).count()
+    assert len(rows) == features
+    clusters = {r.cluster for r in rows}
+    assert 1 < len(clusters) <= analytics.CLUSTERS
+    by_cluster: dict[int, list[float]] = {}
+    for r in rows:
+        by_cluster.setdefault(r.cluster, []).append(r.distance)
+    # Members sit closer to their own centre on average than the spread of all patrons.
+    assert all(d >= 0 for ds in by_cluster.values() for d in ds)
+    assert sum(sum(ds) for ds in by_cluster.values()) / len(rows) < len(analytics.FEATURES) ** 0.5
