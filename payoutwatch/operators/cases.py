@@ -8,7 +8,7 @@ carrying the window's totals, the patron's name and the case fingerprint.
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from payoutwatch.operators.rolling import (
     rolling_daily,
     window_bounds,
 )
+from payoutwatch.session import materialize
 from payoutwatch.sources.directory import resolved_names
 
 NAMED_COLUMNS = ROLLING_COLUMNS + ("customer_name",)
@@ -140,13 +141,22 @@ def rule_case_transactions(
     params: RuleParams,
     window: RunWindow | None,
     scope: Sequence[str] = (),
+    stage: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """Case rows of one run (or of several runs keyed by ``scope``).
 
     ``metric_rows`` are the pooled payouts of the review span; ``directory`` gives
     (patron_id, customer_name).  One output row per (scope, property, txn_id).
+
+    The qualifying payouts feed both the window totals and the evidence, and the
+    evidence feeds the fingerprints, the names and the case rows.  ``stage`` computes
+    each of the two once (by default a checkpoint in the shared folder), so the ledger
+    scan, version resolution and joins behind them run once instead of once per branch.
+    Pass ``stage=lambda df: df`` for a fully lazy plan.
     """
-    qualifying = window_bounds(amount_floor_filter(metric_rows, params.min_amount), params.preceding_days)
+    qualifying = stage(
+        window_bounds(amount_floor_filter(metric_rows, params.min_amount), params.preceding_days)
+    )
     chosen = reported_windows(qualifying, params, window, scope)
-    evidence = evidence_range_join(qualifying.select(*METRIC_COLUMNS, *scope), chosen, scope)
+    evidence = stage(evidence_range_join(qualifying.select(*METRIC_COLUMNS, *scope), chosen, scope))
     return cases_from_evidence(evidence, directory, params.rule_id, scope)

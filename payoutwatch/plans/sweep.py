@@ -4,7 +4,8 @@ All grid points run in one plan.  Metric rows are expanded once per distinct flo
 pass (a bounded fan-out: the number of floors in the grid), day totals and rolling
 windows are computed once per floor, and only the small breach step fans out to the
 (K, A1, A2) combinations of each floor.  The grid itself is a parameter table of a few
-rows and is broadcast.
+rows and is broadcast.  Qualifying rows and evidence are checkpointed once, as in the
+daily rule, because several branches read each.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from payoutwatch.config import DEFAULT_SETTINGS, METRIC_COLUMNS, MONEY_TOTAL, Jo
 from payoutwatch.functions.columns import breach_condition, money_lit
 from payoutwatch.operators import alerts, cases, rolling
 from payoutwatch.plans.rule import _run
+from payoutwatch.session import materialize
 
 GRID_SCHEMA = T.StructType(
     [
@@ -52,7 +54,7 @@ def rule_threshold_sweep(spark: SparkSession, tables_dir: str, settings: JobSett
         run.metric_rows()
         .withColumn("_f", F.explode(F.filter(passes, lambda i: i.isNotNull())))
     )
-    qualifying = rolling.window_bounds(rows, run.params.preceding_days)
+    qualifying = materialize(rolling.window_bounds(rows, run.params.preceding_days))
     windows = rolling.rolling_daily(rolling.daily_totals(qualifying, ["_f"]), run.params.preceding_days, ["_f"])
     breaches = windows.join(grid, "_f").where(
         breach_condition(
@@ -67,9 +69,11 @@ def rule_threshold_sweep(spark: SparkSession, tables_dir: str, settings: JobSett
     reported = latest.where(
         F.col("patron_id").isNotNull() & (F.col("window_end") >= F.lit(run.window.recency_floor))
     )
-    evidence = cases.evidence_range_join(
-        qualifying.select(*METRIC_COLUMNS, "_f"), reported, scope=["_f"], carry=["_g"]
-    ).drop("_f")
+    evidence = materialize(
+        cases.evidence_range_join(
+            qualifying.select(*METRIC_COLUMNS, "_f"), reported, scope=["_f"], carry=["_g"]
+        ).drop("_f")
+    )
     case_frame = cases.cases_from_evidence(evidence, run.tables.directory, run.params.rule_id, ["_g"])
     totals = case_frame.groupBy("_g").agg(
         F.countDistinct("patron_id").alias("patrons"),
