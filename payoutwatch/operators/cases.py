@@ -27,9 +27,6 @@ from payoutwatch.operators.rolling import (
 from payoutwatch.session import materialize
 from payoutwatch.sources.directory import resolved_names
 
-NAMED_COLUMNS = ROLLING_COLUMNS + ("customer_name",)
-
-
 def evidence_range_join(
     rows: DataFrame, chosen: DataFrame, scope: Sequence[str] = (), carry: Sequence[str] = ()
 ) -> DataFrame:

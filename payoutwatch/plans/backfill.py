@@ -20,7 +20,7 @@ from payoutwatch.functions.columns import date_lit, day_of
 from payoutwatch.functions.hashing import set_digests
 from payoutwatch.operators import cases, metrics, store, versions
 from payoutwatch.plans.inputs import Tables
-from payoutwatch.plans.rule import _run, case_rows, store_cases
+from payoutwatch.plans.rule import open_job_run, case_rows, store_cases
 from payoutwatch.session import dataset_tag, materialize, work_path
 from payoutwatch.sources.ledger import in_load_window
 from payoutwatch.sources.reference import metric_definitions
@@ -93,7 +93,7 @@ def lookback_backfill(
     """
     first = first or settings.backfill_first
     last = last or settings.backfill_last
-    run = _run(spark, tables_dir, settings, last)
+    run = open_job_run(spark, tables_dir, settings, last)
     result = materialize(backfill_case_rows(run.tables, run.params, first, last))
     store_cases(
         spark,
@@ -112,7 +112,7 @@ def case_hash_collisions(spark: SparkSession, tables_dir: str, settings: JobSett
     Each (fingerprint, date) set of (property, txn_id) is reduced to a SHA-256 digest of
     its sorted members, so sets are compared by digest without collecting them.
     """
-    run = _run(spark, tables_dir, settings)
+    run = open_job_run(spark, tables_dir, settings)
     rows = backfill_case_rows(run.tables, run.params, settings.backfill_first, settings.backfill_last)
     members = rows.where(F.col("case_hash").isNotNull()).select(
         "case_hash",
@@ -141,9 +141,9 @@ def case_overlap_across_runs(
     Case rows are unique per (property, txn_id) within a run, so joining the two runs on
     that key pairs each shared transaction once; no pairs are formed within a case.
     """
-    today = case_rows(_run(spark, tables_dir, settings)).where(F.col("case_hash").isNotNull())
+    today = case_rows(open_job_run(spark, tables_dir, settings)).where(F.col("case_hash").isNotNull())
     yesterday = case_rows(
-        _run(spark, tables_dir, settings, settings.process_date - dt.timedelta(days=1))
+        open_job_run(spark, tables_dir, settings, settings.process_date - dt.timedelta(days=1))
     ).where(F.col("case_hash").isNotNull())
     old = yesterday.select(
         F.col("case_hash").alias("old_hash"), "property", F.col("txn_id").alias("_old_txn"), "patron_id"
@@ -160,7 +160,3 @@ def case_overlap_across_runs(
         "old_hash", "new_hash", "patron_id", "shared", (F.col("_rows") - F.col("shared")).alias("only_new")
     )
 
-
-def backfill_store_rows(spark: SparkSession, store_path: str) -> DataFrame:
-    """The case-creation facts a backfill wrote, one per fingerprint."""
-    return store.CaseStore(spark, store_path).read("case_creation")

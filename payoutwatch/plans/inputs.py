@@ -58,11 +58,6 @@ class Tables:
         """The newest version of every transaction in the whole table."""
         return latest_by_primary_key(self.ledger)
 
-    def payout_ledger(self) -> DataFrame:
-        """Current versions whose type is one of the defined metrics, tagged with the metric."""
-        defs = self.metricdefs.select("dttypid", "metric").dropDuplicates(["dttypid"])
-        return self.current_ledger().join(defs, "dttypid", "inner")
-
 
 @dataclass(frozen=True)
 class Run:

@@ -13,14 +13,14 @@ from payoutwatch.config import DEFAULT_SETTINGS, MONEY_TOTAL, RULE_METRICS, JobS
 from payoutwatch.functions.columns import breach_condition, date_lit, day_of, money_lit
 from payoutwatch.operators import rolling
 from payoutwatch.plans.inputs import Tables
-from payoutwatch.plans.rule import _latest, _qualifying, _run
+from payoutwatch.plans.rule import latest_windows, qualifying_payouts, open_job_run
 from payoutwatch.sources.directory import resolved_names
 from payoutwatch.sources.reference import metric_definitions
 
 
 def alert_branch_breakdown(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Carded patrons by the branch their latest breaching window meets, or too old."""
-    run = _run(spark, tables_dir, settings)
+    run = open_job_run(spark, tables_dir, settings)
     p = run.params
     count_branch = (F.col("window_count") >= p.min_count) & (
         F.col("window_amount") > money_lit(p.count_branch_amount)
@@ -33,7 +33,7 @@ def alert_branch_breakdown(spark: SparkSession, tables_dir: str, settings: JobSe
         .when(amount_branch, "amount_only")
     )
     return (
-        _latest(run)
+        latest_windows(run)
         .where(F.col("patron_id").isNotNull())
         .withColumn("branch", branch)
         .groupBy("branch")
@@ -46,8 +46,8 @@ def alert_branch_breakdown(spark: SparkSession, tables_dir: str, settings: JobSe
 
 def recency_dropped_patrons(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Patrons whose latest breach in the review span ends too early to be reported."""
-    run = _run(spark, tables_dir, settings)
-    dropped = _latest(run).where(
+    run = open_job_run(spark, tables_dir, settings)
+    dropped = latest_windows(run).where(
         F.col("patron_id").isNotNull() & (F.col("window_end") < date_lit(run.window.recency_floor))
     )
     names = resolved_names(run.tables.directory.join(dropped.select("patron_id"), "patron_id", "left_semi"))
@@ -63,7 +63,7 @@ def _current_payouts(tables: Tables) -> DataFrame:
 
 def patron_daily_payouts(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per patron and day, count and total of qualifying payouts over the whole ledger."""
-    run = _run(spark, tables_dir, settings)
+    run = open_job_run(spark, tables_dir, settings)
     payouts = _current_payouts(run.tables).where(
         F.col("lastmoddate").isNotNull() & (F.col("debitamt") >= money_lit(run.params.min_amount))
     )
@@ -103,7 +103,7 @@ def top_patrons_by_payout(spark: SparkSession, tables_dir: str, settings: JobSet
     The top-k is taken with a global ordered limit, which keeps k rows per task and
     merges them; ranks are numbered over those k rows only.
     """
-    run = _run(spark, tables_dir, settings)
+    run = open_job_run(spark, tables_dir, settings)
     floor = rolling.amount_floor_filter(run.metric_rows(), run.params.min_amount)
     totals = (
         floor.where(F.col("patron_id").isNotNull())
@@ -127,10 +127,10 @@ def patron_daily_window_spine(
     them) and summed; a spine of the patrons times the end days fills the days without
     payouts with zeros.  No range join is needed.
     """
-    run = _run(spark, tables_dir, settings)
+    run = open_job_run(spark, tables_dir, settings)
     n = run.params.preceding_days
     first_end, last_end = run.window.recency_floor, run.window.review_end
-    qualifying = _qualifying(run).where(F.col("patron_id").isNotNull())
+    qualifying = qualifying_payouts(run).where(F.col("patron_id").isNotNull())
     daily = rolling.daily_totals(qualifying)
     reach = F.sequence(
         F.greatest(F.col("window_end"), date_lit(first_end)),

@@ -21,24 +21,24 @@ from payoutwatch.sources import ledger as ledger_source
 from payoutwatch.sources import params as params_source
 
 
-def _run(spark: SparkSession, tables_dir: str, settings: JobSettings, process_date: dt.date | None = None) -> Run:
+def open_job_run(spark: SparkSession, tables_dir: str, settings: JobSettings, process_date: dt.date | None = None) -> Run:
     return open_run(spark, tables_dir, settings.rule_id, process_date or settings.process_date)
 
 
-def _qualifying(run: Run) -> DataFrame:
+def qualifying_payouts(run: Run) -> DataFrame:
     return rolling.window_bounds(
         rolling.amount_floor_filter(run.metric_rows(), run.params.min_amount), run.params.preceding_days
     )
 
 
-def _latest(run: Run) -> DataFrame:
+def latest_windows(run: Run) -> DataFrame:
     """Latest breaching window per patron, NULL patron included, no recency bound."""
-    daily = rolling.rolling_daily(rolling.daily_totals(_qualifying(run)), run.params.preceding_days)
+    daily = rolling.rolling_daily(rolling.daily_totals(qualifying_payouts(run)), run.params.preceding_days)
     return alerts.latest_alert_window(daily.where(alerts.is_breach(run.params)))
 
 
-def _evidence(run: Run) -> DataFrame:
-    return cases.evidence_range_join(_qualifying(run).select(*METRIC_COLUMNS), _latest(run))
+def run_evidence(run: Run) -> DataFrame:
+    return cases.evidence_range_join(qualifying_payouts(run).select(*METRIC_COLUMNS), latest_windows(run))
 
 
 def case_rows(run: Run) -> DataFrame:
@@ -56,7 +56,7 @@ def typed_source_scan(spark: SparkSession, tables_dir: str, settings: JobSetting
 
 def load_window_scan(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Ledger rows of the L + 3 load dates ending on the process date."""
-    return _run(spark, tables_dir, settings).loaded()
+    return open_job_run(spark, tables_dir, settings).loaded()
 
 
 def reference_table_scan(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -89,18 +89,18 @@ def rule_dimension(spark: SparkSession, tables_dir: str, settings: JobSettings =
 
 def review_window_filter(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Current versions of the loaded rows whose event day lies in the review span."""
-    return _run(spark, tables_dir, settings).in_span()
+    return open_job_run(spark, tables_dir, settings).in_span()
 
 
 def transaction_type_join(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Review-span rows with their current type name; unknown types dropped."""
-    run = _run(spark, tables_dir, settings)
+    run = open_job_run(spark, tables_dir, settings)
     joined = metrics.transaction_type_join(run.in_span(), run.tables.types)
     return joined.select("transid", "property", "ptnid", "dttypid", "dttypname")
 
 
 def _metric(spark: SparkSession, tables_dir: str, settings: JobSettings, metric: str) -> DataFrame:
-    return _run(spark, tables_dir, settings).metric_rows((metric,))
+    return open_job_run(spark, tables_dir, settings).metric_rows((metric,))
 
 
 def ticket_redemptions(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -120,7 +120,7 @@ def jackpot_redemptions(spark: SparkSession, tables_dir: str, settings: JobSetti
 
 def metric_union(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The three metrics' rows as one multiset, matched by column name."""
-    run = _run(spark, tables_dir, settings)
+    run = open_job_run(spark, tables_dir, settings)
     in_span = run.in_span()
     frames = metrics.metric_frames(in_span, run.tables.metricdefs, run.tables.types, RULE_METRICS)
     return metrics.union_metrics(*frames)
@@ -131,20 +131,20 @@ def metric_union(spark: SparkSession, tables_dir: str, settings: JobSettings = D
 
 def amount_floor_filter(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Metric rows with amount >= F."""
-    run = _run(spark, tables_dir, settings)
+    run = open_job_run(spark, tables_dir, settings)
     return rolling.amount_floor_filter(run.metric_rows(), run.params.min_amount)
 
 
 def window_bounds(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Qualifying payouts with the bounds of the window ending on their day."""
-    return _qualifying(_run(spark, tables_dir, settings))
+    return qualifying_payouts(open_job_run(spark, tables_dir, settings))
 
 
 def rolling_window_transactions(
     spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Per qualifying payout, the patron's rolling N + 1 day count and total."""
-    run = _run(spark, tables_dir, settings)
+    run = open_job_run(spark, tables_dir, settings)
     return rolling.rolling_window_transactions(run.metric_rows(), run.params)
 
 
@@ -163,41 +163,41 @@ def rolling_sum(spark: SparkSession, tables_dir: str, settings: JobSettings = DE
 
 def threshold_alert_filter(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per-payout rolling windows that breach a threshold branch."""
-    run = _run(spark, tables_dir, settings)
+    run = open_job_run(spark, tables_dir, settings)
     return alerts.threshold_alert_filter(rolling.rolling_window_transactions(run.metric_rows(), run.params), run.params)
 
 
 def latest_alert_window(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each patron's most recent breaching window in the review span."""
-    return _latest(_run(spark, tables_dir, settings))
+    return latest_windows(open_job_run(spark, tables_dir, settings))
 
 
 def alert_recency_filter(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Latest breaching windows that end recently enough to be reported."""
-    run = _run(spark, tables_dir, settings)
-    return alerts.alert_recency_filter(_latest(run), run.window)
+    run = open_job_run(spark, tables_dir, settings)
+    return alerts.alert_recency_filter(latest_windows(run), run.window)
 
 
 def evidence_range_join(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The payouts inside each carded patron's latest breaching window, with its totals."""
-    return _evidence(_run(spark, tables_dir, settings))
+    return run_evidence(open_job_run(spark, tables_dir, settings))
 
 
 def case_transaction_ids(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each patron's evidence ids as text, sorted as text, repeats kept."""
-    return cases.case_transaction_ids(_evidence(_run(spark, tables_dir, settings)))
+    return cases.case_transaction_ids(run_evidence(open_job_run(spark, tables_dir, settings)))
 
 
 def patron_name_join(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Evidence rows with the directory name attached (unknown patrons keep NULL)."""
-    run = _run(spark, tables_dir, settings)
-    return cases.patron_name_join(_evidence(run), run.tables.directory)
+    run = open_job_run(spark, tables_dir, settings)
+    return cases.patron_name_join(run_evidence(run), run.tables.directory)
 
 
 def case_row_dedup(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Named evidence reduced to one row per property and transaction id."""
-    run = _run(spark, tables_dir, settings)
-    return cases.case_row_dedup(cases.patron_name_join(_evidence(run), run.tables.directory))
+    run = open_job_run(spark, tables_dir, settings)
+    return cases.case_row_dedup(cases.patron_name_join(run_evidence(run), run.tables.directory))
 
 
 def case_projection(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -206,9 +206,9 @@ def case_projection(spark: SparkSession, tables_dir: str, settings: JobSettings
     The ids come from all of the patron's evidence rows, so a source whose only row was
     deduplicated away still has its pair dropped, while its ids still count for others.
     """
-    run = _run(spark, tables_dir, settings)
-    reported = cases.reported_windows(_qualifying(run), run.params, run.window)
-    evidence = cases.evidence_range_join(_qualifying(run).select(*METRIC_COLUMNS), reported)
+    run = open_job_run(spark, tables_dir, settings)
+    reported = cases.reported_windows(qualifying_payouts(run), run.params, run.window)
+    evidence = cases.evidence_range_join(qualifying_payouts(run).select(*METRIC_COLUMNS), reported)
     pairs = case_rows(run).where(F.col("patron_id").isNotNull()).select("patron_id", "source").distinct()
     fingerprints = cases.case_projection(evidence, run.params.rule_id)
     return rolling.attach_by_key(pairs, fingerprints, ["patron_id", "source"])
@@ -216,7 +216,7 @@ def case_projection(spark: SparkSession, tables_dir: str, settings: JobSettings
 
 def rule_case_transactions(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Case rows of the rule for the process date."""
-    return case_rows(_run(spark, tables_dir, settings))
+    return case_rows(open_job_run(spark, tables_dir, settings))
 
 
 # Case store ----------------------------------------------------------------------------
@@ -227,7 +227,7 @@ def default_store_path(spark: SparkSession, tables_dir: str) -> str:
     return work_path(spark, "case-store", dataset_tag(tables_dir))
 
 
-def _rule_row(tables: Tables, rule_id: str) -> DataFrame:
+def rule_row(tables: Tables, rule_id: str) -> DataFrame:
     return params_source.rule_dimension(tables.ruleparams).where(F.col("rule_id") == rule_id)
 
 
@@ -242,7 +242,7 @@ def store_cases(
     """Append the new cases of ``case_frame`` (with ``process_date``) to a case store."""
     stamp = store.RunStamp(settings.job_run_id, settings.source_name, is_lookback or settings.is_lookback)
     return store.CaseStore(spark, store_path).append_run(
-        case_frame, _rule_row(run.tables, run.params.rule_id), stamp, run.params
+        case_frame, rule_row(run.tables, run.params.rule_id), stamp, run.params
     )
 
 
@@ -258,7 +258,7 @@ def daily_monitoring_run(
     fed by exactly the same result.  Rows without a fingerprint are returned but never
     stored; a rerun for the same date adds nothing to the store.
     """
-    run = _run(spark, tables_dir, settings)
+    run = open_job_run(spark, tables_dir, settings)
     result = materialize(case_rows(run))
     store_cases(spark, run, store.with_process_date(result, run.process_date),
                 store_path or default_store_path(spark, tables_dir), settings)
@@ -267,14 +267,14 @@ def daily_monitoring_run(
 
 def new_case_anti_join(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Today's case rows whose fingerprint the previous day's run did not raise."""
-    today = _run(spark, tables_dir, settings)
-    yesterday = _run(spark, tables_dir, settings, settings.process_date - dt.timedelta(days=1))
+    today = open_job_run(spark, tables_dir, settings)
+    yesterday = open_job_run(spark, tables_dir, settings, settings.process_date - dt.timedelta(days=1))
     return store.new_case_anti_join(case_rows(today), case_rows(yesterday).select("case_hash"))
 
 
 def case_dimension(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
     """One row per case fingerprint of the run, with its window and totals."""
-    return store.case_dimension(case_rows(_run(spark, tables_dir, settings)))
+    return store.case_dimension(case_rows(open_job_run(spark, tables_dir, settings)))
 
 
 def case_attribute_dimension(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -284,14 +284,14 @@ def case_attribute_dimension(spark: SparkSession, tables_dir: str, settings: Job
 
 def case_creation_fact(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Creation facts of the run's cases, as written to an empty store."""
-    run = _run(spark, tables_dir, settings)
+    run = open_job_run(spark, tables_dir, settings)
     stamp = store.RunStamp(settings.job_run_id, settings.source_name, settings.is_lookback)
     return store.case_creation_fact(store.case_dimension(case_rows(run)), stamp, run.window)
 
 
 def case_detail_fact(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Case transactions of the run with their JSON detail payload."""
-    detail = store.case_detail_fact(case_rows(_run(spark, tables_dir, settings)))
+    detail = store.case_detail_fact(case_rows(open_job_run(spark, tables_dir, settings)))
     return detail.select("case_hash", "property", "txn_id", "trans_attribute_val")
 
 
@@ -307,8 +307,8 @@ def case_store_append(
     fingerprint the first run had not stored.
     """
     path = store_path or fresh_path(spark, "case-store-append")
-    first = _run(spark, tables_dir, settings, settings.process_date - dt.timedelta(days=1))
-    second = _run(spark, tables_dir, settings)
+    first = open_job_run(spark, tables_dir, settings, settings.process_date - dt.timedelta(days=1))
+    second = open_job_run(spark, tables_dir, settings)
     store_cases(spark, first, store.with_process_date(materialize(case_rows(first)), first.process_date), path, settings)
     added = store_cases(
         spark, second, store.with_process_date(materialize(case_rows(second)), second.process_date), path, settings

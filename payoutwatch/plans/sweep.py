@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from payoutwatch.config import DEFAULT_SETTINGS, METRIC_COLUMNS, MONEY_TOTAL, JobSettings
 from payoutwatch.functions.columns import breach_condition, money_lit
 from payoutwatch.operators import alerts, cases, rolling
-from payoutwatch.plans.rule import _run
+from payoutwatch.plans.rule import open_job_run
 from payoutwatch.session import materialize
 
 GRID_SCHEMA = T.StructType(
@@ -44,7 +44,7 @@ def threshold_grid(settings: JobSettings) -> list[tuple]:
 
 def rule_threshold_sweep(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Patrons, case rows, cases and case amount per grid point of (F, K, A1, A2)."""
-    run = _run(spark, tables_dir, settings)
+    run = open_job_run(spark, tables_dir, settings)
     points = threshold_grid(settings)
     floors = sorted(set(settings.sweep_min_amount))
     grid = F.broadcast(spark.createDataFrame(points, GRID_SCHEMA))

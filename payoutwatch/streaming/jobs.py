@@ -12,7 +12,7 @@ from payoutwatch.operators.store import CaseStore, RunStamp
 from payoutwatch.plans.backfill import backfill_case_rows
 from payoutwatch.plans.inputs import Tables
 from payoutwatch.plans.reports import summarize_property_days
-from payoutwatch.plans.rule import _rule_row
+from payoutwatch.plans.rule import rule_row
 from payoutwatch.session import materialize
 from payoutwatch.streaming import ledger_stream
 
@@ -87,7 +87,7 @@ def streaming_case_alerts(
     params = tables.rule(settings.rule_id)
     case_store = CaseStore(spark, f"{root}/case_store")
     stamp = RunStamp(settings.job_run_id, settings.source_name, settings.is_lookback)
-    rule_row = materialize(_rule_row(tables, params.rule_id))
+    rule_row = materialize(rule_row(tables, params.rule_id))
 
     def evaluate(ledger: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
         return backfill_case_rows(tables, params, first, last, ledger)

@@ -91,16 +91,16 @@ def test_ledger_ingest_is_repeatable(spark, odd, tmp_path):
 def test_case_store_append_and_rerun(spark, odd, tmp_path):
     path = str(tmp_path / "store")
     added = rule.case_store_append(spark, odd, store_path=path)
-    today = rule.case_rows(rule._run(spark, odd, DEFAULT_SETTINGS)).where(F.col("case_hash").isNotNull())
+    today = rule.case_rows(rule.open_job_run(spark, odd, DEFAULT_SETTINGS)).where(F.col("case_hash").isNotNull())
     yesterday = rule.case_rows(
-        rule._run(spark, odd, DEFAULT_SETTINGS, DEFAULT_SETTINGS.process_date - dt.timedelta(days=1))
+        rule.open_job_run(spark, odd, DEFAULT_SETTINGS, DEFAULT_SETTINGS.process_date - dt.timedelta(days=1))
     ).select("case_hash")
     expected = today.join(yesterday, "case_hash", "left_anti").select("case_hash", "property", "txn_id", "patron_id")
     assert sorted(map(tuple, added.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
     details = store.CaseStore(spark, path).read("case_detail").count()
     again = rule.store_cases(
         spark,
-        rule._run(spark, odd, DEFAULT_SETTINGS),
+        rule.open_job_run(spark, odd, DEFAULT_SETTINGS),
         store.with_process_date(today, DEFAULT_SETTINGS.process_date),
         path,
         DEFAULT_SETTINGS,
@@ -111,7 +111,7 @@ def test_case_store_append_and_rerun(spark, odd, tmp_path):
 
 def test_store_retry_completes_an_interrupted_write(spark, odd, tmp_path):
     path = str(tmp_path / "store")
-    run = rule._run(spark, odd, DEFAULT_SETTINGS)
+    run = rule.open_job_run(spark, odd, DEFAULT_SETTINGS)
     cases = store.with_process_date(rule.case_rows(run), run.process_date)
     # Simulate a run stopped after its detail rows were written: only part of the store exists.
     partial = store.case_detail_fact(cases.limit(5), extra=("process_date",))
@@ -131,7 +131,7 @@ def test_backfill_equals_separate_daily_runs(spark, odd, tmp_path):
     together = backfill.lookback_backfill(spark, odd, settings, store_path=str(tmp_path / "store"))
     separate = None
     for day in (dt.date(2025, 4, 18), dt.date(2025, 4, 19), dt.date(2025, 4, 20)):
-        rows = rule.case_rows(rule._run(spark, odd, settings, day)).withColumn("process_date", F.lit(day))
+        rows = rule.case_rows(rule.open_job_run(spark, odd, settings, day)).withColumn("process_date", F.lit(day))
         rows = rows.select("process_date", *[c for c in rows.columns if c != "process_date"])
         separate = rows if separate is None else separate.unionByName(rows)
     assert sorted(map(tuple, together.collect()), key=repr) == sorted(map(tuple, separate.collect()), key=repr)
