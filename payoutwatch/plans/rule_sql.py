@@ -353,3 +353,9 @@ keyed_cases AS (
          d.customer_name, '20' AS rule_id
   FROM k_dedup d JOIN k_ids i ON d.p = i.p AND d.patron_id = i.patron_id
 )"""
+
+LEDGER_FILE_INGEST_SQL = "SELECT * FROM devtrans WHERE transid IS NOT NULL AND lastmoddate IS NOT NULL"
+CASE_STORE_APPEND_SQL = f"""WITH {_CHAIN}, {_PREVIOUS_CHAIN}
+SELECT case_hash, property, txn_id, patron_id FROM cases
+WHERE case_hash IS NOT NULL
+  AND case_hash NOT IN (SELECT case_hash FROM cases_prev WHERE case_hash IS NOT NULL)"""

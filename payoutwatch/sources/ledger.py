@@ -75,11 +75,12 @@ def write_ledger(ledger: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite replaces exactly the (property, load_date) partitions the
     written rows touch, so re-ingesting a span of dates is idempotent and leaves other
-    dates alone.  Rows are not shuffled onto one task per partition (one property-day can
-    be very large); each task sorts its rows by partition and caps file size instead.
+    dates alone.  The rebalance hint clusters rows by (property, load_date) so each
+    partition gets few files, while AQE splits a very large property-day over several
+    tasks and merges small ones; files are also capped in rows.
     """
     (
-        ledger.sortWithinPartitions("property", "load_date")
+        ledger.hint("rebalance", "property", "load_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)

@@ -14,6 +14,8 @@ from payoutwatch.plans import backfill, network, quality, reports, reports_sql,
 
 CASES = {
     "daily_monitoring_run": (rule.daily_monitoring_run, rule_sql.DAILY_MONITORING_RUN_SQL),
+    "ledger_file_ingest": (rule.ledger_file_ingest, rule_sql.LEDGER_FILE_INGEST_SQL),
+    "case_store_append": (rule.case_store_append, rule_sql.CASE_STORE_APPEND_SQL),
     "load_window_scan": (rule.load_window_scan, rule_sql.LOAD_WINDOW_SCAN_SQL),
     "case_dimension": (rule.case_dimension, rule_sql.CASE_DIMENSION_SQL),
     "case_attribute_dimension": (rule.case_attribute_dimension, rule_sql.CASE_ATTRIBUTE_DIMENSION_SQL),
