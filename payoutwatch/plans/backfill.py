@@ -160,3 +160,28 @@ def case_overlap_across_runs(
         "old_hash", "new_hash", "patron_id", "shared", (F.col("_rows") - F.col("shared")).alias("only_new")
     )
 
+
+
+def rule_run_summary(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per process date of the backfill range: what the rule raised and what was new.
+
+    patrons, cases and case_rows count the date's carded patrons, fingerprints and rows;
+    new_cases counts fingerprints no earlier date of the range raised; case_amount sums
+    the rows' amounts.  Built on the backfill plan, so every date sees only its own
+    load window.
+    """
+    run = open_job_run(spark, tables_dir, settings)
+    rows = backfill_case_rows(run.tables, run.params, settings.backfill_first, settings.backfill_last)
+    first_seen = (
+        rows.where(F.col("case_hash").isNotNull())
+        .groupBy("case_hash")
+        .agg(F.min("process_date").alias("_first"))
+    )
+    flagged = rows.join(first_seen, "case_hash", "left")
+    return flagged.groupBy("process_date").agg(
+        F.countDistinct("patron_id").alias("patrons"),
+        F.countDistinct("case_hash").alias("cases"),
+        F.count(F.lit(1)).alias("case_rows"),
+        F.countDistinct(F.when(F.col("_first") == F.col("process_date"), F.col("case_hash"))).alias("new_cases"),
+        F.sum("amount").cast("decimal(24,2)").alias("case_amount"),
+    )

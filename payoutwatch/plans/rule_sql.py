@@ -359,3 +359,14 @@ CASE_STORE_APPEND_SQL = f"""WITH {_CHAIN}, {_PREVIOUS_CHAIN}
 SELECT case_hash, property, txn_id, patron_id FROM cases
 WHERE case_hash IS NOT NULL
   AND case_hash NOT IN (SELECT case_hash FROM cases_prev WHERE case_hash IS NOT NULL)"""
+RULE_RUN_SUMMARY_SQL = f"""WITH {_BACKFILL_CHAINS}, backfill AS ({_BACKFILL_UNION}),
+first_seen AS (
+  SELECT case_hash, min(process_date) AS first_date FROM backfill
+  WHERE case_hash IS NOT NULL GROUP BY case_hash
+)
+SELECT b.process_date, count(DISTINCT b.patron_id) AS patrons, count(DISTINCT b.case_hash) AS cases,
+       count(*) AS case_rows,
+       count(DISTINCT CASE WHEN f.first_date = b.process_date THEN b.case_hash END) AS new_cases,
+       CAST(sum(b.amount) AS DECIMAL(24,2)) AS case_amount
+FROM backfill b LEFT JOIN first_seen f ON b.case_hash = f.case_hash
+GROUP BY b.process_date"""
