@@ -294,4 +294,9 @@ def streaming_case_alerts(
 
     run_stream(ledger_file_stream(spark, landing, files_per_trigger), handle, f"{root}/_checkpoint")
     written = _read_or_none(spark, out_path)
-    return written
+    if written is None:
+        empty = evaluate(log.all_rows(), first_process_date, first_process_date).where(F.lit(False))
+        return empty
+    return written.select(
+        "process_date", *[c for c in written.columns if c != "process_date"]
+    )
