@@ -87,13 +87,13 @@ def streaming_case_alerts(
     params = tables.rule(settings.rule_id)
     case_store = CaseStore(spark, f"{root}/case_store")
     stamp = RunStamp(settings.job_run_id, settings.source_name, settings.is_lookback)
-    rule_row = materialize(rule_row(tables, params.rule_id))
+    rule_dimension_row = materialize(rule_row(tables, params.rule_id))
 
     def evaluate(ledger: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
         return backfill_case_rows(tables, params, first, last, ledger)
 
     def store(cases: DataFrame) -> None:
-        case_store.append_run(cases, rule_row, stamp, params)
+        case_store.append_run(cases, rule_dimension_row, stamp, params)
 
     return ledger_stream.streaming_case_alerts(
         spark,
