@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payoutwatch.config import DEFAULT_SETTINGS, JobSettings
+from payoutwatch.config import DEFAULT_SETTINGS, LOAD_BUFFER_DAYS, JobSettings
 from payoutwatch.operators.store import CaseStore, RunStamp
 from payoutwatch.plans.backfill import backfill_case_rows
 from payoutwatch.plans.inputs import Tables
@@ -102,5 +102,6 @@ def streaming_case_alerts(
         evaluate,
         store,
         first_process_date or settings.stream_first_process_date,
+        params.load_days + LOAD_BUFFER_DAYS - 1,
         files_per_trigger,
     )

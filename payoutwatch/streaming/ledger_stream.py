@@ -1,12 +1,13 @@
 """The ledger as a stream: file source, version log and derived tables kept current.
 
-The current-version table is kept merge-on-read: every micro-batch appends its valid
-rows to a version log under a folder named by the batch id (a replayed batch overwrites
-its own folder, so nothing is counted twice) and invalid rows to a quarantine beside
-it.  The current version of each (property, transid) is resolved when the log is read,
-so a version that arrives after a newer one can never overwrite it, and appends stay
-cheap however large the table grows.  Derived tables (daily totals, rolling windows,
-cases) recompute only the days a batch can change and overwrite those partitions.
+Every micro-batch appends its valid rows to a version log partitioned by load date and
+batch id (a replayed batch overwrites its own partitions, so nothing is counted twice)
+and invalid rows to a quarantine beside it.  The ingest resolves the current version
+of each (property, transid) when the log is read (merge-on-read), so a version that
+arrives after a newer one can never overwrite it and appends stay cheap.  Derived
+tables keep a current-version table by event day, updated incrementally through a key
+index, and recompute only the days a batch changes; case alerts read only the load
+dates their runs need.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import datetime as dt
 from typing import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,7 +56,12 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 class VersionLog:
-    """Merge-on-read store of ledger versions under one folder."""
+    """Append-only store of ledger versions under one folder, partitioned by load date.
+
+    Each micro-batch writes its rows under (load_date, batch_id) partitions with dynamic
+    overwrite, so a replayed batch replaces exactly its own files, and readers that need
+    a span of load dates prune to it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -71,45 +77,160 @@ class VersionLog:
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch's valid and invalid rows under its batch id."""
-        rows = typed_ledger(batch)
-        valid_rows(rows).write.mode("overwrite").parquet(f"{self.log_path}/batch_id={batch_id}")
-        quarantined_rows(rows).write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
+        rows = typed_ledger(batch).withColumn("batch_id", F.lit(batch_id))
+        _overwrite_partitions(valid_rows(rows), self.log_path, "load_date", "batch_id")
+        _overwrite_partitions(quarantined_rows(rows), self.quarantine_path, "load_date", "batch_id")
 
-    def versions(self) -> DataFrame:
-        """Every valid version appended so far (a replayed batch appears once)."""
+    def versions(self, first_load: dt.date | None = None, last_load: dt.date | None = None) -> DataFrame:
+        """Valid versions appended so far (a replayed batch appears once), optionally
+        only those of a span of load dates."""
         logged = _read_or_none(self.spark, self.log_path)
         if logged is None:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return logged.select(*LEDGER_NAMES)
+        return _load_span(logged, first_load, last_load).select(*LEDGER_NAMES)
 
-    def current(self, with_quarantined: bool = False) -> DataFrame:
-        """The newest version of every transaction in the log.
+    def current(self) -> DataFrame:
+        """The newest version of every valid transaction in the log."""
+        return versions.latest_by_primary_key(self.versions())
 
-        With ``with_quarantined`` the rows set aside are included too: rows without a
-        transaction id have no key and pass through, as in the batch jobs.
-        """
-        rows = self.all_rows() if with_quarantined else self.versions()
-        return versions.latest_by_primary_key(rows)
-
-    def quarantine(self) -> DataFrame:
+    def quarantine(self, first_load: dt.date | None = None, last_load: dt.date | None = None) -> DataFrame:
         logged = _read_or_none(self.spark, self.quarantine_path)
         if logged is None:
             return self.spark.createDataFrame([], LEDGER_SCHEMA).withColumn("reason", F.lit(None).cast("string"))
-        return logged.select(*LEDGER_NAMES, "reason")
+        return _load_span(logged, first_load, last_load).select(*LEDGER_NAMES, "reason")
 
-    def all_rows(self) -> DataFrame:
+    def all_rows(self, first_load: dt.date | None = None, last_load: dt.date | None = None) -> DataFrame:
         """Valid and quarantined rows alike, in ledger columns."""
-        return self.versions().unionByName(self.quarantine().drop("reason"))
-
-    def touched_days(self, batch: DataFrame) -> DataFrame:
-        """Event days a batch can change: its rows' days and those of every logged
-        version of the same keys (a newer version moves a transaction's day)."""
-        keys = batch.where(F.col("transid").isNotNull()).select("property", "transid").distinct()
-        prior = self.versions().join(keys, ["property", "transid"], "left_semi")
-        days = batch.select(day_of("lastmoddate").alias("day")).unionByName(
-            prior.select(day_of("lastmoddate").alias("day"))
+        return self.versions(first_load, last_load).unionByName(
+            self.quarantine(first_load, last_load).drop("reason")
         )
-        return days.where(F.col("day").isNotNull()).distinct()
+
+
+def _load_span(df: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
+    if first is not None:
+        df = df.where(F.col("load_date") >= date_lit(first))
+    if last is not None:
+        df = df.where(F.col("load_date") <= date_lit(last))
+    return df
+
+
+# Key buckets of the current-version index.  A micro-batch reads and rewrites only the
+# buckets its keys fall in.
+INDEX_BUCKETS = 64
+
+CURRENT_SCHEMA = T.StructType(
+    LEDGER_SCHEMA.fields
+    + [
+        T.StructField("_batch", T.LongType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("_tombstone", T.BooleanType()),
+    ]
+)
+INDEX_SCHEMA = T.StructType(
+    [
+        T.StructField("property", T.StringType()),
+        T.StructField("transid", T.LongType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
+KEY = ["property", "transid"]
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("property", "transid"), F.lit(INDEX_BUCKETS)).cast("int")
+
+
+def _in_days(days: list) -> Column:
+    """Rows whose ``day`` is in a list that may hold None (rows without a day)."""
+    dated = [d for d in days if d is not None]
+    condition = F.col("day").isin(dated) if dated else F.lit(False)
+    if None in days:
+        condition = condition | F.col("day").isNull()
+    return condition
+
+
+class CurrentTable:
+    """The current version of every transaction, kept incrementally, by event day.
+
+    ``current/day=D`` holds the current version of each (property, transid) whose
+    modification falls on day D, plus rows without a transaction id as they arrived;
+    ``index/bucket=K`` maps each key to the day its current version is filed under.
+    A micro-batch looks up its keys in the buckets they hash to, compares its versions
+    with the stored ones on the days the index names, and rewrites only those days and
+    buckets.  Every rewrite replaces a key's row by key, and rows without a key by batch
+    id, so a replayed batch leaves the same table.  All rows count, valid or not, as in
+    ``latest_by_primary_key`` over the whole ledger.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def current_path(self) -> str:
+        return f"{self.root}/current"
+
+    @property
+    def index_path(self) -> str:
+        return f"{self.root}/index"
+
+    def _read(self, path: str, schema: T.StructType) -> DataFrame:
+        try:
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
+    def rows(self, days: list | None = None) -> DataFrame:
+        """Current rows, optionally only those filed under the given days."""
+        table = self._read(self.current_path, CURRENT_SCHEMA)
+        table = table if days is None else table.where(_in_days(days))
+        return table.where(~F.col("_tombstone")).drop("_tombstone")
+
+    def ledger(self, days: list | None = None) -> DataFrame:
+        return self.rows(days).select(*LEDGER_NAMES)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> list:
+        """Merge one micro-batch; returns the days whose current rows changed."""
+        rows = typed_ledger(batch)
+        newest = materialize(
+            versions.latest_by_primary_key(rows.where(F.col("transid").isNotNull()))
+            .withColumn("bucket", _bucket())
+            .withColumn("day", day_of("lastmoddate"))
+        )
+        unkeyed = rows.where(F.col("transid").isNull()).withColumns(
+            {"_batch": F.lit(batch_id).cast("long"), "day": day_of("lastmoddate")}
+        )
+        keys = newest.select(*KEY)
+        buckets = [r["bucket"] for r in newest.select("bucket").distinct().collect()]
+        index = self._read(self.index_path, INDEX_SCHEMA).where(F.col("bucket").isin(buckets))
+        old_days = [r["day"] for r in index.join(keys, KEY, "left_semi").select("day").distinct().collect()]
+        stored = self.rows(old_days).where(F.col("transid").isNotNull()).join(keys, KEY, "left_semi")
+        winners = materialize(
+            versions.latest_by_primary_key(
+                stored.select(*LEDGER_NAMES).unionByName(newest.select(*LEDGER_NAMES))
+            ).withColumns({"_batch": F.lit(None).cast("long"), "day": day_of("lastmoddate")})
+        )
+        new_days = [r["day"] for r in winners.select("day").unionByName(unkeyed.select("day")).distinct().collect()]
+        affected = sorted(set(old_days) | set(new_days), key=lambda d: (d is None, d))
+        if affected:
+            kept = (
+                self.rows(affected)
+                .join(keys, KEY, "left_anti")
+                .where(~(F.col("transid").isNull() & (F.col("_batch") == batch_id)))
+            )
+            rewritten = materialize(
+                kept.unionByName(winners.select(*kept.columns)).unionByName(unkeyed.select(*kept.columns))
+            )
+            _overwrite_days(rewritten, self.current_path, "day", affected)
+        if buckets:
+            index_rows = materialize(
+                index.join(keys, KEY, "left_anti").unionByName(
+                    winners.select(*KEY, "day", _bucket().alias("bucket"))
+                )
+            )
+            _overwrite_partitions(index_rows, self.index_path, "bucket")
+        return affected
 
 
 def run_stream(
@@ -134,15 +255,35 @@ def run_stream(
         raise error
 
 
-def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
+def _overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Replace exactly the partitions of ``path`` that ``df`` has rows for."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
+        .partitionBy(*columns)
         .parquet(path)
     )
 
 
+def _overwrite_days(df: DataFrame, path: str, column: str, days: list) -> None:
+    """Replace the partitions of ``days`` with ``df``'s rows, emptying those it has none for.
+
+    Dynamic overwrite only touches partitions that receive rows, so each listed day also
+    gets one marker row (``_tombstone``), which readers drop.
+    """
+    spark = df.sparkSession
+    markers = spark.createDataFrame([(d,) for d in days], T.StructType([T.StructField(column, T.DateType())]))
+    marked = df.withColumn("_tombstone", F.lit(False)).unionByName(
+        markers.withColumn("_tombstone", F.lit(True)), allowMissingColumns=True
+    )
+    _overwrite_partitions(marked, path, column)
+
+
+def _read_days(spark: SparkSession, path: str) -> DataFrame | None:
+    written = _read_or_none(spark, path)
+    return None if written is None else written.where(~F.col("_tombstone")).drop("_tombstone")
+
+
 def _day_list(days: DataFrame) -> list[dt.date]:
     """The distinct days a batch touches: at most a few per load date, so a short list."""
     return sorted(r["day"] for r in days.distinct().collect())
@@ -192,24 +333,30 @@ def streaming_property_daily_totals(
     summarize: Callable[[DataFrame], DataFrame],
     files_per_trigger: int | None = 1,
 ) -> DataFrame:
-    """Per-property daily payout totals, recomputed for the days each batch touches."""
+    """Per-property daily payout totals, recomputed for the days each batch changes.
+
+    The current-version table tells which event days a batch changed (new rows, and the
+    days superseded versions are leaving); only those days are re-summarised and their
+    partitions replaced.  Rows without a transaction id count each time they arrive.
+    """
     log = VersionLog(spark, root)
+    table = CurrentTable(spark, root)
     defs = materialize(metricdefs.select("dttypid", "metric").dropDuplicates(["dttypid"]))
     totals_path = f"{root}/totals"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(typed_ledger(batch))
-        days = _day_list(log.touched_days(batch))
         log.append(batch, batch_id)
+        days = [d for d in table.apply(batch, batch_id) if d is not None]
         if not days:
             return
-        current = log.current(with_quarantined=True).where(day_of("lastmoddate").isin(days)).join(defs, "dttypid")
-        _overwrite_partitions(materialize(summarize(current)), totals_path, "day")
+        payouts = table.ledger(days).join(defs, "dttypid")
+        _overwrite_days(materialize(summarize(payouts)), totals_path, "day", days)
 
     run_stream(ledger_file_stream(spark, landing, files_per_trigger), handle, f"{root}/_checkpoint")
-    totals = _read_or_none(spark, totals_path)
+    totals = _read_days(spark, totals_path)
     if totals is None:
-        totals = summarize(log.current(with_quarantined=True).where(F.col("lastmoddate").isNotNull()).join(defs, "dttypid"))
+        totals = summarize(table.ledger().where(F.col("lastmoddate").isNotNull()).join(defs, "dttypid"))
     return totals.select("property", "day", "metric", "rows", "amount", "patrons", "uncarded", "max_amount")
 
 
@@ -224,10 +371,11 @@ def streaming_rolling_window_transactions(
 ) -> DataFrame:
     """Each qualifying payout's rolling count and total, kept current as files land.
 
-    A batch changes the windows ending on its rows' days (and those of the versions it
-    supersedes) and the N following days; those end days are recomputed from the
-    current versions of the N days before them and their partitions overwritten.
+    A batch changes the windows ending on the days it changed and the N days after;
+    those end days are recomputed from the current rows of the N days before them (read
+    by day partition) and their partitions replaced.
     """
+    table = CurrentTable(spark, root)
     log = VersionLog(spark, root)
     n = params.preceding_days
     defs = metric_definitions(metricdefs, RULE_METRICS)
@@ -235,34 +383,31 @@ def streaming_rolling_window_transactions(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(typed_ledger(batch))
-        touched = _day_list(log.touched_days(batch))
-        undated = batch.where(F.col("lastmoddate").isNull()).limit(1).count() > 0
         log.append(batch, batch_id)
-        if not touched and not undated:
+        changed = table.apply(batch, batch_id)
+        if not changed:
             return
-        ends = sorted({d + dt.timedelta(days=k) for d in touched for k in range(n + 1)})
-        current = log.current(with_quarantined=True)
-        if ends:
-            first = ends[0] - dt.timedelta(days=n)
-            in_reach = day_of("lastmoddate").between(date_lit(first), date_lit(ends[-1]))
-        else:
-            in_reach = F.lit(False)
-        current = current.where(in_reach | (F.col("lastmoddate").isNull() & F.lit(undated)))
-        rows = metrics.metric_rows(current, defs, types)
-        result = rolling.rolling_window_transactions(rows, params).where(
-            F.col("window_end").isin(ends) | (F.col("window_end").isNull() & F.lit(undated))
-        )
-        _overwrite_partitions(materialize(result), out_path, "window_end")
+        dated = [d for d in changed if d is not None]
+        ends = sorted({d + dt.timedelta(days=k) for d in dated for k in range(n + 1)})
+        reach = sorted({e - dt.timedelta(days=k) for e in ends for k in range(n + 1)})
+        undated = None in changed
+        source_days = reach + ([None] if undated else [])
+        rows = metrics.metric_rows(table.ledger(source_days), defs, types)
+        result = rolling.rolling_window_transactions(rows, params).where(_in_days_column("window_end", ends, undated))
+        _overwrite_days(materialize(result), out_path, "window_end", ends + ([None] if undated else []))
 
     run_stream(ledger_file_stream(spark, landing, files_per_trigger), handle, f"{root}/_checkpoint")
-    written = _read_or_none(spark, out_path)
+    written = _read_days(spark, out_path)
     if written is None:
-        written = rolling.rolling_window_transactions(
-            metrics.metric_rows(log.current(with_quarantined=True), defs, types), params
-        )
+        written = rolling.rolling_window_transactions(metrics.metric_rows(table.ledger(), defs, types), params)
     return written.select(*ROLLING_COLUMNS)
 
 
+def _in_days_column(column: str, days: list, with_null: bool) -> Column:
+    condition = F.col(column).isin(days) if days else F.lit(False)
+    return condition | F.col(column).isNull() if with_null else condition
+
+
 def streaming_case_alerts(
     spark: SparkSession,
     landing: str,
@@ -270,14 +415,17 @@ def streaming_case_alerts(
     evaluate: Callable[[DataFrame, dt.date, dt.date], DataFrame],
     store: Callable[[DataFrame], None],
     first_process_date: dt.date,
+    load_reach_days: int,
     files_per_trigger: int | None = 1,
 ) -> DataFrame:
     """Evaluate the rule for each load date as its files complete.
 
     Files of one load date land together, so the load dates in a micro-batch are
     complete when it runs.  ``evaluate(ledger, first, last)`` returns case rows keyed by
-    process date for the ledger seen so far (no row loaded after a process date reaches
-    it, since later files have not landed); ``store`` appends new cases to a case store.
+    process date; it is given only the logged rows of the load dates those runs read
+    (``load_reach_days`` before the first through the last), pruned by partition, so a
+    batch's work does not grow with the log.  No row loaded after a process date reaches
+    it, since later files have not landed.  ``store`` appends new cases to a case store.
     """
     log = VersionLog(spark, root)
     out_path = f"{root}/cases"
@@ -288,15 +436,15 @@ def streaming_case_alerts(
         dates = [d for d in _day_list(batch.select(F.col("load_date").alias("day"))) if d >= first_process_date]
         if not dates:
             return
-        result = materialize(evaluate(log.all_rows(), dates[0], dates[-1]))
+        span = log.all_rows(dates[0] - dt.timedelta(days=load_reach_days), dates[-1])
+        result = materialize(evaluate(span, dates[0], dates[-1]))
         _overwrite_partitions(result, out_path, "process_date")
         store(result)
 
     run_stream(ledger_file_stream(spark, landing, files_per_trigger), handle, f"{root}/_checkpoint")
     written = _read_or_none(spark, out_path)
     if written is None:
-        empty = evaluate(log.all_rows(), first_process_date, first_process_date).where(F.lit(False))
-        return empty
+        return evaluate(log.all_rows(), first_process_date, first_process_date).where(F.lit(False))
     return written.select(
         "process_date", *[c for c in written.columns if c != "process_date"]
     )
