@@ -219,13 +219,20 @@ class CaseStore:
     def stored_hashes(self) -> DataFrame:
         return self.read("case").select("case_hash")
 
-    def _append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Append the rows whose key the table lacks; returns them, materialized."""
-        fresh = materialize(
-            null_safe_anti_join(rows.select(*STORE_SCHEMAS[table].names), self.read(table), STORE_KEYS[table])
+    def _append(self, table: str, rows: DataFrame, keep: bool = False) -> DataFrame | None:
+        """Append the rows whose key the table lacks.
+
+        The table's file listing is fixed when the append is planned, so the anti-join
+        never sees the rows being added.  With ``keep`` the added rows are checkpointed
+        first and returned, so the caller sees exactly what was written.
+        """
+        fresh = null_safe_anti_join(
+            rows.select(*STORE_SCHEMAS[table].names), self.read(table), STORE_KEYS[table]
         )
+        if keep:
+            fresh = materialize(fresh)
         fresh.write.mode("append").parquet(self.path(table))
-        return fresh
+        return fresh if keep else None
 
     def append_run(
         self,
@@ -245,7 +252,7 @@ class CaseStore:
 
         self._append("rule", rule_row)
         detail = case_detail_fact(new_rows, extra=("process_date",))
-        added = self._append("case_detail", detail)
+        added = self._append("case_detail", detail, keep=True)
         dims = case_dimension(new_rows)
         self._append("case_attribute", case_attribute_dimension(dims))
         creation = _creation_rows(dims, new_rows, stamp, params)
