@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from payoutwatch.config import DEFAULT_SETTINGS, LOAD_BUFFER_DAYS, RULE_METRICS, JobSettings, RuleParams
 from payoutwatch.functions.columns import date_lit, day_of
 from payoutwatch.functions.hashing import set_digests
-from payoutwatch.operators import cases, metrics, store, versions
+from payoutwatch.operators import cases, metrics, versions
 from payoutwatch.plans.inputs import Tables
 from payoutwatch.plans.rule import open_job_run, case_rows, store_cases
 from payoutwatch.session import dataset_tag, materialize, work_path
