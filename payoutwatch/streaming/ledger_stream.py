@@ -2,12 +2,11 @@
 
 Every micro-batch appends its valid rows to a version log partitioned by load date and
 batch id (a replayed batch overwrites its own partitions, so nothing is counted twice)
-and invalid rows to a quarantine beside it.  The ingest resolves the current version
-of each (property, transid) when the log is read (merge-on-read), so a version that
-arrives after a newer one can never overwrite it and appends stay cheap.  Derived
-tables keep a current-version table by event day, updated incrementally through a key
-index, and recompute only the days a batch changes; case alerts read only the load
-dates their runs need.
+and invalid rows to a quarantine beside it.  Current versions live in a table by event
+day, merged incrementally through a key index: a version that arrives after a newer
+one never overwrites it, and a batch rewrites only the days and index buckets it
+touches.  Derived tables recompute only the days a batch changes; case alerts read
+only the load dates their runs need.
 """
 
 from __future__ import annotations
@@ -163,17 +162,18 @@ class CurrentTable:
     ``latest_by_primary_key`` over the whole ledger.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, valid_only: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.valid_only = valid_only
 
     @property
     def current_path(self) -> str:
-        return f"{self.root}/current"
+        return f"{self.root}/{'target' if self.valid_only else 'current'}"
 
     @property
     def index_path(self) -> str:
-        return f"{self.root}/index"
+        return f"{self.root}/{'target_index' if self.valid_only else 'index'}"
 
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
         try:
@@ -193,6 +193,8 @@ class CurrentTable:
     def apply(self, batch: DataFrame, batch_id: int) -> list:
         """Merge one micro-batch; returns the days whose current rows changed."""
         rows = typed_ledger(batch)
+        if self.valid_only:
+            rows = valid_rows(rows)
         newest = materialize(
             versions.latest_by_primary_key(rows.where(F.col("transid").isNotNull()))
             .withColumn("bucket", _bucket())
@@ -292,10 +294,18 @@ def _day_list(days: DataFrame) -> list[dt.date]:
 def ledger_stream_ingest(
     spark: SparkSession, landing: str, root: str, files_per_trigger: int | None = 1
 ) -> DataFrame:
-    """Ingest landing files into the version log; returns the current-version table."""
+    """Ingest landing files: log every version, quarantine invalid rows and merge newer
+    versions into the target table by (property, transid); returns the target."""
     log = VersionLog(spark, root)
-    run_stream(ledger_file_stream(spark, landing, files_per_trigger), log.append, f"{root}/_checkpoint")
-    return log.current()
+    target = CurrentTable(spark, root, valid_only=True)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(typed_ledger(batch))
+        log.append(batch, batch_id)
+        target.apply(batch, batch_id)
+
+    run_stream(ledger_file_stream(spark, landing, files_per_trigger), handle, f"{root}/_checkpoint")
+    return target.ledger()
 
 
 def streaming_duplicate_drop(
