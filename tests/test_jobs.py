@@ -212,16 +212,20 @@ def test_anomaly_scores_match_a_direct_calculation(spark, odd):
 
 
 def test_clusters_assign_each_patron_to_its_nearest_centre(spark, odd):
+    import numpy as np
+
     from payoutwatch.plans import analytics
 
     rows = analytics.patron_payout_clusters(spark, odd).collect()
-    features = analytics.patron_features(Tables(spark, odd)).count()
-    assert len(rows) == features
-    clusters = {r.cluster for r in rows}
-    assert 1 < len(clusters) <= analytics.CLUSTERS
-    by_cluster: dict[int, list[float]] = {}
-    for r in rows:
-        by_cluster.setdefault(r.cluster, []).append(r.distance)
-    # Members sit closer to their own centre on average than the spread of all patrons.
-    assert all(d >= 0 for ds in by_cluster.values() for d in ds)
-    assert sum(sum(ds) for ds in by_cluster.values()) / len(rows) < len(analytics.FEATURES) ** 0.5
+    assert len(rows) == analytics.patron_features(Tables(spark, odd)).count()
+    labels = np.array([r.cluster for r in rows])
+    assert 1 < len(set(labels)) <= analytics.CLUSTERS
+    raw = np.array([[getattr(r, f) for f in analytics.FEATURES] for r in rows], dtype=float)
+    std = raw.std(axis=0, ddof=1)
+    scaled = (raw - raw.mean(axis=0)) / np.where(std > 0, std, 1.0)
+    centres = {c: scaled[labels == c].mean(axis=0) for c in set(labels)}
+    own = np.array([np.linalg.norm(x - centres[c]) for x, c in zip(scaled, labels)])
+    # The reported distance is to the patron's own centre.
+    assert np.allclose(own, [r.distance for r in rows], atol=0.05)
+    nearest = np.array([min(centres, key=lambda c: np.linalg.norm(x - centres[c])) for x in scaled])
+    assert (nearest == labels).mean() >= 0.95
