@@ -10,6 +10,7 @@ work equals the daily runs' total, in one job with all dates in parallel.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -185,3 +186,61 @@ def rule_run_summary(spark: SparkSession, tables_dir: str, settings: JobSettings
         F.countDistinct(F.when(F.col("_first") == F.col("process_date"), F.col("case_hash"))).alias("new_cases"),
         F.sum("amount").cast("decimal(24,2)").alias("case_amount"),
     )
+
+
+def late_version_impact(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """How versions loaded after a run restate its case rows.
+
+    The run for the process date is evaluated twice: as it ran (its own load window) and
+    with every file loaded since.  One row per (property, txn_id) whose case row was
+    dropped, added, or changed in fingerprint, window count or window amount.  Both
+    sides are case rows, unique per (property, txn_id), so the full outer join pairs
+    each transaction at most once.
+    """
+    run = open_job_run(spark, tables_dir, settings)
+    restated = dataclasses.replace(run, with_later_loads=True)
+    before = case_rows(run).select(
+        "property",
+        F.col("txn_id").alias("_txn_b"),
+        F.col("patron_id").alias("_patron_b"),
+        F.col("case_hash").alias("case_hash_before"),
+        F.col("window_count").alias("window_count_before"),
+        F.col("window_amount").alias("window_amount_before"),
+    ).withColumn("_in_b", F.lit(True))
+    after = case_rows(restated).select(
+        F.col("property").alias("_prop_a"),
+        F.col("txn_id").alias("_txn_a"),
+        F.col("patron_id").alias("_patron_a"),
+        F.col("case_hash").alias("case_hash_after"),
+        F.col("window_count").alias("window_count_after"),
+        F.col("window_amount").alias("window_amount_after"),
+    ).withColumn("_in_a", F.lit(True))
+    joined = before.join(
+        after, (before["property"] == after["_prop_a"]) & before["_txn_b"].eqNullSafe(after["_txn_a"]), "full_outer"
+    )
+    status = (
+        F.when(F.col("_in_a").isNull(), "dropped")
+        .when(F.col("_in_b").isNull(), "added")
+        .when(
+            ~F.col("case_hash_before").eqNullSafe(F.col("case_hash_after"))
+            | (F.col("window_count_before") != F.col("window_count_after"))
+            | (F.col("window_amount_before") != F.col("window_amount_after")),
+            "changed",
+        )
+    )
+    return (
+        joined.withColumn("status", status)
+        .where(F.col("status").isNotNull())
+        .select(
+            F.coalesce("property", "_prop_a").alias("property"),
+            F.coalesce("_txn_b", "_txn_a").alias("txn_id"),
+            F.coalesce("_patron_b", "_patron_a").alias("patron_id"),
+            "status",
+            "case_hash_before",
+            "case_hash_after",
+            "window_count_before",
+            "window_count_after",
+            "window_amount_before",
+            "window_amount_after",
+        )
+    )

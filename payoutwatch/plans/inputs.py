@@ -11,7 +11,7 @@ from payoutwatch.config import RULE_METRICS, RuleParams, RunWindow
 from payoutwatch.operators.metrics import metric_rows, review_window_filter
 from payoutwatch.operators.versions import latest_by_primary_key
 from payoutwatch.sources.directory import patron_directory
-from payoutwatch.sources.ledger import load_window_scan, typed_ledger
+from payoutwatch.sources.ledger import in_load_window, load_window_scan, typed_ledger
 from payoutwatch.sources.params import load_rule_params
 from payoutwatch.sources.reference import current_types, metric_definitions
 from payoutwatch.sources.tables import read_table
@@ -66,12 +66,17 @@ class Run:
     tables: Tables
     params: RuleParams
     process_date: dt.date
+    with_later_loads: bool = False
 
     @property
     def window(self) -> RunWindow:
         return RunWindow(self.process_date, self.params)
 
     def loaded(self) -> DataFrame:
+        """The run's load window; with ``with_later_loads`` also every file loaded since,
+        to see how later versions restate the run."""
+        if self.with_later_loads:
+            return in_load_window(self.tables.ledger, self.window.load_start, dt.date.max)
         return load_window_scan(self.tables.ledger, self.params, self.process_date)
 
     def in_span(self) -> DataFrame:

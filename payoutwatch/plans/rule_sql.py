@@ -46,8 +46,12 @@ def rule_chain(
     a2: Decimal = Decimal("10000.00"),
     load_days: int = 14,
     metrics: str = _RULE_METRICS,
+    later_loads: bool = False,
 ) -> str:
-    """CTEs of one run of the rule, each name suffixed with ``tag``."""
+    """CTEs of one run of the rule, each name suffixed with ``tag``.
+
+    With ``later_loads`` the run also sees every file loaded after its process date.
+    """
     e = process_date - dt.timedelta(days=1)
     span_start = e - dt.timedelta(days=7 + n - 1)
     load_start = process_date - dt.timedelta(days=load_days + 2)
@@ -61,7 +65,7 @@ def rule_chain(
     )
     return f"""
 loaded{t} AS (
-  SELECT * FROM devtrans WHERE load_date BETWEEN {_d(load_start)} AND {_d(process_date)}
+  SELECT * FROM devtrans WHERE load_date >= {_d(load_start)}{"" if later_loads else f" AND load_date <= {_d(process_date)}"}
 ),
 current{t} AS {_newest_version(f"loaded{t}")},
 in_span{t} AS (
@@ -370,3 +374,20 @@ SELECT b.process_date, count(DISTINCT b.patron_id) AS patrons, count(DISTINCT b.
        CAST(sum(b.amount) AS DECIMAL(24,2)) AS case_amount
 FROM backfill b LEFT JOIN first_seen f ON b.case_hash = f.case_hash
 GROUP BY b.process_date"""
+
+_LATE_CHAIN = rule_chain(P, tag="_late", later_loads=True)
+LATE_VERSION_IMPACT_SQL = f"""WITH {_CHAIN}, {_LATE_CHAIN},
+paired AS (
+  SELECT coalesce(b.property, a.property) AS property, coalesce(b.txn_id, a.txn_id) AS txn_id,
+         coalesce(b.patron_id, a.patron_id) AS patron_id,
+         CASE WHEN a.property IS NULL THEN 'dropped'
+              WHEN b.property IS NULL THEN 'added'
+              WHEN b.case_hash IS DISTINCT FROM a.case_hash OR b.window_count <> a.window_count
+                   OR b.window_amount <> a.window_amount THEN 'changed' END AS status,
+         b.case_hash AS case_hash_before, a.case_hash AS case_hash_after,
+         b.window_count AS window_count_before, a.window_count AS window_count_after,
+         b.window_amount AS window_amount_before, a.window_amount AS window_amount_after
+  FROM cases b FULL OUTER JOIN cases_late a
+    ON b.property = a.property AND b.txn_id IS NOT DISTINCT FROM a.txn_id
+)
+SELECT * FROM paired WHERE status IS NOT NULL"""

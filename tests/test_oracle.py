@@ -47,6 +47,7 @@ CASES = {
     "case_overlap_across_runs": (backfill.case_overlap_across_runs, rule_sql.CASE_OVERLAP_ACROSS_RUNS_SQL),
     "rule_threshold_sweep": (sweep.rule_threshold_sweep, rule_sql.RULE_THRESHOLD_SWEEP_SQL),
     "rule_run_summary": (backfill.rule_run_summary, rule_sql.RULE_RUN_SUMMARY_SQL),
+    "late_version_impact": (backfill.late_version_impact, rule_sql.LATE_VERSION_IMPACT_SQL),
     "alert_branch_breakdown": (reports.alert_branch_breakdown, reports_sql.ALERT_BRANCH_BREAKDOWN_SQL),
     "recency_dropped_patrons": (reports.recency_dropped_patrons, reports_sql.RECENCY_DROPPED_PATRONS_SQL),
     "patron_daily_payouts": (reports.patron_daily_payouts, reports_sql.PATRON_DAILY_PAYOUTS_SQL),
