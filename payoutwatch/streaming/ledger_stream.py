@@ -113,8 +113,9 @@ def _load_span(df: DataFrame, first: dt.date | None, last: dt.date | None) -> Da
     return df
 
 
-# Key buckets of the current-version index.  A micro-batch reads and rewrites only the
-# buckets its keys fall in.
+# Default number of key buckets of the current-version index.  A micro-batch reads and
+# rewrites only the buckets its keys fall in; a table keeps its bucket count for life,
+# so a large deployment creates its tables with many more.
 INDEX_BUCKETS = 64
 
 CURRENT_SCHEMA = T.StructType(
@@ -136,8 +137,8 @@ INDEX_SCHEMA = T.StructType(
 KEY = ["property", "transid"]
 
 
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("property", "transid"), F.lit(INDEX_BUCKETS)).cast("int")
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("property", "transid"), F.lit(buckets)).cast("int")
 
 
 def _in_days(days: list) -> Column:
@@ -162,10 +163,11 @@ class CurrentTable:
     ``latest_by_primary_key`` over the whole ledger.
     """
 
-    def __init__(self, spark: SparkSession, root: str, valid_only: bool = False):
+    def __init__(self, spark: SparkSession, root: str, valid_only: bool = False, buckets: int = INDEX_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.valid_only = valid_only
+        self.buckets = buckets
 
     @property
     def current_path(self) -> str:
@@ -197,7 +199,7 @@ class CurrentTable:
             rows = valid_rows(rows)
         newest = materialize(
             versions.latest_by_primary_key(rows.where(F.col("transid").isNotNull()))
-            .withColumn("bucket", _bucket())
+            .withColumn("bucket", _bucket(self.buckets))
             .withColumn("day", day_of("lastmoddate"))
         )
         unkeyed = rows.where(F.col("transid").isNull()).withColumns(
@@ -228,7 +230,7 @@ class CurrentTable:
         if buckets:
             index_rows = materialize(
                 index.join(keys, KEY, "left_anti").unionByName(
-                    winners.select(*KEY, "day", _bucket().alias("bucket"))
+                    winners.select(*KEY, "day", _bucket(self.buckets).alias("bucket"))
                 )
             )
             _overwrite_partitions(index_rows, self.index_path, "bucket")
