@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+
 from payoutwatch.config import RULE_METRICS, RuleParams, RunWindow
 from payoutwatch.operators.metrics import metric_rows, review_window_filter
 from payoutwatch.operators.versions import latest_by_primary_key
