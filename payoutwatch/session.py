@@ -68,3 +68,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def staged(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write once as Parquet to the shared work folder and read back.
+
+    Unlike ``materialize`` it computes the plan a single time and stores columns, which
+    suits large results read by several later steps.  The files stay until the owner of
+    the folder clears it.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
