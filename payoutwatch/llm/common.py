@@ -86,3 +86,11 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[
         last = keys[-1]
     if waiting:
         yield cut()
+
+
+def free_name(df: DataFrame, wanted: str) -> str:
+    """A column name based on ``wanted`` that ``df`` doesn't use."""
+    taken = {c.lower() for c in df.columns}
+    while wanted.lower() in taken:
+        wanted = f"_{wanted}"
+    return wanted

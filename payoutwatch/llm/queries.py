@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from payoutwatch.llm import quality, sharding, simhash
+from payoutwatch.llm import line_dedup, packing, pieces, quality, sharding, simhash, warc
 from payoutwatch.sources.tables import read_table
 
 
+def tokenizer_file(name: str) -> bytes:
+    """A tokenizer's file from the folder that TOKENIZER_DIR names; tasks get its content."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word and line counts of every document and whether it passes the quality rules."""
     return quality.quality_report(read_table(spark, tables_dir, "documents"))
@@ -21,3 +29,25 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group."""
     return simhash.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def lines_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat or nearly repeat an earlier line."""
+    return line_dedup.drop_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens placed in windows of 2048 tokens."""
+    tokenizer = tokenizer_file("word_bpe_49k.json").decode()
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to WARC archives and read back, payloads stored once."""
+    found = warc.archived_pages(spark, read_table(spark, tables_dir, "pages"))
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def piece_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids and decoded text, as digests."""
+    return pieces.round_trip_digests(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
