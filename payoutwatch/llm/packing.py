@@ -11,6 +11,7 @@ and places each by its number, without gathering pieces anywhere.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -28,31 +29,55 @@ from payoutwatch.session import staged
 WINDOW = 2048
 END_ID = 1
 # Distinct words whose ids a task remembers before it starts over.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 
 
-class WordEncoder:
-    """Token ids of whole texts for tokenizers whose tokens never cross ASCII white space.
+class WordIds(dict):
+    """Token ids by word, as little-endian unsigned 32-bit integers, worked out when first asked for.
 
-    Words recur, so each is encoded once and its ids are remembered as bytes.
+    Where the tokenizer folds case and sets punctuation apart, a word and the mark after
+    it are looked up separately, and plain words skip normalisation and go straight to
+    the tokenizer's model.
     """
 
     def __init__(self, tokenizer_json: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.ids: dict[bytes, bytes] = {}
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.folds = bool(
+            normal and split and normal.normalize_str("AbC.") == "abc."
+            and [part for part, _ in split.pre_tokenize_str("abc.")] == ["abc", "."]
+        )
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        if self.folds and word[-1:] in b".," and word[:-1].decode().isalpha():
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            if self.folds and word.isalpha() and word.islower():  # of ASCII letters
+                found = [token.id for token in self.tokenizer.model.tokenize(word.decode())]
+            else:
+                found = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
+        self[word] = ids
+        return ids
+
+
+class WordEncoder:
+    """Token ids of whole texts for tokenizers whose tokens never cross ASCII white space."""
+
+    def __init__(self, tokenizer_json: str):
+        self.ids = WordIds(tokenizer_json)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        words = text.encode().split()
-        new = list(set(words).difference(self.ids))
-        if new:
-            if len(self.ids) > REMEMBERED_WORDS:
-                self.ids, new = {}, list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-                self.ids[word] = np.array(found.ids, "<u4").tobytes()
+        raw = text.encode()
+        # Names of special tokens, such as <|endoftext|>, are matched before case is folded.
+        words = (raw.lower() if self.ids.folds and b"<" not in raw else raw).split()
         return b"".join(map(self.ids.__getitem__, words))
 
 

@@ -6,7 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payoutwatch.llm import line_dedup, packing, pieces, quality, sharding, simhash, warc
+from payoutwatch.llm import (
+    embedding_dedup,
+    line_dedup,
+    packing,
+    pieces,
+    quality,
+    sharding,
+    simhash,
+    substring_dedup,
+    toxicity,
+    warc,
+)
 from payoutwatch.sources.tables import read_table
 
 
@@ -51,3 +62,19 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def piece_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SentencePiece ids and decoded text, as digests."""
     return pieces.round_trip_digests(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, learnt from the labels outside a held-out fold."""
+    labels = read_table(spark, tables_dir, "labels")
+    return toxicity.toxicity_scores(read_table(spark, tables_dir, "documents"), labels)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's links and group among vectors of cosine 0.9 or more."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that recur."""
+    return substring_dedup.passage_report(read_table(spark, tables_dir, "documents"))

@@ -210,7 +210,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_pydict(dict(zip(fields, zip(*rows))), schema=schema)
 
-    return archives.repartition("path").mapInArrow(run, "page_id long, url string, payload_bytes long, "
+    # A number given keeps small lists of large archives from being read by one task.
+    return archives.repartition(max(1, archives.count())).mapInArrow(run, "page_id long, url string, payload_bytes long, "
                                                    "payload_digest string, record_type string, refers_to long, html string")
 
 
