@@ -7,13 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payoutwatch.config import DEFAULT_SETTINGS, MONEY_TOTAL, JobSettings
+from payoutwatch.operators.components import connected_components
 from payoutwatch.plans.inputs import Tables
 from payoutwatch.session import materialize
 
-# Guard on propagation rounds.  Min-label propagation needs about as many rounds as the
-# longest chain of references between two patrons of one network.
-MAX_ROUNDS = 200
-
 
 def _referenced(tables: Tables) -> DataFrame:
     """Current carded rows carrying a non-empty ticket or jackpot reference."""
@@ -43,32 +40,14 @@ def shared_ticket_redemptions(
 def link_components(links: DataFrame) -> DataFrame:
     """Connected components of a bipartite (ref, ptnid) graph, as (ptnid, component_id).
 
-    Min-label propagation over the references: each round, a reference takes the least
-    label of its patrons and a patron the least label of its references.  Both steps are
-    aggregates (map-side combined, so a busy patron or a widely shared reference costs
-    one partial row per task) and no patron pairs are ever formed.  Labels are
-    checkpointed every round, so lineage stays one round deep; the loop ends when no
-    label changes.
+    Every patron of a reference is linked to the reference's least patron number, so a
+    widely shared reference costs one link for each patron and no pairs are formed.
     """
-    labels = materialize(links.select("ptnid").distinct().withColumn("label", F.col("ptnid")))
-    for _ in range(MAX_ROUNDS):
-        ref_labels = links.join(labels, "ptnid").groupBy("ref").agg(F.min("label").alias("ref_label"))
-        proposed = (
-            links.join(ref_labels, "ref")
-            .groupBy("ptnid")
-            .agg(F.min("ref_label").alias("label"))
-        )
-        updated = materialize(
-            labels.join(proposed.withColumnRenamed("label", "_new"), "ptnid", "left").select(
-                "ptnid", F.least("label", F.coalesce("_new", "label")).alias("label"),
-                (F.coalesce("_new", "label") < F.col("label")).alias("_changed"),
-            )
-        )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component_id")
+    least = links.groupBy("ref").agg(F.min("ptnid").alias("least"))
+    components = connected_components(links.join(least, "ref").select("ptnid", "least"))
+    return links.select("ptnid").distinct().join(components, F.col("ptnid") == F.col("node"), "left").select(
+        "ptnid", F.coalesce("component_id", "ptnid").alias("component_id")
+    )
 
 
 def patron_ticket_link_components(
