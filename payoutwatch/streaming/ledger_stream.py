@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from payoutwatch.config import LEDGER_COLUMNS, LEDGER_NAMES, ROLLING_COLUMNS, RULE_METRICS, RuleParams
 from payoutwatch.functions.columns import date_lit, day_of
 from payoutwatch.operators import metrics, rolling, versions
+from payoutwatch.operators.store import null_safe_anti_join
 from payoutwatch.session import materialize
 from payoutwatch.sources.ledger import quarantined_rows, typed_ledger, valid_rows
 from payoutwatch.sources.reference import metric_definitions
@@ -47,10 +48,16 @@ def ledger_file_stream(spark: SparkSession, landing: str, files_per_trigger: int
     return typed_ledger(reader.parquet(landing))
 
 
+# Conditions that Spark reports for a table that holds no file yet.
+NO_ROWS_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in NO_ROWS_YET:
+            raise
         return None
 
 
@@ -180,7 +187,9 @@ class CurrentTable:
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() not in NO_ROWS_YET:
+                raise
             return self.spark.createDataFrame([], schema)
 
     def rows(self, days: list | None = None) -> DataFrame:
@@ -311,30 +320,28 @@ def ledger_stream_ingest(
 
 
 def streaming_duplicate_drop(
-    spark: SparkSession, landing: str, root: str, delay_days: int = 3, files_per_trigger: int | None = 1
+    spark: SparkSession, landing: str, root: str, files_per_trigger: int | None = 1
 ) -> DataFrame:
     """Each distinct ledger row once, as files stream in.
 
-    Copies share their load date, so deduplication keys on the full row and the load
-    date as event time: the watermark lets state for a load date go once the stream is
-    ``delay_days`` past it, which bounds state by a few days of rows.  Files of a load
-    date are expected to land before the stream is ``delay_days`` further on.
+    Copies share their load date.  A batch therefore drops its own copies and those of
+    rows that earlier batches wrote for the same load dates, however late they arrive.
+    Rows lie under their load date and batch, so a replayed batch replaces its own rows.
     """
-    stream = ledger_file_stream(spark, landing, files_per_trigger).withColumn(
-        "_load_ts", F.col("load_date").cast("timestamp")
-    )
-    distinct = stream.withWatermark("_load_ts", f"{delay_days} days").dropDuplicates([*LEDGER_NAMES, "_load_ts"])
     sink = f"{root}/rows"
-    query = (
-        distinct.drop("_load_ts")
-        .writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.schema(LEDGER_SCHEMA).parquet(sink)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = materialize(batch.dropDuplicates(LEDGER_NAMES))
+        dates = [r[0] for r in rows.select("load_date").distinct().collect()]
+        written = _read_or_none(spark, sink)
+        if written is not None:
+            earlier = written.where(F.col("load_date").isin(dates) & (F.col("batch_id") != batch_id))
+            rows = null_safe_anti_join(rows, typed_ledger(earlier), LEDGER_NAMES)
+        _overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), sink, "load_date", "batch_id")
+
+    run_stream(ledger_file_stream(spark, landing, files_per_trigger), handle, f"{root}/_checkpoint")
+    written = _read_or_none(spark, sink)
+    return spark.createDataFrame([], LEDGER_SCHEMA) if written is None else typed_ledger(written).select(*LEDGER_NAMES)
 
 
 def streaming_property_daily_totals(
