@@ -326,8 +326,8 @@ def ledger_file_ingest(
 ) -> DataFrame:
     """Load daily ledger files into a typed table partitioned by property and load date.
 
-    Rows without a transaction id or modification time go to a quarantine table beside
-    the target with their reason.  Without a date span the whole table is ingested.
+    Rows without a transaction id or modification time are set aside with their reason
+    (``read_quarantine``).  Without a date span the whole table is ingested.
     Returns the valid rows as written.
     """
     target = target_path or work_path(spark, "ledger", dataset_tag(tables_dir))
@@ -336,9 +336,8 @@ def ledger_file_ingest(
         ledger = ledger_source.in_load_window(
             ledger, first_load_date or dt.date.min, last_load_date or dt.date.max
         )
-    ledger_source.write_ledger(ledger_source.valid_rows(ledger), f"{target}/valid")
-    ledger_source.write_ledger(ledger_source.quarantined_rows(ledger), f"{target}/quarantine")
-    written = ledger_source.read_ingested_ledger(spark, f"{target}/valid")
+    ledger_source.write_ledger(ledger_source.with_reason(ledger), target)
+    written = ledger_source.read_ingested_ledger(spark, target)
     if first_load_date is not None or last_load_date is not None:
         written = ledger_source.in_load_window(written, first_load_date or dt.date.min, last_load_date or dt.date.max)
     return written

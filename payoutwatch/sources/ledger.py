@@ -61,6 +61,11 @@ def is_valid() -> Column:
     return F.col("transid").isNotNull() & F.col("lastmoddate").isNotNull()
 
 
+def with_reason(ledger: DataFrame) -> DataFrame:
+    """All rows with the first reason they fail validation, NULL for valid ones."""
+    return ledger.withColumn("reason", F.get(quarantine_reasons(), F.lit(0)))
+
+
 def valid_rows(ledger: DataFrame) -> DataFrame:
     return ledger.where(is_valid())
 
@@ -73,6 +78,9 @@ def quarantined_rows(ledger: DataFrame) -> DataFrame:
 def write_ledger(ledger: DataFrame, path: str) -> None:
     """Write a typed ledger partitioned by property and load date.
 
+    Valid and invalid rows of a delivery share its partition, told apart by ``reason``,
+    so a repaired delivery replaces both at once.
+
     Dynamic partition overwrite replaces exactly the (property, load_date) partitions the
     written rows touch, so re-ingesting a span of dates is idempotent and leaves other
     dates alone.  The rebalance hint clusters rows by (property, load_date) so each
@@ -90,5 +98,10 @@ def write_ledger(ledger: DataFrame, path: str) -> None:
 
 
 def read_ingested_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ledger written by ``write_ledger`` back in table column order."""
-    return typed_ledger(spark.read.parquet(path)).select(*LEDGER_NAMES)
+    """The valid rows of an ingested ledger, in table column order."""
+    return typed_ledger(spark.read.parquet(path).where("reason IS NULL")).select(*LEDGER_NAMES)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The invalid rows of an ingested ledger with their reason."""
+    return spark.read.parquet(path).where("reason IS NOT NULL")
