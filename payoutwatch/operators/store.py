@@ -213,7 +213,9 @@ class CaseStore:
     def read(self, table: str) -> DataFrame:
         try:
             return self.spark.read.schema(STORE_SCHEMAS[table]).parquet(self.path(table))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], STORE_SCHEMAS[table])
 
     def stored_hashes(self) -> DataFrame:

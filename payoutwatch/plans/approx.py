@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 
 from payoutwatch.config import DEFAULT_SETTINGS, JobSettings
 from payoutwatch.functions.columns import day_of
-from payoutwatch.functions.sketches import heavy_hitter_summary
 from payoutwatch.plans.inputs import Tables
-from payoutwatch.session import materialize
 
 # HyperLogLog++ relative standard deviation: about 1% error, well inside 5%.
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
-# Counters per task of the heavy-hitter sketch: share error at most 1 / 4097.
-HEAVY_HITTER_CAPACITY = 4096
-# Patrons holding at least 1% of the rows must be reported and those under 0.5% must
-# not; with estimates at most 1 / 4097 low, a cut between the two separates them.
+# At most 200 patrons can hold 0.5% of the rows each.  Tracking this many items keeps the
+# sketch's counts within about 0.03% of all rows.
+TOP_ITEMS = 200
+TRACKED_ITEMS = 10_000
+# Patrons with at least 1% of the rows must be reported and those under 0.5% must not.
 REPORT_CUT = 0.0075
 
 
@@ -26,7 +25,7 @@ def approx_distinct_patrons_per_day(
     spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Estimated distinct carded patrons per property and day (HyperLogLog++)."""
-    current = Tables(spark, tables_dir).current_ledger().where(F.col("lastmoddate").isNotNull())
+    current = Tables(spark, tables_dir).current_ledger("ptnid").where(F.col("lastmoddate").isNotNull())
     return current.groupBy("property", day_of("lastmoddate").alias("day")).agg(
         F.approx_count_distinct("ptnid", DISTINCT_RSD).cast("double").alias("patrons_estimate")
     )
@@ -34,7 +33,7 @@ def approx_distinct_patrons_per_day(
 
 def _payouts(tables: Tables) -> DataFrame:
     defs = tables.metricdefs.select("dttypid", "metric").dropDuplicates(["dttypid"])
-    return tables.current_ledger().join(defs, "dttypid")
+    return tables.current_ledger("debitamt").join(defs, "dttypid")
 
 
 def approx_payout_quantiles(
@@ -53,16 +52,15 @@ def approx_payout_quantiles(
 
 
 def approx_top_patrons(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Patrons with the largest shares of payout rows, from a heavy-hitter sketch.
+    """Patrons with the largest shares of payout rows, from a frequent-items sketch.
 
-    Every patron with at least 1% of the rows is reported and none with under 0.5%;
-    share estimates are within 1 / 4097 of the exact share.
+    Every patron with at least 1% of the rows is reported and none with under 0.5%.
+    Rows without a patron number count in the total only.
     """
-    payouts = _payouts(Tables(spark, tables_dir))
-    summary = materialize(heavy_hitter_summary(payouts, "ptnid", HEAVY_HITTER_CAPACITY))
-    total = summary.where("is_total").agg(F.sum("count")).first()[0] or 0
-    if total == 0:
-        return summary.where(F.lit(False)).select(F.col("key").alias("ptnid"), F.lit(0.0).alias("share_estimate"))
-    return summary.where(~F.col("is_total") & F.col("key").isNotNull()).select(
-        F.col("key").alias("ptnid"), (F.col("count") / F.lit(float(total))).alias("share_estimate")
-    ).where(F.col("share_estimate") >= REPORT_CUT)
+    found = _payouts(Tables(spark, tables_dir)).agg(
+        F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(ptnid, {TOP_ITEMS}, {TRACKED_ITEMS})").alias("top")
+    )
+    shares = found.select("total", F.explode("top").alias("top")).select(
+        F.col("top.item").alias("ptnid"), (F.col("top.count") / F.col("total")).alias("share_estimate")
+    )
+    return shares.where(F.col("ptnid").isNotNull() & (F.col("share_estimate") >= REPORT_CUT))

@@ -8,7 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payoutwatch.config import RULE_METRICS, RuleParams, RunWindow
+from payoutwatch.config import LEDGER_NAMES, RULE_METRICS, RuleParams, RunWindow
 from payoutwatch.operators.metrics import metric_rows, review_window_filter
 from payoutwatch.operators.versions import latest_by_primary_key
 from payoutwatch.sources.directory import patron_directory
@@ -55,9 +55,17 @@ class Tables:
     def rule_definitions(self) -> DataFrame:
         return metric_definitions(self.metricdefs, RULE_METRICS)
 
-    def current_ledger(self) -> DataFrame:
-        """The newest version of every transaction in the whole table."""
-        return latest_by_primary_key(self.ledger)
+    def current_ledger(self, upto: str = LEDGER_NAMES[-1]) -> DataFrame:
+        """The newest version of every transaction in the whole table.
+
+        Versions equal in time and load date are told apart column by column in table
+        order.  A caller that needs no column after ``upto`` gets the same values from
+        the columns up to there, and only these are read and shuffled.
+        """
+        needed = LEDGER_NAMES[: LEDGER_NAMES.index(upto) + 1]
+        return latest_by_primary_key(
+            self.ledger.select([c for c in LEDGER_NAMES if c in (*needed, "lastmoddate", "property", "load_date")])
+        )
 
 
 @dataclass(frozen=True)

@@ -112,7 +112,7 @@ def unknown_type_rows(spark: SparkSession, tables_dir: str, settings: JobSetting
     """Current ledger rows whose type id is NULL or missing from the type lookup."""
     tables = Tables(spark, tables_dir)
     known = tables.types.select("dttypid")
-    unknown = tables.current_ledger().join(known, "dttypid", "left_anti")
+    unknown = tables.current_ledger("debitamt").join(known, "dttypid", "left_anti")
     return unknown.groupBy("dttypid", "property").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("debitamt").cast(MONEY_TOTAL).alias("debit"),
@@ -127,7 +127,7 @@ def orphan_patron_rows(spark: SparkSession, tables_dir: str, settings: JobSettin
     listed = tables.patrons.select(F.col("customernumber").alias("ptnid")).distinct()
     payout_types = tables.metricdefs.select("dttypid").distinct().withColumn("_payout", F.lit(1))
     orphans = (
-        tables.current_ledger()
+        tables.current_ledger("debitamt")
         .where(F.col("ptnid").isNotNull())
         .join(listed, "ptnid", "left_anti")
         .join(payout_types, "dttypid", "left")

@@ -58,7 +58,7 @@ def _current_payouts(tables: Tables) -> DataFrame:
     """Current versions of every transaction whose type is a rule metric, with the metric."""
     defs = metric_definitions(tables.metricdefs, RULE_METRICS).select("dttypid", "metric")
     types = tables.types.select("dttypid")
-    return tables.current_ledger().join(defs, "dttypid").join(types, "dttypid")
+    return tables.current_ledger("debitamt").join(defs, "dttypid").join(types, "dttypid")
 
 
 def patron_daily_payouts(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -83,7 +83,7 @@ def property_daily_payout_summary(
     """Per property, day and metric: rows, total, distinct patrons, uncarded rows, largest."""
     tables = Tables(spark, tables_dir)
     defs = tables.metricdefs.select("dttypid", "metric").dropDuplicates(["dttypid"])
-    payouts = tables.current_ledger().where(F.col("lastmoddate").isNotNull()).join(defs, "dttypid")
+    payouts = tables.current_ledger("debitamt").where(F.col("lastmoddate").isNotNull()).join(defs, "dttypid")
     return summarize_property_days(payouts)
 
 
@@ -169,7 +169,7 @@ def uncarded_payouts(spark: SparkSession, tables_dir: str, settings: JobSettings
     params = tables.rule(settings.rule_id)
     defs = tables.metricdefs.select("dttypid").distinct()
     rows = (
-        tables.current_ledger()
+        tables.current_ledger("devid")
         .where(
             F.col("ptnid").isNull()
             & F.col("lastmoddate").isNotNull()

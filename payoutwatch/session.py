@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -29,7 +31,8 @@ RECOMMENDED_CONF = {
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Falls back to the SQL warehouse folder, which is shared storage on a cluster as well.
+    Falls back to the SQL warehouse folder, which suits a single machine; a cluster must
+    name shared storage.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -52,7 +55,8 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 def dataset_tag(tables_dir: str) -> str:
     """A short stable tag for an input folder, so stores of different data never mix."""
-    return hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    located = tables_dir if re.match(r"[a-zA-Z][\w+.-]*:/", tables_dir) else os.path.abspath(tables_dir)
+    return hashlib.sha1(located.rstrip("/").encode()).hexdigest()[:12]
 
 
 def fresh_path(spark: SparkSession, *parts: str) -> str:

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from oracle import duckdb_rows
 from payoutwatch.config import DEFAULT_SETTINGS
 from payoutwatch.operators import store
-from payoutwatch.plans import approx, backfill, reports_sql, rule
+from payoutwatch.plans import approx, backfill, network, reports_sql, rule
 from payoutwatch.plans.inputs import Tables
+from payoutwatch.sources.ledger import read_quarantine
 
 
 @pytest.fixture(scope="module")
@@ -80,14 +81,39 @@ def test_ledger_ingest_is_repeatable(spark, odd, tmp_path):
     target = str(tmp_path / "ledger")
     first = rule.ledger_file_ingest(spark, odd, target_path=target).count()
     again = rule.ledger_file_ingest(spark, odd, target_path=target).count()
-    quarantined = spark.read.parquet(f"{target}/quarantine").count()
+    quarantine = read_quarantine(spark, target)
+    quarantined = quarantine.count()
     total = Tables(spark, odd).ledger.count()
     assert first == again
     assert first + quarantined == total
-    reasons = {r.reason for r in spark.read.parquet(f"{target}/quarantine").select("reason").distinct().collect()}
+    reasons = {r.reason for r in quarantine.select("reason").distinct().collect()}
     assert reasons <= {"null transid", "null lastmoddate"}
 
 
+def test_repaired_delivery_replaces_valid_and_quarantined_rows(spark, tmp_path):
+    # Made-up deliveries: the second repairs the first one's row without an id.
+    from payoutwatch.streaming.ledger_stream import LEDGER_SCHEMA
+
+    def deliver(*transids):
+        rows = [
+            (i, 1, 2, None, None, None, None, None, None, dt.datetime(2025, 4, 1), "P1", dt.date(2025, 4, 2))
+            for i in transids
+        ]
+        folder = tmp_path / f"delivery-{transids[-1]}"
+        spark.createDataFrame(rows, LEDGER_SCHEMA).write.parquet(str(folder / "devtrans.parquet"))
+        return rule.ledger_file_ingest(spark, str(folder), target_path=str(tmp_path / "target")).count()
+
+    assert deliver(1, None) == 1
+    assert deliver(1, 2) == 2
+    assert read_quarantine(spark, str(tmp_path / "target")).count() == 0
+
+
+def test_long_chain_of_shared_references_is_one_network(spark):
+    links = [(f"r{i}", p) for i in range(250) for p in (1000 - i, 999 - i)]
+    rows = network.link_components(spark.createDataFrame(links, "ref string, ptnid long")).collect()
+    assert {r.component_id for r in rows} == {750} and len(rows) == 251
+
+
 def test_case_store_append_and_rerun(spark, odd, tmp_path):
     path = str(tmp_path / "store")
     added = rule.case_store_append(spark, odd, store_path=path)

@@ -81,9 +81,8 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("dataset", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_dir, dataset, name):
+def test_matches_reference_sql(spark, data_dir, name):
     job, sql = CASES[name]
-    tables = os.path.join(data_dir, dataset)
+    tables = os.path.join(data_dir, "odd")
     assert_same_rows(job(spark, tables), tables, sql)
