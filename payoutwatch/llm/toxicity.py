@@ -165,7 +165,8 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, calibration_rows: i
     toxic.  Without labels every score is 0.5 or less.
     """
     known = labels.where(F.col("toxic").isNotNull() & (fold() != 2)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    joined = documents.select("doc_id", "text").join(known.where(fold() != 3), "doc_id")
+    # Labels grow with the corpus, so they are never sent to every task.
+    joined = documents.select("doc_id", "text").join(known.where(fold() != 3).hint("merge"), "doc_id")
     models = ClassModels(count_table(joined, F.col("toxic")))
 
     rest = known.where(fold() == 3)
