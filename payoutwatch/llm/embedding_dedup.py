@@ -25,7 +25,8 @@ from payoutwatch.session import staged
 # Unrelated vectors that a filter takes in on average, and filters that a pair right at
 # the similarity bound shares on average (more raise recall and cost).
 CROWD = 64
-SHARED = 32
+SHARED = 20
+ROWS_AT_ONCE = 256
 
 
 def _tail(z: np.ndarray | float) -> np.ndarray:
@@ -95,7 +96,8 @@ def near_duplicate_vectors(embeddings: DataFrame, similarity: float = 0.9) -> Da
     bound, entries = filter_plan(distinct.count(), similarity)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # Each vector is repeated for each of its filters, so few are handled at once.
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             sizes = pa.compute.list_value_length(batch.column("vector")).to_numpy()
             for size in np.unique(sizes):
                 part = batch.filter(pa.array(sizes == size))
