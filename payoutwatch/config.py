@@ -65,6 +65,8 @@ CASE_COLUMNS = ROLLING_COLUMNS + ("case_hash", "customer_name", "rule_id")
 class RuleParams:
     """Thresholds of one monitoring rule, typed.
 
+    A field is None where the parameter is missing; its condition then does not apply.
+
     preceding_days (N): days before the window's last day; a window spans N+1 days.
     min_amount (F): inclusive floor for a single payout.
     min_count (K), count_branch_amount (A1): count branch, count >= K and total > A1.
@@ -74,11 +76,11 @@ class RuleParams:
 
     rule_id: str
     preceding_days: int
-    min_amount: Decimal
-    min_count: int
-    count_branch_amount: Decimal
-    amount_only_threshold: Decimal
-    load_days: int
+    min_amount: Decimal | None
+    min_count: int | None
+    count_branch_amount: Decimal | None
+    amount_only_threshold: Decimal | None
+    load_days: int | None
     review_days: int | None = None
 
     @property
@@ -110,7 +112,9 @@ class RunWindow:
 
     @property
     def load_start(self) -> dt.date:
-        """First load date read: P - (L + buffer - 1)."""
+        """First load date read: P - (L + buffer - 1), or every earlier date without L."""
+        if self.params.load_days is None:
+            return dt.date.min
         return self.process_date - dt.timedelta(days=self.params.load_days + LOAD_BUFFER_DAYS - 1)
 
     @property
@@ -120,9 +124,17 @@ class RunWindow:
 
 @dataclass(frozen=True)
 class JobSettings:
-    """Run settings of the catalogued jobs: which rule, which day, how to stamp cases."""
+    """Run settings of the catalogued jobs: which rule, which day, how to stamp cases.
+
+    ``rule_ids``, ``metrics`` and ``ledger_columns`` steer the run of several rules: the
+    rules to evaluate (None: all in the parameter table), the metrics they pool and the
+    declared (column, type) pairs of the ledger.
+    """
 
     rule_id: str = "20"
+    rule_ids: tuple[str, ...] | None = None
+    metrics: tuple[str, ...] = RULE_METRICS
+    ledger_columns: tuple[tuple[str, str], ...] = LEDGER_COLUMNS
     process_date: dt.date = dt.date(2025, 4, 20)
     backfill_first: dt.date = dt.date(2025, 4, 14)
     backfill_last: dt.date = dt.date(2025, 4, 20)

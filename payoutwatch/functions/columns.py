@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from functools import reduce
 from typing import Iterable
 
 from pyspark.sql import Column
@@ -19,7 +20,7 @@ def day_of(ts: Column | str) -> Column:
 
 
 def date_lit(value: dt.date | str) -> Column:
-    return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(value))
+    return F.lit(value if isinstance(value, str) else value.isoformat()).cast("date")
 
 
 def money_lit(value: Decimal | str | int, type_name: str = MONEY) -> Column:
@@ -30,21 +31,28 @@ def money_lit(value: Decimal | str | int, type_name: str = MONEY) -> Column:
 def breach_condition(
     count: Column,
     amount: Column,
-    min_count: Column | int,
-    count_branch_amount: Column | Decimal,
-    amount_only_threshold: Column | Decimal,
+    min_count: Column | int | None,
+    count_branch_amount: Column | Decimal | None,
+    amount_only_threshold: Column | Decimal | None,
 ) -> Column:
     """(count >= K and amount > A1) or amount >= A2: K and A2 inclusive, A1 strict.
 
     A NULL part makes a branch fail rather than the whole condition NULL, so the result
-    is always a plain Boolean.
+    is always a plain Boolean.  A threshold of None drops its own comparison; a branch
+    left without any never breaches.
     """
-    k = min_count if isinstance(min_count, Column) else F.lit(min_count)
-    a1 = count_branch_amount if isinstance(count_branch_amount, Column) else money_lit(count_branch_amount)
-    a2 = amount_only_threshold if isinstance(amount_only_threshold, Column) else money_lit(amount_only_threshold)
-    count_branch = F.coalesce((count >= k) & (amount > a1), F.lit(False))
-    amount_branch = F.coalesce(amount >= a2, F.lit(False))
-    return count_branch | amount_branch
+    count_branch = []
+    if min_count is not None:
+        count_branch.append(count >= min_count)
+    if count_branch_amount is not None:
+        count_branch.append(amount > _money(count_branch_amount))
+    amount_branch = [] if amount_only_threshold is None else [amount >= _money(amount_only_threshold)]
+    branches = [reduce(Column.__and__, branch) for branch in (count_branch, amount_branch) if branch]
+    return reduce(Column.__or__, [F.coalesce(branch, F.lit(False)) for branch in branches], F.lit(False))
+
+
+def _money(value: Column | Decimal) -> Column:
+    return value if isinstance(value, Column) else money_lit(value)
 
 
 def preference_order(first: Iterable[Column], rest: Iterable[str]) -> list[Column]:

@@ -20,8 +20,10 @@ from payoutwatch.config import METRIC_COLUMNS, MONEY_TOTAL, RuleParams
 from payoutwatch.functions.columns import day_of, money_lit
 
 
-def amount_floor_filter(rows: DataFrame, min_amount: Decimal) -> DataFrame:
-    """Rows with amount >= F, compared as decimals; NULL amounts fail."""
+def amount_floor_filter(rows: DataFrame, min_amount: Decimal | None) -> DataFrame:
+    """Rows with amount >= F, compared as decimals; NULL amounts fail, also without a floor."""
+    if min_amount is None:
+        return rows.where(F.col("amount").isNotNull())
     return rows.where(F.col("amount") >= money_lit(min_amount))
 
 

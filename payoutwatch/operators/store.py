@@ -236,36 +236,46 @@ class CaseStore:
         fresh.write.mode("append").parquet(self.path(table))
         return fresh if keep else None
 
+    def _refresh_rules(self, rows: DataFrame) -> None:
+        """Add new rules and replace those whose parameters differ from the stored ones."""
+        stored = self.read("rule")
+        rows = rows.select(*STORE_SCHEMAS["rule"].names)
+        if null_safe_anti_join(rows, stored, rows.columns).isEmpty():
+            return
+        others = null_safe_anti_join(stored, rows, STORE_KEYS["rule"])
+        materialize(others.unionByName(rows)).write.mode("overwrite").parquet(self.path("rule"))
+
     def append_run(
         self,
         cases: DataFrame,
         rule_row: DataFrame,
         stamp: RunStamp,
-        params: RuleParams,
+        *rules: RuleParams,
     ) -> DataFrame:
         """Store the new cases of one or more runs; returns the case-detail rows added.
 
-        ``cases`` holds case rows with a ``process_date`` column.  A fingerprint raised on
-        several process dates is stored once, under its first date.
+        ``cases`` holds case rows of ``rules`` with a ``process_date`` column.  A fingerprint
+        raised on several process dates is stored once, under its first date.
         """
         candidates = new_case_anti_join(cases, self.stored_hashes())
         first_date = candidates.groupBy("case_hash").agg(F.min("process_date").alias("process_date"))
         new_rows = materialize(candidates.join(first_date, ["case_hash", "process_date"], "inner"))
 
-        self._append("rule", rule_row)
+        self._refresh_rules(rule_row)
         detail = case_detail_fact(new_rows, extra=("process_date",))
         added = self._append("case_detail", detail, keep=True)
         dims = case_dimension(new_rows)
         self._append("case_attribute", case_attribute_dimension(dims))
-        creation = _creation_rows(dims, new_rows, stamp, params)
+        creation = _creation_rows(dims, new_rows, stamp, rules)
         self._append("case_creation", creation)
         self._append("case", dims)
         return added
 
 
-def _creation_rows(dims: DataFrame, new_rows: DataFrame, stamp: RunStamp, params: RuleParams) -> DataFrame:
-    """Creation facts whose review span follows each case's own process date."""
-    span = params.review_span_days
+def _creation_rows(dims: DataFrame, new_rows: DataFrame, stamp: RunStamp, rules: Sequence[RuleParams]) -> DataFrame:
+    """Creation facts whose review span follows each case's own rule and process date."""
+    spans = F.create_map(*[F.lit(part) for rule in rules for part in (rule.rule_id, rule.review_span_days)])
+    span = spans[F.col("rule_id")]
     dates = new_rows.select("case_hash", "process_date").dropDuplicates(["case_hash"])
     return dims.join(dates, "case_hash").select(
         "case_hash",

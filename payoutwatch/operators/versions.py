@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from payoutwatch.config import LEDGER_NAMES
@@ -22,6 +22,27 @@ def newest_version_order(columns: Sequence[str]) -> list:
     )
 
 
+def _version_window(columns: Sequence[str], scope: Sequence[str] = ()) -> WindowSpec:
+    """A key's versions, newest first; rows without a transid are apart, by their content."""
+    unkeyed = F.when(F.col("transid").isNull(), F.xxhash64(*columns))
+    return Window.partitionBy(*scope, *KEY, unkeyed).orderBy(*newest_version_order(columns))
+
+
+def with_newer_loads(ledger: DataFrame) -> DataFrame:
+    """Every row with ``newer_loads``, the load dates on which a newer version of its key came.
+
+    One pass tells for any span of load dates which version is current in it: a row inside
+    the span none of whose ``newer_loads`` lies there.  The array holds each date once, so
+    it stays short however often a key is delivered.  An exact repeat counts as newer than
+    its copy; rows without a transid have no versions and get an empty array.
+    """
+    columns = [c for c in ledger.columns if c in LEDGER_NAMES]
+    newer = _version_window(columns).rowsBetween(Window.unboundedPreceding, -1)
+    return ledger.withColumn("newer_loads", F.collect_set("load_date").over(newer)).withColumn(
+        "newer_loads", F.when(F.col("transid").isNull(), F.slice("newer_loads", 1, 0)).otherwise(F.col("newer_loads"))
+    )
+
+
 def latest_by_primary_key(ledger: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per (scope, property, transid): the newest version.
 
@@ -32,10 +53,8 @@ def latest_by_primary_key(ledger: DataFrame, scope: Sequence[str] = ()) -> DataF
     no hot patron or property can skew.
     """
     columns = [c for c in ledger.columns if c in LEDGER_NAMES]
-    unkeyed = F.when(F.col("transid").isNull(), F.xxhash64(*columns))
-    window = Window.partitionBy(*scope, *KEY, unkeyed).orderBy(*newest_version_order(columns))
     return (
-        ledger.withColumn("_version_rank", F.row_number().over(window))
+        ledger.withColumn("_version_rank", F.row_number().over(_version_window(columns, scope)))
         .where((F.col("_version_rank") == 1) | F.col("transid").isNull())
         .drop("_version_rank")
     )

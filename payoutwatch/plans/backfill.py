@@ -1,11 +1,10 @@
 """Runs over many process dates at once: lookback backfill and cross-run case analyses.
 
 A backfill must equal separate daily runs: each process date P sees only the files of
-its own load window and resolves versions among them.  Rather than looping over dates
-on the driver, every ledger row is expanded to the process dates whose load window
-contains it (at most L + 3 of them, and only while its event can still fall in P's
-review span) and the rule runs once with ``process_date`` added to every key.  The
-work equals the daily runs' total, in one job with all dates in parallel.
+its own load window and resolves versions among them.  Rather than looping over dates on
+the driver, one pass over the ledger works out for every version the dates whose run
+reports it.  Only payouts above the floor are then copied to those dates, and the rule runs
+once with ``process_date`` added to every key.
 """
 
 from __future__ import annotations
@@ -16,10 +15,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payoutwatch.config import DEFAULT_SETTINGS, LOAD_BUFFER_DAYS, RULE_METRICS, JobSettings, RuleParams
+from payoutwatch.config import DEFAULT_SETTINGS, LOAD_BUFFER_DAYS, METRIC_COLUMNS, RULE_METRICS, JobSettings, RuleParams
 from payoutwatch.functions.columns import date_lit, day_of
 from payoutwatch.functions.hashing import set_digests
 from payoutwatch.operators import cases, metrics, versions
+from payoutwatch.operators.rolling import amount_floor_filter
 from payoutwatch.plans.inputs import Tables
 from payoutwatch.plans.rule import open_job_run, case_rows, store_cases
 from payoutwatch.session import dataset_tag, materialize, work_path
@@ -29,51 +29,63 @@ from payoutwatch.sources.reference import metric_definitions
 SCOPE = ("process_date",)
 
 
-def expand_to_runs(ledger: DataFrame, params: RuleParams, first: dt.date, last: dt.date) -> DataFrame:
-    """Each loaded row once per process date P in [first, last] that would see it.
+def with_run_dates(ledger: DataFrame, params: RuleParams, first: dt.date, last: dt.date) -> DataFrame:
+    """Each version with the process dates in [first, last] that report it, as ``_runs_from``
+    to ``_runs_to``; versions that no run reports are dropped.
 
-    P sees a row when its load date lies in [P - (L + 2), P]; a row modified before P's
-    review span is left out of P's version resolution, as the daily run does.  Rows
-    without a modification time can never be reported and are dropped.
+    P sees a row when its load date lies in [P - (L + 2), P] and its event in P's review
+    span.  A newer version hides it from the runs that see both: from all up to a certain
+    date if it was loaded no later, from all after a certain date if it was loaded later.
+    What is left is one span of dates, so every row is shuffled once, not once for each run.
     """
     reach = params.load_days + LOAD_BUFFER_DAYS - 1
-    loaded = in_load_window(ledger, first - dt.timedelta(days=reach), last)
-    lo = F.greatest(F.col("load_date"), date_lit(first))
-    hi = F.least(
-        F.date_add("load_date", reach),
-        date_lit(last),
-        F.date_add(day_of("lastmoddate"), params.review_span_days),
-    )
+    oldest = date_lit(first - dt.timedelta(days=params.review_span_days)).cast("timestamp_ntz")
+    loaded = in_load_window(ledger, first - dt.timedelta(days=reach), last).where(F.col("lastmoddate") >= oldest)
+    hidden_until = F.array_max(F.filter("newer_loads", lambda newer: newer <= F.col("load_date")))
+    hidden_from = F.array_min(F.filter("newer_loads", lambda newer: newer > F.col("load_date")))
+    event_day = day_of("lastmoddate")
     return (
-        loaded.where(F.col("lastmoddate").isNotNull() & (lo <= hi))
-        .withColumn("process_date", F.explode(F.sequence(lo, hi)))
+        versions.with_newer_loads(loaded)
+        .withColumn(
+            "_runs_from",
+            F.greatest(
+                "load_date", date_lit(first), F.date_add(event_day, 1), F.date_add(hidden_until, reach + 1)
+            ),
+        )
+        .withColumn(
+            "_runs_to",
+            F.least(
+                F.date_add("load_date", reach),
+                date_lit(last),
+                F.date_add(event_day, params.review_span_days),
+                F.date_sub(hidden_from, 1),
+            ),
+        )
+        .where("_runs_from <= _runs_to")
+        .drop("newer_loads")
     )
 
 
-def backfill_metric_rows(
+def backfill_payouts(
     tables: Tables, params: RuleParams, first: dt.date, last: dt.date, ledger: DataFrame | None = None
 ) -> DataFrame:
-    """Metric rows of every run in [first, last], keyed by ``process_date``.
+    """Payouts above the floor of every run in [first, last], keyed by ``process_date``.
 
     ``ledger`` replaces the table's ledger, e.g. with the rows a stream has seen so far.
     """
-    expanded = expand_to_runs(tables.ledger if ledger is None else ledger, params, first, last)
-    current = versions.latest_by_primary_key(expanded, SCOPE)
-    span = params.review_span_days
-    in_span = current.where(
-        day_of("lastmoddate").between(
-            F.date_sub("process_date", span), F.date_sub("process_date", 1)
-        )
-    )
+    dated = with_run_dates(tables.ledger if ledger is None else ledger, params, first, last)
     defs = metric_definitions(tables.metricdefs, RULE_METRICS)
-    return metrics.metric_rows(in_span, defs, tables.types, SCOPE)
+    rows = metrics.metric_rows(dated, defs, tables.types, ("_runs_from", "_runs_to"))
+    return amount_floor_filter(rows, params.min_amount).select(
+        *METRIC_COLUMNS, F.explode(F.sequence("_runs_from", "_runs_to")).alias("process_date")
+    )
 
 
 def backfill_case_rows(
     tables: Tables, params: RuleParams, first: dt.date, last: dt.date, ledger: DataFrame | None = None
 ) -> DataFrame:
     """Case rows of every run in [first, last], ``process_date`` first."""
-    rows = backfill_metric_rows(tables, params, first, last, ledger)
+    rows = backfill_payouts(tables, params, first, last, ledger)
     result = cases.rule_case_transactions(rows, tables.directory, params, None, SCOPE)
     return result.select("process_date", *[c for c in result.columns if c != "process_date"])
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payoutwatch.config import LEDGER_NAMES, RULE_METRICS, RuleParams, RunWindow
+from payoutwatch.config import LEDGER_COLUMNS, LEDGER_NAMES, RULE_METRICS, RuleParams, RunWindow
 from payoutwatch.operators.metrics import metric_rows, review_window_filter
 from payoutwatch.operators.versions import latest_by_primary_key
 from payoutwatch.sources.directory import patron_directory
@@ -20,14 +21,15 @@ from payoutwatch.sources.tables import read_table
 
 @dataclass
 class Tables:
-    """Lazy handles on the five input tables under one folder."""
+    """Lazy handles on the five input tables, in one folder or each at its own location."""
 
     spark: SparkSession
-    tables_dir: str
+    tables_dir: str | Mapping[str, str]
+    ledger_columns: Sequence[tuple[str, str]] = LEDGER_COLUMNS
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return typed_ledger(read_table(self.spark, self.tables_dir, "devtrans"))
+        return typed_ledger(read_table(self.spark, self.tables_dir, "devtrans"), self.ledger_columns)
 
     @cached_property
     def types(self) -> DataFrame:
@@ -55,16 +57,17 @@ class Tables:
     def rule_definitions(self) -> DataFrame:
         return metric_definitions(self.metricdefs, RULE_METRICS)
 
-    def current_ledger(self, upto: str = LEDGER_NAMES[-1]) -> DataFrame:
-        """The newest version of every transaction in the whole table.
+    def current_ledger(self, upto: str = LEDGER_NAMES[-1], loaded_by: dt.date = dt.date.max) -> DataFrame:
+        """The newest version of every transaction among the files loaded by a date (default: all).
 
         Versions equal in time and load date are told apart column by column in table
         order.  A caller that needs no column after ``upto`` gets the same values from
         the columns up to there, and only these are read and shuffled.
         """
         needed = LEDGER_NAMES[: LEDGER_NAMES.index(upto) + 1]
+        loaded = self.ledger if loaded_by == dt.date.max else in_load_window(self.ledger, dt.date.min, loaded_by)
         return latest_by_primary_key(
-            self.ledger.select([c for c in LEDGER_NAMES if c in (*needed, "lastmoddate", "property", "load_date")])
+            loaded.select([c for c in LEDGER_NAMES if c in (*needed, "lastmoddate", "property", "load_date")])
         )
 
 

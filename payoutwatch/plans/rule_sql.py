@@ -47,6 +47,7 @@ def rule_chain(
     load_days: int = 14,
     metrics: str = _RULE_METRICS,
     later_loads: bool = False,
+    rule_id: str = "20",
 ) -> str:
     """CTEs of one run of the rule, each name suffixed with ``tag``.
 
@@ -137,8 +138,8 @@ dedup{t} AS (
 cases{t} AS (
   SELECT d.source, d.property, d.patron_id, d.txn_id, d.txn_ts, d.txn_type, d.amount,
          d.paper_ref, d.check_num, d.window_start, d.window_end, d.window_count, d.window_amount,
-         sha256(CAST(d.patron_id AS VARCHAR) || '20' || d.source || i.ids_text) AS case_hash,
-         d.customer_name, '20' AS rule_id
+         sha256(CAST(d.patron_id AS VARCHAR) || '{rule_id}' || d.source || i.ids_text) AS case_hash,
+         d.customer_name, '{rule_id}' AS rule_id
   FROM dedup{t} d JOIN ids{t} i ON d.patron_id = i.patron_id
   WHERE d.window_end >= {_d(recency)}
 )"""
@@ -391,3 +392,90 @@ paired AS (
     ON b.property = a.property AND b.txn_id IS NOT DISTINCT FROM a.txn_id
 )
 SELECT * FROM paired WHERE status IS NOT NULL"""
+
+# The other rules of the parameter table: a missing threshold is stated as a value that
+# every row passes, or that none does where its whole branch is missing.
+_NEVER, _ALWAYS = Decimal(10**12), Decimal(-(10**12))
+ALL_RULES_MONITORING_RUN_SQL = f"""WITH {_CHAIN},
+{rule_chain(P, "_7", 29, Decimal("200.00"), 20, _ALWAYS, _NEVER, 35, rule_id="7")},
+{rule_chain(P, "_31", 0, _ALWAYS, 10**9, _NEVER, Decimal("25000.00"), 10_000, rule_id="31")}
+SELECT * FROM cases UNION ALL SELECT * FROM cases_7 UNION ALL SELECT * FROM cases_31"""
+
+_ALL_DATES = keyed_rule_chain(
+    "SELECT CAST(d AS DATE) AS p FROM range(DATE '2025-03-02', "
+    "(SELECT max(load_date) FROM devtrans) + 1, INTERVAL 1 DAY) t(d)"
+)
+CASE_SUPERSESSION_SQL = f"""WITH RECURSIVE {_ALL_DATES},
+stored AS (
+  SELECT case_hash, min(process_date) AS process_date, any_value(patron_id) AS patron_id, any_value(source) AS source
+  FROM keyed_cases WHERE case_hash IS NOT NULL GROUP BY case_hash
+),
+sets AS (
+  SELECT patron_id, process_date, list(DISTINCT property || ':' || txn_id) AS txns
+  FROM keyed_cases WHERE txn_id IS NOT NULL GROUP BY ALL
+),
+sized AS (SELECT s.*, t.txns FROM stored s JOIN sets t USING (patron_id, process_date)),
+replaced AS (
+  SELECT o.case_hash, o.patron_id, o.source, o.process_date, n.case_hash AS replaced_by,
+         n.process_date AS replaced_on, len(o.txns) AS transactions, len(n.txns) - len(o.txns) AS added
+  FROM sized o JOIN sized n ON o.patron_id = n.patron_id AND o.source = n.source
+   AND n.process_date > o.process_date AND list_has_all(n.txns, o.txns) AND len(n.txns) > len(o.txns)
+  QUALIFY row_number() OVER (PARTITION BY o.case_hash ORDER BY n.process_date) = 1
+),
+chain AS (
+  SELECT case_hash, replaced_by AS reached FROM replaced
+  UNION ALL SELECT c.case_hash, r.replaced_by FROM chain c JOIN replaced r ON c.reached = r.case_hash
+)
+SELECT r.*, c.reached AS current_hash FROM replaced r JOIN chain c ON r.case_hash = c.case_hash
+WHERE c.reached NOT IN (SELECT case_hash FROM replaced)"""
+
+CASE_REVIEW_FILE_SQL = f"""WITH {_CHAIN}, {_ALL_DATES},
+known AS (SELECT * FROM devtrans WHERE load_date <= {_d(P)}),
+c AS {_newest_version("known")},
+alerted AS (SELECT DISTINCT patron_id, window_end, window_count, window_amount FROM cases),
+shared AS (
+  SELECT DISTINCT a.ptnid AS patron_id, b.ptnid AS other FROM c a JOIN c b
+    ON a.paperrefnum = b.paperrefnum AND a.paperrefnum <> '' AND a.ptnid <> b.ptnid
+)
+SELECT a.patron_id, (SELECT min(customername) FROM patrons WHERE customernumber = a.patron_id) AS customer_name,
+       a.window_end, a.window_count, a.window_amount,
+       min(c.lastmoddate) AS first_seen, max(c.lastmoddate) AS last_seen,
+       count(DISTINCT CAST(c.lastmoddate AS DATE)) AS active_days, count(DISTINCT c.property) AS properties,
+       CAST(sum(coalesce(c.creditamt, 0)) AS DECIMAL(24,2)) AS money_in,
+       CAST(sum(coalesce(c.debitamt, 0)) AS DECIMAL(24,2)) AS money_out,
+       (SELECT count(DISTINCT case_hash) FROM keyed_cases k
+         WHERE k.patron_id = a.patron_id AND k.process_date < {_d(P)}) AS earlier_cases,
+       (SELECT count(*) FROM shared s WHERE s.patron_id = a.patron_id) AS linked_patrons,
+       (SELECT count(*) FROM shared s JOIN alerted o ON s.other = o.patron_id
+         WHERE s.patron_id = a.patron_id) AS linked_alerted
+FROM alerted a JOIN c ON c.ptnid = a.patron_id GROUP BY ALL"""
+
+TICKET_LIFECYCLE_SQL = f"""WITH c AS {_newest_version("devtrans")},
+tickets AS (SELECT * FROM c WHERE transid IS NOT NULL AND lastmoddate IS NOT NULL AND paperrefnum <> ''),
+issues AS (
+  SELECT * FROM tickets WHERE dttypid IN (
+    SELECT dttypid FROM devtranstype GROUP BY 1 HAVING upper(trim(arg_max(dttypname, lastmoddate))) = 'TICKET OUT')
+),
+redemptions AS (
+  SELECT * FROM tickets WHERE dttypid IN (SELECT dttypid FROM metricdefs WHERE metric = 'tito_redeemed')
+),
+matched AS (
+  SELECT r.paperrefnum AS ref, r, i FROM redemptions r LEFT JOIN issues i
+    ON i.paperrefnum = r.paperrefnum AND i.lastmoddate <= r.lastmoddate
+  QUALIFY row_number() OVER (PARTITION BY r.property, r.transid
+                             ORDER BY i.lastmoddate DESC NULLS LAST, i.transid, i.property) = 1
+),
+paired AS (
+  SELECT * FROM matched
+  UNION ALL
+  SELECT paperrefnum, NULL, issues FROM issues
+  WHERE (property, transid) NOT IN (SELECT (i.property, i.transid) FROM matched WHERE i.transid IS NOT NULL)
+)
+SELECT ref AS paperrefnum,
+       CASE WHEN r.transid IS NULL THEN 'outstanding' WHEN i.transid IS NULL THEN 'no issue' ELSE 'redeemed' END AS status,
+       i.property AS issue_property, i.transid AS issue_transid, i.ptnid AS issue_ptnid,
+       i.lastmoddate AS issued_at, i.debitamt AS issue_amount,
+       r.property AS redemption_property, r.transid AS redemption_transid, r.ptnid AS redemption_ptnid,
+       r.lastmoddate AS redeemed_at, r.debitamt AS redemption_amount,
+       coalesce(i.ptnid <> r.ptnid, false) AS other_patron
+FROM paired"""

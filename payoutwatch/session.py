@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,10 +54,19 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "payoutwatch", *parts])
 
 
-def dataset_tag(tables_dir: str) -> str:
-    """A short stable tag for an input folder, so stores of different data never mix."""
-    located = tables_dir if re.match(r"[a-zA-Z][\w+.-]*:/", tables_dir) else os.path.abspath(tables_dir)
-    return hashlib.sha1(located.rstrip("/").encode()).hexdigest()[:12]
+def dataset_tag(tables_dir: str | Mapping[str, str]) -> str:
+    """A short stable tag for the input tables, so stores of different data never mix."""
+    if isinstance(tables_dir, str):
+        located = _located(tables_dir)
+    else:
+        located = "\n".join(
+            f"{name}={_located(place) if '/' in place else place}" for name, place in sorted(tables_dir.items())
+        )
+    return hashlib.sha1(located.encode()).hexdigest()[:12]
+
+
+def _located(path: str) -> str:
+    return (path if re.match(r"[a-zA-Z][\w+.-]*:/", path) else os.path.abspath(path)).rstrip("/")
 
 
 def fresh_path(spark: SparkSession, *parts: str) -> str:

@@ -9,6 +9,7 @@ layout and pushes a row-group filter into the Parquet reader otherwise.
 from __future__ import annotations
 
 import datetime as dt
+from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +26,9 @@ NULL_TRANSID = "null transid"
 NULL_LASTMODDATE = "null lastmoddate"
 
 
-def typed_ledger(raw: DataFrame) -> DataFrame:
+def typed_ledger(raw: DataFrame, columns: Sequence[tuple[str, str]] = LEDGER_COLUMNS) -> DataFrame:
     """The ten declared columns and the two layout columns, cast to their declared types."""
-    return raw.select(*[F.col(name).cast(type_name).alias(name) for name, type_name in LEDGER_COLUMNS])
+    return raw.select(*[F.col(name).cast(type_name).alias(name) for name, type_name in columns])
 
 
 def typed_source_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payoutwatch.config import MONEY, PARAMETER_NAMES, RuleParams
@@ -37,13 +37,23 @@ def parameters_in_force(ruleparams: DataFrame) -> DataFrame:
 def rule_parameter_table(ruleparams: DataFrame, rule_id: str) -> DataFrame:
     """One row with the rule's six parameters cast to their types; missing gives NULL."""
     in_force = parameters_in_force(ruleparams.where(F.col("rule_id") == rule_id))
-    pivoted = in_force.groupBy().pivot("param_name", list(PARAMETER_NAMES)).agg(F.first("param_value"))
-    return pivoted.select(
-        *[
-            F.col(f"`{name}`").try_cast(PARAMETER_TYPES[field]).alias(field)
-            for name, field in PARAMETER_NAMES.items()
-        ]
-    )
+    return in_force.groupBy().pivot("param_name", list(PARAMETER_NAMES)).agg(F.first("param_value")).select(*_typed())
+
+
+def _typed() -> list[Column]:
+    return [
+        F.col(f"`{name}`").try_cast(PARAMETER_TYPES[field]).alias(field) for name, field in PARAMETER_NAMES.items()
+    ]
+
+
+def every_rule(ruleparams: DataFrame) -> list[RuleParams]:
+    """All rules of the parameter table, a field None where its value is missing or no number.
+
+    Brought to the driver: one short row for each configured rule.
+    """
+    in_force = parameters_in_force(ruleparams.where(F.col("rule_id").isNotNull()))
+    pivoted = in_force.groupBy("rule_id").pivot("param_name", list(PARAMETER_NAMES)).agg(F.first("param_value"))
+    return [RuleParams(**row.asDict()) for row in pivoted.select("rule_id", *_typed()).orderBy("rule_id").collect()]
 
 
 def rule_parameter_lookup(spark: SparkSession, tables_dir: str, rule_id: str = "20") -> DataFrame:

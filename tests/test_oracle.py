@@ -10,7 +10,7 @@ import os
 import pytest
 
 from oracle import assert_same_rows
-from payoutwatch.plans import backfill, network, quality, reports, reports_sql, rule, rule_sql, sweep
+from payoutwatch.plans import all_rules, backfill, history, network, quality, reports, reports_sql, review, rule, rule_sql, sweep
 
 CASES = {
     "daily_monitoring_run": (rule.daily_monitoring_run, rule_sql.DAILY_MONITORING_RUN_SQL),
@@ -47,6 +47,10 @@ CASES = {
     "case_overlap_across_runs": (backfill.case_overlap_across_runs, rule_sql.CASE_OVERLAP_ACROSS_RUNS_SQL),
     "rule_threshold_sweep": (sweep.rule_threshold_sweep, rule_sql.RULE_THRESHOLD_SWEEP_SQL),
     "rule_run_summary": (backfill.rule_run_summary, rule_sql.RULE_RUN_SUMMARY_SQL),
+    "all_rules_monitoring_run": (all_rules.all_rules_monitoring_run, rule_sql.ALL_RULES_MONITORING_RUN_SQL),
+    "case_supersession": (review.case_supersession, rule_sql.CASE_SUPERSESSION_SQL),
+    "case_review_file": (review.case_review_file, rule_sql.CASE_REVIEW_FILE_SQL),
+    "ticket_lifecycle": (history.ticket_lifecycle, rule_sql.TICKET_LIFECYCLE_SQL),
     "late_version_impact": (backfill.late_version_impact, rule_sql.LATE_VERSION_IMPACT_SQL),
     "alert_branch_breakdown": (reports.alert_branch_breakdown, reports_sql.ALERT_BRANCH_BREAKDOWN_SQL),
     "recency_dropped_patrons": (reports.recency_dropped_patrons, reports_sql.RECENCY_DROPPED_PATRONS_SQL),
