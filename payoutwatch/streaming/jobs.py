@@ -81,6 +81,7 @@ def streaming_case_alerts(
     settings: JobSettings = DEFAULT_SETTINGS,
     files_per_trigger: int | None = 1,
     first_process_date: dt.date | None = None,
+    last_date_complete: bool = True,
 ) -> DataFrame:
     """Rule cases raised per completed load date, new fingerprints stored as they appear."""
     tables = Tables(spark, tables_dir)
@@ -104,4 +105,5 @@ def streaming_case_alerts(
         first_process_date or settings.stream_first_process_date,
         params.load_days + LOAD_BUFFER_DAYS - 1,
         files_per_trigger,
+        last_date_complete,
     )

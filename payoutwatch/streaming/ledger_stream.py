@@ -141,6 +141,9 @@ INDEX_SCHEMA = T.StructType(
         T.StructField("bucket", T.IntegerType()),
     ]
 )
+PENDING_SCHEMA = T.StructType(
+    [T.StructField("batch_id", T.LongType()), T.StructField("days", T.ArrayType(T.DateType()))]
+)
 KEY = ["property", "transid"]
 
 
@@ -165,9 +168,13 @@ class CurrentTable:
     ``index/bucket=K`` maps each key to the day its current version is filed under.
     A micro-batch looks up its keys in the buckets they hash to, compares its versions
     with the stored ones on the days the index names, and rewrites only those days and
-    buckets.  Every rewrite replaces a key's row by key, and rows without a key by batch
-    id, so a replayed batch leaves the same table.  All rows count, valid or not, as in
-    ``latest_by_primary_key`` over the whole ledger.
+    buckets.  All rows count, valid or not, as in ``latest_by_primary_key`` over the whole
+    ledger.
+
+    Replacing a partition is not atomic, so a batch first writes all its new partitions
+    under ``pending`` and, last, its id and days.  A batch stopped at any point is replayed:
+    it then finds its own pending partitions and puts them in place again, or, if they were
+    not complete, the table as the batch before left it.
     """
 
     def __init__(self, spark: SparkSession, root: str, valid_only: bool = False, buckets: int = INDEX_BUCKETS):
@@ -184,6 +191,10 @@ class CurrentTable:
     def index_path(self) -> str:
         return f"{self.root}/{'target_index' if self.valid_only else 'index'}"
 
+    @property
+    def pending_path(self) -> str:
+        return f"{self.root}/{'target_pending' if self.valid_only else 'pending'}"
+
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(path)
@@ -203,6 +214,19 @@ class CurrentTable:
 
     def apply(self, batch: DataFrame, batch_id: int) -> list:
         """Merge one micro-batch; returns the days whose current rows changed."""
+        pending = self._read(f"{self.pending_path}/batch", PENDING_SCHEMA).first()
+        if pending is None or pending["batch_id"] != batch_id:
+            self._prepare(batch, batch_id)
+            pending = self._read(f"{self.pending_path}/batch", PENDING_SCHEMA).first()
+        if pending["days"]:
+            columns = T.StructType([f for f in CURRENT_SCHEMA if f.name != "_tombstone"])
+            merged = self._read(f"{self.pending_path}/rows", columns)
+            _overwrite_days(merged, self.current_path, "day", pending["days"])
+            _overwrite_partitions(self._read(f"{self.pending_path}/index", INDEX_SCHEMA), self.index_path, "bucket")
+        return pending["days"]
+
+    def _prepare(self, batch: DataFrame, batch_id: int) -> None:
+        """Write the days and index buckets that a micro-batch changes, in full, as pending."""
         rows = typed_ledger(batch)
         if self.valid_only:
             rows = valid_rows(rows)
@@ -226,24 +250,20 @@ class CurrentTable:
         )
         new_days = [r["day"] for r in winners.select("day").unionByName(unkeyed.select("day")).distinct().collect()]
         affected = sorted(set(old_days) | set(new_days), key=lambda d: (d is None, d))
-        if affected:
-            kept = (
-                self.rows(affected)
-                .join(keys, KEY, "left_anti")
-                .where(~(F.col("transid").isNull() & (F.col("_batch") == batch_id)))
-            )
-            rewritten = materialize(
-                kept.unionByName(winners.select(*kept.columns)).unionByName(unkeyed.select(*kept.columns))
-            )
-            _overwrite_days(rewritten, self.current_path, "day", affected)
-        if buckets:
-            index_rows = materialize(
-                index.join(keys, KEY, "left_anti").unionByName(
-                    winners.select(*KEY, "day", _bucket(self.buckets).alias("bucket"))
-                )
-            )
-            _overwrite_partitions(index_rows, self.index_path, "bucket")
-        return affected
+        kept = (
+            self.rows(affected)
+            .join(keys, KEY, "left_anti")
+            .where(~(F.col("transid").isNull() & (F.col("_batch") == batch_id)))
+        )
+        merged = kept.unionByName(winners.select(*kept.columns)).unionByName(unkeyed.select(*kept.columns))
+        merged.write.mode("overwrite").parquet(f"{self.pending_path}/rows")
+        entries = winners.select(*KEY, "day", _bucket(self.buckets).alias("bucket"))
+        index.join(keys, KEY, "left_anti").unionByName(entries).write.mode("overwrite").parquet(
+            f"{self.pending_path}/index"
+        )
+        self.spark.createDataFrame([(batch_id, affected)], PENDING_SCHEMA).write.mode("overwrite").parquet(
+            f"{self.pending_path}/batch"
+        )
 
 
 def run_stream(
@@ -436,34 +456,58 @@ def streaming_case_alerts(
     first_process_date: dt.date,
     load_reach_days: int,
     files_per_trigger: int | None = 1,
+    last_date_complete: bool = True,
 ) -> DataFrame:
-    """Evaluate the rule for each load date as its files complete.
-
-    Files of one load date land together, so the load dates in a micro-batch are
-    complete when it runs.  ``evaluate(ledger, first, last)`` returns case rows keyed by
-    process date; it is given only the logged rows of the load dates those runs read
-    (``load_reach_days`` before the first through the last), pruned by partition, so a
-    batch's work does not grow with the log.  No row loaded after a process date reaches
-    it, since later files have not landed.  ``store`` appends new cases to a case store.
+    """Evaluate the rule for each load date once all its files are in.
+
+    Files land in load-date order, so a date is complete when a later one begins.  The
+    newest date is evaluated after all files at hand are read; pass ``last_date_complete``
+    as False to hold it until the next date begins.  A file that lands later still has its
+    date and those after it evaluated again, and their results replaced.
+
+    ``evaluate(ledger, first, last)`` returns case rows keyed by process date; it is given
+    only the logged rows of the load dates those runs read (``load_reach_days`` before the
+    first through the last), pruned by partition, so a batch's work does not grow with the
+    log.  ``store`` appends new cases to a case store and must be repeatable.
     """
     log = VersionLog(spark, root)
-    out_path = f"{root}/cases"
+    out_path, progress_path = f"{root}/cases", f"{root}/evaluated"
+    one_day = dt.timedelta(days=1)
+
+    def evaluated_to() -> dt.date:
+        progress = _read_or_none(spark, progress_path)
+        last = None if progress is None else progress.agg(F.max("last_date")).first()[0]
+        return last or first_process_date - one_day
+
+    def newest_waiting(done: dt.date) -> dt.date | None:
+        return log.all_rows(first_load=done + one_day).agg(F.max("load_date")).first()[0]
+
+    def evaluate_dates(first: dt.date, last: dt.date) -> None:
+        if first > last:
+            return
+        span = log.all_rows(first - dt.timedelta(days=load_reach_days), last)
+        result = materialize(evaluate(span, first, last))
+        store(result)
+        dates = [first + k * one_day for k in range((last - first).days + 1)]
+        _overwrite_days(result, out_path, "process_date", dates)
+        # Noted last, so that a stop before this line has the dates evaluated again.
+        spark.createDataFrame([(last,)], "last_date date").write.mode("append").parquet(progress_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(typed_ledger(batch))
         log.append(batch, batch_id)
-        dates = [d for d in _day_list(batch.select(F.col("load_date").alias("day"))) if d >= first_process_date]
-        if not dates:
-            return
-        span = log.all_rows(dates[0] - dt.timedelta(days=load_reach_days), dates[-1])
-        result = materialize(evaluate(span, dates[0], dates[-1]))
-        _overwrite_partitions(result, out_path, "process_date")
-        store(result)
+        arrived = _day_list(batch.select(F.col("load_date").alias("day")))
+        if arrived:
+            done = evaluated_to()
+            newest = newest_waiting(done)
+            complete_to = done if newest is None else max(done, newest - one_day)
+            evaluate_dates(max(first_process_date, min(done + one_day, arrived[0])), complete_to)
 
     run_stream(ledger_file_stream(spark, landing, files_per_trigger), handle, f"{root}/_checkpoint")
-    written = _read_or_none(spark, out_path)
+    if last_date_complete:
+        done = evaluated_to()
+        evaluate_dates(done + one_day, newest_waiting(done) or done)
+    written = _read_days(spark, out_path)
     if written is None:
         return evaluate(log.all_rows(), first_process_date, first_process_date).where(F.lit(False))
-    return written.select(
-        "process_date", *[c for c in written.columns if c != "process_date"]
-    )
+    return written.select("process_date", *[c for c in written.columns if c != "process_date"])
