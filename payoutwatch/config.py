@@ -138,6 +138,7 @@ class JobSettings:
     process_date: dt.date = dt.date(2025, 4, 20)
     backfill_first: dt.date = dt.date(2025, 4, 14)
     backfill_last: dt.date = dt.date(2025, 4, 20)
+    backfill_step_days: int = 14
     job_run_id: int = 1
     source_name: str = "LEDGER"
     is_lookback: str = "0"

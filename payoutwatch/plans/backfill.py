@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from payoutwatch.operators import cases, metrics, versions
 from payoutwatch.operators.rolling import amount_floor_filter
 from payoutwatch.plans.inputs import Tables
 from payoutwatch.plans.rule import open_job_run, case_rows, store_cases
-from payoutwatch.session import dataset_tag, materialize, work_path
+from payoutwatch.session import dataset_tag, work_path
 from payoutwatch.sources.ledger import in_load_window
 from payoutwatch.sources.reference import metric_definitions
 
@@ -101,22 +103,43 @@ def lookback_backfill(
     """Re-run the rule for every process date in a range and store the cases as lookback.
 
     Each fingerprint is stored once, under the first process date that raised it, with
-    lookback flag 1.  The store append is idempotent, so a restarted backfill stores
-    only what the interrupted one had not.
+    lookback flag 1.  Dates are evaluated in steps of ``settings.backfill_step_days``, whose
+    case rows and cases are written before the step is noted as done.  A backfill of the
+    same range that was stopped goes on after its last finished step; one that was finished
+    starts afresh.
     """
     first = first or settings.backfill_first
     last = last or settings.backfill_last
     run = open_job_run(spark, tables_dir, settings, last)
-    result = materialize(backfill_case_rows(run.tables, run.params, first, last))
-    store_cases(
-        spark,
-        run,
-        result,
-        store_path or work_path(spark, "lookback-store", dataset_tag(tables_dir)),
-        settings,
-        is_lookback="1",
-    )
-    return result
+    store_path = store_path or work_path(spark, "lookback-store", dataset_tag(tables_dir))
+    attempt, start = _open_attempt(spark, store_path, first, last)
+    rows_path = f"{store_path}/lookback_rows/{attempt}"
+    while start <= last:
+        end = min(last, start + dt.timedelta(days=settings.backfill_step_days - 1))
+        step_path = f"{rows_path}/{start}"
+        backfill_case_rows(run.tables, run.params, start, end).write.mode("overwrite").parquet(step_path)
+        store_cases(spark, run, spark.read.parquet(step_path), store_path, settings, is_lookback="1")
+        done = spark.createDataFrame([(attempt, first, last, end)], ATTEMPT_SCHEMA)
+        done.write.mode("append").parquet(f"{store_path}/lookback_progress")
+        start = end + dt.timedelta(days=1)
+    return spark.read.parquet(f"{rows_path}/*")
+
+
+ATTEMPT_SCHEMA = "attempt string, first_date date, last_date date, done_to date"
+
+
+def _open_attempt(spark: SparkSession, store_path: str, first: dt.date, last: dt.date) -> tuple[str, dt.date]:
+    """The unfinished backfill of a range and its next date, or a new one."""
+    try:
+        progress = spark.read.schema(ATTEMPT_SCHEMA).parquet(f"{store_path}/lookback_progress")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return uuid.uuid4().hex, first
+    same_range = (F.col("first_date") == date_lit(first)) & (F.col("last_date") == date_lit(last))
+    reached = progress.where(same_range).groupBy("attempt").agg(F.max("done_to").alias("done_to"))
+    stopped = reached.where(F.col("done_to") < date_lit(last)).first()
+    return (stopped["attempt"], stopped["done_to"] + dt.timedelta(days=1)) if stopped else (uuid.uuid4().hex, first)
 
 
 def case_hash_collisions(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
