@@ -1,16 +1,17 @@
 """Near-duplicate vectors through spherical-cap filters.
 
-A filter is a direction on the sphere and takes in the vectors close to it; close vectors
-tend to share filters, so only vectors of one filter are compared.  Directions come from
-a random product code: a vector is cut into two halves, each half is scored against a
-small book of random directions, and a filter is a pair of entries.  Thousands of scores
-thus list all filters that a vector exceeds out of a number that grows with their square.
+A filter is a random direction and takes in the vectors whose cosine with it exceeds a
+bound; close vectors tend to share filters, so only vectors of one filter are compared.
+Directions are drawn independently and evenly over the sphere.  Any two vectors of equal
+cosine thus share filters with the same probability, whatever the data look like, and the
+exact size of two overlapping caps tells how many directions are needed.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,49 +23,67 @@ from payoutwatch.llm.simhash import least_reachable
 from payoutwatch.operators.components import connected_components
 from payoutwatch.session import staged
 
-# Unrelated vectors that a filter takes in on average, and filters that a pair right at
-# the similarity bound shares on average (more raise recall and cost).
-CROWD = 64
-SHARED = 20
+# Filters that a pair right at the similarity bound shares on average.  The number is
+# Poisson distributed, so exp(-SHARED) of such pairs, 1 in 22,000, share none.
+SHARED = 10
+# Least number of unrelated vectors that a filter takes in on average.
+CROWD = 1024
 ROWS_AT_ONCE = 256
+DIRECTIONS_AT_ONCE = 1024
 
 
-def _tail(z: np.ndarray | float) -> np.ndarray:
-    return np.vectorize(lambda v: 0.5 * math.erfc(v / math.sqrt(2)))(z)
+def _directions(dimensions: int, at: int, count: int) -> np.ndarray:
+    """Random unit vectors, the same in every task."""
+    found = np.random.default_rng((dimensions, at)).standard_normal((count, dimensions), np.float32)
+    return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
-def filter_plan(rows: int, similarity: float, crowd: int = CROWD, shared: int = SHARED) -> tuple[float, int]:
-    """Score that a vector must exceed, in standard deviations, and entries of each book.
+def cap_share(bound: float, dimensions: int, angle: float = 0.0) -> float:
+    """Share of all directions whose cosine with each of two vectors ``angle`` apart exceeds ``bound``.
 
-    The bound lets in ``crowd`` of ``rows`` unrelated vectors; the books are large enough
-    for two vectors at ``similarity`` to share ``shared`` filters on average.
+    A direction's shadow on the plane of both vectors has length r with density
+    (d - 2) r (1 - r^2)^((d - 4) / 2), and every bearing is equally likely.
     """
-    low, high = 0.0, 12.0
-    for _ in range(60):
-        bound = (low + high) / 2
-        low, high = (bound, high) if _tail(bound) > min(0.02, crowd / max(1, rows)) else (low, bound)
-    z = np.linspace(bound, bound + 8, 4001)
-    both = np.exp(-z * z / 2) / math.sqrt(2 * math.pi) * _tail((bound - similarity * z) / math.sqrt(1 - similarity**2))
-    return bound, math.ceil(math.sqrt(shared / (both.sum() * (z[1] - z[0]))))
-
+    least = max(0.0, bound / math.cos(angle / 2))
+    if least >= 1:
+        return 0.0
+    r = least + (1 - least) * (np.arange(20_000) + 0.5) / 20_000
+    density = (dimensions - 2) * r * (1 - r * r) ** ((dimensions - 4) / 2)
+    return float((density * np.maximum(0, 2 * np.arccos(bound / r) - angle)).mean() * (1 - least) / (2 * math.pi))
 
-def _books(dimensions: int, entries: int) -> list[np.ndarray]:
-    """Two books of random directions, the same in every task."""
-    random = np.random.default_rng(dimensions)
-    books = [random.standard_normal((entries, len(part))) for part in np.array_split(np.arange(dimensions), 2)]
-    return [book / np.maximum(np.linalg.norm(book, axis=1, keepdims=True), 1e-12) * math.sqrt(book.shape[1]) for book in books]
 
+@lru_cache
+def filter_plan(rows: int, dimensions: int, similarity: float) -> tuple[float, int]:
+    """Cosine that a vector must exceed, and the number of directions.
 
-def exceeded_filters(vectors: np.ndarray, bound: float, entries: int) -> list[np.ndarray]:
-    """For each unit vector, the sorted numbers of all filters whose score exceeds the bound."""
-    first, second = _books(vectors.shape[1], entries)
-    cut = first.shape[1]
-    found = []
-    for at in range(0, len(vectors), 16):
-        some = vectors[at : at + 16]
-        scores = (some[:, :cut] @ first.T)[:, :, None] + (some[:, cut:] @ second.T)[:, None, :]
-        found += [np.flatnonzero(s.ravel() >= bound) for s in scores]
-    return found
+    A filter takes in the square root of ``rows`` unrelated vectors, which balances the work of
+    finding filters and of comparing.  Where that saves no comparisons, one filter takes in all.
+    """
+    crowd, angle = max(CROWD, math.isqrt(rows)), math.acos(min(1.0, similarity))
+    if 2 * crowd >= rows or similarity <= 0:
+        return -2.0, 1
+    low, high = 0.0, 1.0
+    for _ in range(50):
+        bound = (low + high) / 2
+        low, high = (bound, high) if cap_share(bound, dimensions) > crowd / rows else (low, bound)
+    both = cap_share(bound, dimensions, angle)
+    if both * rows * rows <= SHARED * crowd * crowd:
+        return -2.0, 1
+    return bound, math.ceil(SHARED / both)
+
+
+def exceeded_filters(vectors: np.ndarray, rows: int, similarity: float) -> list[np.ndarray]:
+    """For each unit vector, the sorted numbers of all filters that take it in."""
+    # Zeros change no cosine; the density of cap_share needs four dimensions.
+    vectors = np.pad(vectors, ((0, 0), (0, max(0, 4 - vectors.shape[1])))).astype(np.float32)
+    bound, count = filter_plan(rows, vectors.shape[1], similarity)
+    found: list[list[np.ndarray]] = [[] for _ in vectors]
+    for at in range(0, count, DIRECTIONS_AT_ONCE):
+        scores = vectors @ _directions(vectors.shape[1], at, min(DIRECTIONS_AT_ONCE, count - at)).T
+        row, number = np.nonzero(scores >= bound)
+        for some, more in zip(found, np.split(number + at, np.searchsorted(row, np.arange(1, len(vectors))))):
+            some.append(more)
+    return [np.concatenate(some) for some in found]
 
 
 def _met_before(filters: list[np.ndarray], here: int) -> np.ndarray:
@@ -93,7 +112,7 @@ def near_duplicate_vectors(embeddings: DataFrame, similarity: float = 0.9) -> Da
     distinct = staged(vectors.where("vector IS NOT NULL").groupBy("vector").agg(
         F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies")
     ).where("first_id IS NOT NULL"), "vectors")
-    bound, entries = filter_plan(distinct.count(), similarity)
+    rows = distinct.count()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Each vector is repeated for each of its filters, so few are handled at once.
@@ -104,10 +123,10 @@ def near_duplicate_vectors(embeddings: DataFrame, similarity: float = 0.9) -> Da
                 values = part.column("vector").flatten().to_numpy().reshape(-1, size)
                 # The largest component is scaled first, so squares neither overflow nor vanish.
                 values = values / np.abs(values).max(axis=1, keepdims=True)
-                filters = exceeded_filters(values / np.linalg.norm(values, axis=1, keepdims=True), bound, entries)
+                filters = exceeded_filters(values / np.linalg.norm(values, axis=1, keepdims=True), rows, similarity)
                 row = np.repeat(np.arange(len(filters)), [len(f) for f in filters])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array((np.concatenate(filters) if len(row) else row) + int(size) * entries**2),
+                    pa.array((np.concatenate(filters) if len(row) else row) + (int(size) << 32)),
                     *(part.column(c).take(pa.array(row)) for c in ("first_id", "copies", "vector")),
                     pa.array(filters, pa.list_(pa.int64())).take(pa.array(row)),
                 ], names=["filter", "first_id", "copies", "vector", "filters"])
@@ -130,7 +149,7 @@ def near_duplicate_vectors(embeddings: DataFrame, similarity: float = 0.9) -> Da
                     filters = rows.column("filters").combine_chunks().take(pa.array(linked))
                     filters = [np.asarray(f) for f in filters.to_numpy(zero_copy_only=False)]
                     near = near[np.ix_(linked, linked)]
-                    near &= ~_met_before(filters, int(number[start]) - values.shape[1] * entries**2)
+                    near &= ~_met_before(filters, int(number[start]) - (values.shape[1] << 32))
                     here = ids[start:stop][linked]
                     out.append((here, near @ copies[start:stop][linked], least_reachable(here, *np.nonzero(near))))
             if out:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 
 import numpy as np
 import pytest
@@ -28,6 +29,18 @@ def test_vector_groups_match_all_pairs(spark):
     assert found[len(vectors) - 1].component_id == found[0].component_id == 0
 
 
+@pytest.mark.parametrize("rows", [50_000, 1_000_000, 10_000_000])
+def test_pairs_at_the_bound_share_filters_in_large_tables(rows):
+    random = np.random.default_rng(rows)
+    one, other = random.standard_normal((2, 500, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    filters = embedding_dedup.exceeded_filters(np.concatenate((one, 0.9 * one + math.sqrt(0.19) * other)), rows, 0.9)
+    shared = [len(np.intersect1d(a, b)) for a, b in zip(filters[:500], filters[500:])]
+    assert min(shared) > 0 and 9 < np.mean(shared) < 11
+
+
 def test_archives_return_the_pages(spark, tmp_path):
     pages = [(3, "u\r\nx", "<p>é</p>"), (1, None, "same"), (2, "b", "same"), (5, "c", None), (4, "d", ""), (6, "e", "\r\n\r\n" + "long " * 50_000)]
     source = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
