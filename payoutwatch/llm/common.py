@@ -88,6 +88,19 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[
         yield cut()
 
 
+def numbered_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Add the running number of each run of equal integer ``keys`` as column ``group``."""
+    last, number = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = np.stack([batch.column(k).to_numpy().astype(np.int64) for k in keys], axis=1)
+        changes = (rows != np.concatenate((rows[:1] if last is None else last, rows[:-1]))).any(axis=1)
+        groups = number + np.cumsum(changes)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(groups)], names=[*batch.schema.names, "group"])
+        last, number = rows[-1:], int(groups[-1])
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """A column name based on ``wanted`` that ``df`` doesn't use."""
     taken = {c.lower() for c in df.columns}

@@ -17,9 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from payoutwatch.llm.common import whole_groups
-from payoutwatch.llm.simhash import least_reachable
+from payoutwatch.llm.common import numbered_groups, whole_groups
 from payoutwatch.operators.components import connected_components
 from payoutwatch.session import staged
 
@@ -28,7 +28,9 @@ from payoutwatch.session import staged
 SHARED = 10
 # Least number of unrelated vectors that a filter takes in on average.
 CROWD = 1024
-ROWS_AT_ONCE = 256
+# Vectors of one filter that a task compares with as many others at most, and how many at once.
+BLOCK_ROWS = 4096
+ROWS_AT_ONCE = 128
 DIRECTIONS_AT_ONCE = 1024
 
 
@@ -86,16 +88,88 @@ def exceeded_filters(vectors: np.ndarray, rows: int, similarity: float) -> list[
     return [np.concatenate(some) for some in found]
 
 
-def _met_before(filters: list[np.ndarray], here: int) -> np.ndarray:
-    """Whether two vectors of filter ``here`` also share a filter with a lower number."""
-    earlier = [f[f < here] for f in filters]
-    numbers, column = np.unique(np.concatenate(earlier), return_inverse=True)
-    marks = np.zeros((len(filters), max(1, len(numbers))), np.float32)
-    marks[np.repeat(np.arange(len(filters)), [len(f) for f in earlier]), column] = 1
-    return marks @ marks.T > 0
+def _share_earlier(ones: pa.ListArray, others: pa.ListArray) -> np.ndarray:
+    """Whether each of ``ones`` has a number in common with each of ``others``."""
+    numbers = np.unique(ones.flatten().to_numpy())
 
+    def marks(lists: pa.ListArray) -> np.ndarray:
+        flat = lists.flatten().to_numpy()
+        row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        known = np.isin(flat, numbers)
+        found = np.zeros((len(lists), len(numbers)), np.float32)
+        found[row[known], np.searchsorted(numbers, flat[known])] = 1
+        return found
 
-def near_duplicate_vectors(embeddings: DataFrame, similarity: float = 0.9) -> DataFrame:
+    return marks(ones) @ marks(others).T > 0
+
+
+def _unit(vectors: pa.ListArray) -> np.ndarray:
+    """Vectors of one length, scaled to unit length in double precision."""
+    values = vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
+    # The largest component is scaled first, so squares neither overflow nor vanish.
+    values = values / np.abs(values).max(axis=1, keepdims=True)
+    return values / np.linalg.norm(values, axis=1, keepdims=True)
+
+
+def _links(cell: pa.Table, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Linked ids of one cell, the vectors each links with, and the least id it reaches there.
+
+    A pair counts only in the first filter that it shares.
+    """
+    ids, copies, block = (cell.column(c).to_numpy() for c in ("first_id", "copies", "block"))
+    values, earlier = _unit(cell.column("vector").combine_chunks()), cell.column("earlier").combine_chunks()
+    within = cell.column("low")[0] == cell.column("high")[0]
+    ones = np.flatnonzero(block == cell.column("low")[0].as_py())
+    others = ones if within else np.flatnonzero(block != cell.column("low")[0].as_py())
+    links, least, facing = np.zeros(len(ids), np.int64), ids.copy(), values[others]
+    for at in range(0, len(ones), ROWS_AT_ONCE):
+        some = ones[at : at + ROWS_AT_ONCE]
+        near = values[some] @ facing.T >= similarity
+        if within:
+            near[np.arange(len(some)), np.arange(at, at + len(some))] = False
+        row, column = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+        if not len(row):
+            continue
+        near, some, met = near[np.ix_(row, column)], some[row], others[column]
+        near &= ~_share_earlier(earlier.take(pa.array(some)), earlier.take(pa.array(met)))
+        links[some] += near @ copies[met]
+        if not within:
+            links[met] += near.T @ copies[some]
+        for one, linked in zip(some, near):
+            group = np.append(least[met[linked]], least[one])
+            if (group != group.min()).any():
+                least[np.isin(least, group)] = group.min()
+    found = links > 0
+    return ids[found], links[found], least[found]
+
+
+def comparison_cells(listed: DataFrame, block_rows: int) -> DataFrame:
+    """Every vector once for each cell that it is compared in.
+
+    A filter of more than about ``block_rows`` vectors is dealt into blocks, and each two
+    blocks (``low``, ``high``) make a cell of their own, as does each block with itself.
+    ``earlier`` lists the vector's filters of lower number.
+    """
+    large = staged(
+        listed.select("size", F.explode("filters").alias("filter")).groupBy("size", "filter")
+        .agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks")).where("blocks > 1"),
+        "vectors",
+    )
+    postings = listed.select("*", F.posexplode("filters").alias("at", "filter"))
+    return (
+        postings.withColumn("earlier", F.slice("filters", F.lit(1), F.col("at"))).drop("filters", "at")
+        .join(large, ["size", "filter"], "left")
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        .withColumn("block", F.pmod(F.xxhash64("first_id"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .select(
+            "size", "filter", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+            "block", "first_id", "copies", "vector", "earlier",
+        )
+    )
+
+
+def near_duplicate_vectors(embeddings: DataFrame, similarity: float = 0.9, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every vector.
 
     Vectors are linked if their cosine, in double precision, is at least ``similarity``;
@@ -108,58 +182,37 @@ def near_duplicate_vectors(embeddings: DataFrame, similarity: float = 0.9) -> Da
         "embedding IS NOT NULL AND exists(embedding, x -> x <> 0) AND "
         "forall(embedding, x -> x IS NOT NULL AND abs(double(x)) < double('infinity'))"
     )
-    vectors = embeddings.select("vec_id", F.when(F.expr(sound), F.col("embedding").cast("array<double>")).alias("vector"))
+    # Single precision is kept where it is given: it halves what is shuffled.
+    kind = "array<float>" if embeddings.schema["embedding"].dataType.elementType == T.FloatType() else "array<double>"
+    vectors = embeddings.select("vec_id", F.when(F.expr(sound), F.col("embedding").cast(kind)).alias("vector"))
     distinct = staged(vectors.where("vector IS NOT NULL").groupBy("vector").agg(
         F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies")
     ).where("first_id IS NOT NULL"), "vectors")
     rows = distinct.count()
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Each vector is repeated for each of its filters, so few are handled at once.
-        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
+    def enlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             sizes = pa.compute.list_value_length(batch.column("vector")).to_numpy()
             for size in np.unique(sizes):
                 part = batch.filter(pa.array(sizes == size))
-                values = part.column("vector").flatten().to_numpy().reshape(-1, size)
-                # The largest component is scaled first, so squares neither overflow nor vanish.
-                values = values / np.abs(values).max(axis=1, keepdims=True)
-                filters = exceeded_filters(values / np.linalg.norm(values, axis=1, keepdims=True), rows, similarity)
-                row = np.repeat(np.arange(len(filters)), [len(f) for f in filters])
-                yield pa.RecordBatch.from_arrays([
-                    pa.array((np.concatenate(filters) if len(row) else row) + (int(size) << 32)),
-                    *(part.column(c).take(pa.array(row)) for c in ("first_id", "copies", "vector")),
-                    pa.array(filters, pa.list_(pa.int64())).take(pa.array(row)),
-                ], names=["filter", "first_id", "copies", "vector", "filters"])
+                filters = exceeded_filters(_unit(part.column("vector")), rows, similarity)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(np.full(len(filters), size, np.int32)), pa.array(filters, pa.list_(pa.int32()))],
+                    names=[*part.schema.names, "size", "filters"],
+                )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in whole_groups(batches, "filter"):
-            ids, copies = table.column("first_id").to_numpy(), table.column("copies").to_numpy()
-            number, out = table.column("filter").to_numpy(), []
+        for table, starts in whole_groups(numbered_groups(batches, ["size", "filter", "low", "high"]), "group"):
             for start, stop in zip(starts[:-1], starts[1:]):
-                if stop - start < 2:
-                    continue
-                rows = table.slice(start, stop - start)
-                values = rows.column("vector").combine_chunks().flatten().to_numpy().reshape(stop - start, -1)
-                values = values / np.abs(values).max(axis=1, keepdims=True)
-                values = values / np.linalg.norm(values, axis=1, keepdims=True)
-                near = values @ values.T >= similarity
-                np.fill_diagonal(near, False)
-                linked = np.flatnonzero(near.any(axis=1))
-                if len(linked):
-                    filters = rows.column("filters").combine_chunks().take(pa.array(linked))
-                    filters = [np.asarray(f) for f in filters.to_numpy(zero_copy_only=False)]
-                    near = near[np.ix_(linked, linked)]
-                    near &= ~_met_before(filters, int(number[start]) - (values.shape[1] << 32))
-                    here = ids[start:stop][linked]
-                    out.append((here, near @ copies[start:stop][linked], least_reachable(here, *np.nonzero(near))))
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["id", "links", "least"])
-
-    postings = distinct.mapInArrow(decode, "filter long, first_id long, copies long, vector array<double>, filters array<long>")
-    found = staged(
-        postings.repartition("filter").sortWithinPartitions("filter").mapInArrow(compare, "id long, links long, least long"),
-        "vectors",
-    )
+                if stop - start > 1:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c) for c in _links(table.slice(start, stop - start), similarity)], ["id", "links", "least"]
+                    )
+
+    listed = staged(distinct.mapInArrow(enlist, f"vector {kind}, first_id long, copies long, size int, filters array<int>"), "vectors")
+    cell = ["size", "filter", "low", "high"]
+    cells = comparison_cells(listed, block_rows).repartition(*cell).sortWithinPartitions(*cell)
+    found = staged(cells.mapInArrow(compare, "id long, links long, least long"), "vectors")
     components = connected_components(found.select("id", "least"))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = (

@@ -41,6 +41,36 @@ def test_pairs_at_the_bound_share_filters_in_large_tables(rows):
     assert min(shared) > 0 and 9 < np.mean(shared) < 11
 
 
+def test_crowded_filters_are_compared_in_blocks(spark):
+    random = np.random.default_rng(8)
+    close = random.standard_normal(16) + 0.33 * random.standard_normal((500, 16))
+    v = close / np.linalg.norm(close, axis=1, keepdims=True)
+    linked = v @ v.T >= 0.9
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(close)], "vec_id long, embedding array<double>")
+    found = embedding_dedup.near_duplicate_vectors(table, block_rows=60).collect()
+    assert {r.vec_id: r.n_links for r in found} == {i: n - 1 for i, n in enumerate(linked.sum(axis=1).tolist())}
+    least = np.arange(500)
+    for _ in range(500):
+        least = np.where(linked, least, 500).min(axis=1)
+    assert {r.vec_id: r.component_id for r in found} == dict(enumerate(least.tolist()))
+
+    listed = table.selectExpr("vec_id AS first_id", "1L AS copies", "embedding AS vector", "16 AS size", "array(3, 7) AS filters")
+    sizes = embedding_dedup.comparison_cells(listed, 60).groupBy("filter", "low", "high").count().collect()
+    assert len(sizes) == 2 * 9 * 10 / 2 and max(r["count"] for r in sizes) < 200
+
+
+def test_pairs_in_several_filters_count_once(spark):
+    random = np.random.default_rng(9)
+    centres = np.repeat(random.standard_normal((5000, 64)), 4, axis=0)
+    v = (centres + 0.2 * random.standard_normal(centres.shape)).astype(np.float32)
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<float>")
+    assert embedding_dedup.filter_plan(len(v), 64, 0.95)[1] > 1
+    v = v.astype(float) / np.linalg.norm(v.astype(float), axis=1, keepdims=True)
+    found = embedding_dedup.near_duplicate_vectors(table, 0.95, block_rows=300).collect()
+    expected = np.concatenate([(some @ v.T >= 0.95).sum(axis=1) - 1 for some in np.split(v, 20)])
+    assert expected.sum() > 1000 and {r.vec_id: r.n_links for r in found} == dict(enumerate(expected.tolist()))
+
+
 def test_archives_return_the_pages(spark, tmp_path):
     pages = [(3, "u\r\nx", "<p>é</p>"), (1, None, "same"), (2, "b", "same"), (5, "c", None), (4, "d", ""), (6, "e", "\r\n\r\n" + "long " * 50_000)]
     source = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
