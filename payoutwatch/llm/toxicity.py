@@ -1,140 +1,139 @@
 """Toxicity scores from two Kneser-Ney language models, one for each class of text.
 
-Both models count words and word pairs of labelled documents, discount the counts, and
-back off where they are thin: a pair to its last word, and a word to the counts of both
-classes together.  As in any Kneser-Ney model, words count by the contexts they complete,
-so a pair repeated within a text counts once.  Rare expressions
-thus tell the classes apart only as far as their counts bear it out.  A document's
-evidence is the difference of its two log-likelihoods for each pair, which makes long and
-short texts comparable.
-
-Counts live in hashed tables of fixed size.  They cover all labelled text, yet the model
-stays small enough to be sent to every task.
+Both models count word pairs of labelled documents, discount the counts, and back off where
+they are thin: a pair to its last word, and a word to the counts of both classes together.
+As in any Kneser-Ney model, a word counts by the different words it follows, so a text
+copied many times adds nothing to it.  Rare expressions thus tell the classes apart only
+as far as their counts bear it out.  A document's evidence is the difference of its two
+log-likelihoods for each distinct pair, which makes long and short texts comparable.
+
+The counts are tables that grow with the labelled text.  Most expressions turn out to tell
+nothing, and documents are joined to the weights of the others.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payoutwatch.llm.common import map_rows, slices
+from payoutwatch.llm.common import map_slices, slices
+from payoutwatch.session import staged
 
-# Slots of the hashed tables for words and for pairs.
-SLOTS = 1 << 20
-# The tables travel in this many stripes, so that no task sums up more than one stripe.
-STRIPES = 64
 DISCOUNT = 0.75
 # Weight, in counts, of both classes together behind a word, and of the word behind a pair.
 WORD_BACKOFF = 5.0
 PAIR_BACKOFF = 20.0
 # Log-likelihood ratios up to this size come from topic and language and count as none.
 INDIFFERENT = 1.0
-# Labelled documents, at most, from which the evidence's two weights are fitted.
+# Labelled documents, about, from which the evidence's two weights are fitted.
 CALIBRATION_ROWS = 20_000
 THRESHOLD = 0.3
 
 MARKS = bytes(32 if chr(b) in ".,;:!?\"'()[]{}<>|*#$%&/\\-_=+~`^@" else b for b in range(256))
-# Rows of the count table: words, then pairs, of ordinary and of toxic texts.
-ROWS = 4
 
 
-def _slots(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slots of the last word and of the whole of every distinct word pair of each text.
+def _pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the last word and of the whole of every word pair, and its text's position.
 
-    The third array gives the text's position.  A text's first word pairs with its start.
+    A text's first word pairs with its start.
     """
     words = [(t or "").encode().lower().translate(MARKS).split() for t in texts]
     sizes = np.fromiter(map(len, words), np.int64, len(words))
-    hashes = np.fromiter((zlib.crc32(w) for ws in words for w in ws), np.uint64, int(sizes.sum()))
+    hashes = np.frombuffer(b"".join(xxhash.xxh64_digest(w) for ws in words for w in ws), ">u8").astype(np.uint64)
     before = np.concatenate((np.zeros(1, np.uint64), hashes[:-1]))[: len(hashes)]
-    starts = (np.cumsum(sizes) - sizes)[sizes > 0]
-    before[starts] = 1  # the same context for the first word of any text
-    pairs = (before * np.uint64(0x9E3779B97F4A7C15) + hashes) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(44)
-    text = np.repeat(np.arange(len(sizes)), sizes)
-    pairs = pairs.astype(np.int64) % SLOTS
-    _, once = np.unique(text * SLOTS + pairs, return_index=True)
-    return hashes[once].astype(np.int64) % SLOTS, pairs[once], text[once]
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 1  # the same context for the first word of any text
+    pairs = (before * np.uint64(0x9E3779B97F4A7C15) + hashes) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return hashes.view(np.int64), pairs.view(np.int64), np.repeat(np.arange(len(sizes)), sizes)
 
 
-def _count(texts: list[str | None], toxic: np.ndarray, counts: np.ndarray) -> None:
-    """Add labelled texts to the table."""
-    word, pair, text = _slots(texts)
-    label = toxic[text]
-    for c in (0, 1):
-        counts[c] += np.bincount(word[label == c], minlength=SLOTS)
-        counts[2 + c] += np.bincount(pair[label == c], minlength=SLOTS)
+def pair_counts(documents: DataFrame) -> DataFrame:
+    """How often each word ``pair`` stands in ordinary and in toxic texts, with its last ``word``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for batch in batches for p in slices(batch, "text")):
+            word, pair, text = _pairs(part.column("text").to_pylist())
+            toxic = part.column("toxic").to_numpy()[text] > 0
+            pairs, first, at = np.unique(pair, return_index=True, return_inverse=True)
+            counts = [np.bincount(at[toxic == c], minlength=len(pairs)) for c in (False, True)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in (pairs, word[first], *counts)], names=["pair", "word", "ordinary", "toxic"]
+            )
+
+    found = documents.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(
+        count, "pair long, word long, ordinary long, toxic long"
+    )
+    return found.groupBy("pair").agg(
+        F.min("word").alias("word"), F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")
+    )
 
 
-def count_table(documents: DataFrame, toxic: Column) -> np.ndarray:
-    """Counts over labelled documents, summed up stripe by stripe in Spark."""
-    width = SLOTS // STRIPES
+def word_counts(pairs: DataFrame) -> DataFrame:
+    """How many different words each ``word`` follows in ordinary and in toxic texts."""
+    return pairs.groupBy("word").agg(
+        F.count_if(F.col("ordinary") > 0).alias("ordinary"), F.count_if(F.col("toxic") > 0).alias("toxic")
+    )
 
-    def packed(stripes: list[int], counts: list[np.ndarray]) -> pa.RecordBatch:
-        blobs = [zlib.compress(c.tobytes(), 1) for c in counts]
-        return pa.RecordBatch.from_pydict({"stripe": pa.array(stripes, pa.int32()), "counts": blobs})
 
-    def unpacked(blob: bytes) -> np.ndarray:
-        return np.frombuffer(zlib.decompress(blob), np.int64).reshape(ROWS, width)
+def _likelihoods(counts: DataFrame, backoff: float, shorter: tuple[Column, Column]) -> tuple[Column, Column]:
+    """Likelihood of an expression in each class, as a ratio to its likelihood in both.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((ROWS, SLOTS), np.int64)
-        for batch in batches:
-            for part in slices(batch, "text"):
-                _count(part.column("text").to_pylist(), part.column("toxic").to_numpy(), counts)
-        yield packed(list(range(STRIPES)), np.split(counts, STRIPES, axis=1))
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for stripe, blob in zip(batch.column("stripe").to_pylist(), batch.column("counts")):
-                sums[stripe] = sums.get(stripe, 0) + unpacked(blob.as_py())
-        if sums:
-            yield packed(list(sums), list(sums.values()))
-
-    schema = "stripe int, counts binary"
-    partial = documents.select("text", toxic.cast("int").alias("toxic")).mapInArrow(count, schema)
-    table = np.zeros((ROWS, SLOTS), np.int64)
-    for stripe, blob in partial.repartition(STRIPES, "stripe").mapInArrow(add, schema).collect():  # a row per stripe
-        table[:, stripe * width : (stripe + 1) * width] = unpacked(blob)
-    return table
-
-
-class ClassModels:
-    """Models of word pairs for ordinary (0) and toxic (1) texts.
-
-    An expression's likelihood in a class is its shared likelihood times a ratio: the
-    discounted count in the class against its share of the count in both, with further
-    counts at the ratio of the shorter expression added.  The shared likelihood is the
-    same in both classes and cancels out of their difference.
+    The discounted count in the class is held against its share of the count in both, with
+    ``backoff`` further counts at the ratio of the shorter expression.  What both classes lose
+    by the discount is dealt out by their shares.
     """
+    sums = [n or 0 for n in counts.agg(F.sum("ordinary"), F.sum("toxic")).first()]
+    names = ("ordinary", "toxic")
+    lost = sum(F.least(F.col(c), F.lit(DISCOUNT)) for c in names)
+
+    def ratio(c: int) -> Column:
+        share = sums[c] / max(1, sum(sums))
+        count = F.greatest(F.col(names[c]) - DISCOUNT, F.lit(0.0)) + lost * share
+        return (count + backoff * shorter[c]) / ((F.col("ordinary") + F.col("toxic")) * share + backoff)
+
+    return ratio(0), ratio(1)
+
+
+def _telling(ordinary: Column, toxic: Column) -> Column:
+    ratio = F.log(toxic) - F.log(ordinary)
+    return F.signum(ratio) * F.greatest(F.abs(ratio) - INDIFFERENT, F.lit(0.0))
+
+
+def class_weights(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Evidence of each telling ``word``, and what a ``pair`` adds to that of its last word."""
+    pairs = staged(pair_counts(documents), "toxicity")
+    counts = word_counts(pairs)
+    in_ordinary, in_toxic = _likelihoods(counts, WORD_BACKOFF, (F.lit(1.0), F.lit(1.0)))
+    words = staged(counts.select("word", in_ordinary.alias("in_ordinary"), in_toxic.alias("in_toxic")), "toxicity")
+    alone = _telling(F.col("in_ordinary"), F.col("in_toxic"))
+    both = _telling(*_likelihoods(pairs, PAIR_BACKOFF, (F.col("in_ordinary"), F.col("in_toxic"))))
+    return (
+        staged(words.select("word", alone.alias("word_weight")).where("word_weight <> 0"), "toxicity"),
+        staged(pairs.join(words, "word").select("pair", (both - alone).alias("pair_weight")).where("pair_weight <> 0"), "toxicity"),
+    )
 
-    def __init__(self, counts: np.ndarray):
-        words, pairs = counts[:2].astype(np.float64), counts[2:].astype(np.float64)
-        share = words.sum(axis=1, keepdims=True) / max(1, words.sum())
 
-        def shared(n: np.ndarray) -> np.ndarray:
-            """Discounted counts, with what both classes lose dealt out by their shares."""
-            return np.maximum(n - DISCOUNT, 0) + np.minimum(n, DISCOUNT).sum(axis=0) * share
+def text_evidence(documents: DataFrame, weights: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Toxic minus ordinary log-likelihood for each distinct pair, by the hash of a text with words."""
 
-        self.word = ((shared(words) + WORD_BACKOFF) / (words.sum(axis=0) * share + WORD_BACKOFF)).astype(np.float32)
-        self.pair = shared(pairs).astype(np.float32)
-        self.expected = (pairs.sum(axis=0) * share + PAIR_BACKOFF).astype(np.float32)
+    def task(part: pa.RecordBatch) -> pa.RecordBatch:
+        word, pair, text = _pairs(part.column("text").to_pylist())
+        order = np.lexsort((pair, text))
+        word, pair, text = word[order], pair[order], text[order]
+        once = np.ones(len(pair), bool)
+        once[1:] = (pair[1:] != pair[:-1]) | (text[1:] != text[:-1])
+        keys = part.column("text_key").to_numpy()[text[once]]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, word[once], pair[once])], names=["text_key", "word", "pair"])
 
-    def evidence(self, texts: list[str | None]) -> np.ndarray:
-        """Toxic minus ordinary log-likelihood for each distinct pair; 0 for texts without words."""
-        word, pair, text = _slots(texts)
-        ordinary, toxic = (
-            np.log((self.pair[c][pair] + PAIR_BACKOFF * self.word[c][word]) / self.expected[c][pair]) for c in (0, 1)
-        )
-        ratio = toxic - ordinary
-        telling = np.sign(ratio) * np.maximum(np.abs(ratio) - INDIFFERENT, 0)
-        sums = np.bincount(text, telling, len(texts))
-        return sums / np.maximum(np.bincount(text, minlength=len(texts)), 1)
+    pairs = map_slices(documents.select("text", F.xxhash64("text").alias("text_key")), "text_key long, word long, pair long", "text", task)
+    found = pairs.join(weights[0], "word", "left").join(weights[1], "pair", "left")
+    # Copies of a text change no average.
+    weight = F.coalesce("word_weight", F.lit(0.0)) + F.coalesce("pair_weight", F.lit(0.0))
+    return found.groupBy("text_key").agg(F.avg(weight).alias("evidence"))
 
 
 def _fit(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -155,38 +154,40 @@ def fold(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % 4
 
 
+def set_aside(share: float) -> Column:
+    """Whether a document belongs to a fixed random ``share`` of all."""
+    return F.xxhash64("doc_id").bitwiseAND((1 << 52) - 1) < share * (1 << 52)
+
+
+def _with_evidence(documents: DataFrame, weights: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """The documents' other columns and their evidence, 0 for texts without words."""
+    rows = documents.withColumn("text_key", F.xxhash64("text")).drop("text")
+    found = rows.join(text_evidence(documents, weights), "text_key", "left")
+    return found.withColumn("evidence", F.coalesce("evidence", F.lit(0.0)))
+
+
 def toxicity_scores(documents: DataFrame, labels: DataFrame, calibration_rows: int = CALIBRATION_ROWS) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` for every document.
 
-    Labels of fold 2 are never read, so that part measures the scores fairly.  Folds 0 and
-    1 fill the class models; at most ``calibration_rows`` of fold 3 turn the evidence into
-    a probability.  Null and empty texts have no evidence and get the score of the offset
-    alone.  Labels may be missing, null or repeated; a document with any toxic label is
-    toxic.  Without labels every score is 0.5 or less.
+    Labels of fold 2 are never read, so that part measures the scores fairly.  Folds 0 and 1
+    fill the class models; about ``calibration_rows`` of fold 3 turn the evidence into a
+    probability.  Null and empty texts have no evidence
+    and get the score of the offset alone.  Labels may be missing, null or repeated; a
+    document with any toxic label is toxic.  Without labels every score is 0.5 or less.
     """
     known = labels.where(F.col("toxic").isNotNull() & (fold() != 2)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    # Labels grow with the corpus, so they are never sent to every task.
-    joined = documents.select("doc_id", "text").join(known.where(fold() != 3).hint("merge"), "doc_id")
-    models = ClassModels(count_table(joined, F.col("toxic")))
-
     rest = known.where(fold() == 3)
-    share = min(1.0, calibration_rows / max(1, rest.count()))
-    drawn = rest.where(F.xxhash64("doc_id").bitwiseAND((1 << 52) - 1) < share * (1 << 52)).limit(2 * calibration_rows)
-    id_type = pa.int64() if dict(documents.dtypes)["doc_id"] == "bigint" else pa.string()
-
-    def measured(rows: DataFrame) -> DataFrame:
-        schema = pa.schema([("doc_id", id_type), ("evidence", pa.float64())])
-        return map_rows(rows.select("doc_id", "text"), schema, "text", lambda part: {
-            "doc_id": part.column("doc_id"), "evidence": models.evidence(part.column("text").to_pylist())
-        })
+    drawn = set_aside(calibration_rows / max(1, rest.count()))
+    # Labels grow with the corpus, so they are never sent to every task.
+    weights = class_weights(documents.select("doc_id", "text").join(known.where(fold() != 3).hint("merge"), "doc_id"))
 
     # Bounded by calibration_rows, so it may be sent to every task.
-    sample = documents.join(F.broadcast(drawn.select("doc_id")), "doc_id", "left_semi")
-    pairs = measured(sample).join(F.broadcast(drawn), "doc_id").select("evidence", "toxic").collect()
+    sample = staged(documents.select("doc_id", "text").join(F.broadcast(rest.where(drawn)), "doc_id"), "toxicity")
+    pairs = _with_evidence(sample, weights).select("evidence", "toxic").collect()
     offset, weight = _fit(np.array([p[0] for p in pairs]), np.array([p[1] for p in pairs])) if pairs else (-1.0, 1.0)
 
     score = 1 / (1 + F.exp(-(F.lit(float(offset)) + F.lit(float(weight)) * F.col("evidence"))))
-    return measured(documents).select(
+    return _with_evidence(documents, weights).select(
         "doc_id", F.coalesce(fold() == 2, F.lit(False)).alias("held_out"), score.alias("score"),
         (score >= THRESHOLD).cast("int").alias("predicted"),
     )

@@ -193,6 +193,17 @@ def test_toxicity_separates_held_out_documents(spark, docs):
     assert sum(x.predicted == (x.doc_id % 4 == 0) for x in held) > 0.97 * len(held)
 
 
+def test_toxicity_counts_words_by_what_they_follow(docs):
+    # "blarg" stands in for an abusive word.
+    rows = [(i, "you blarg", 1) for i in range(50)] + [(90, "Old blarg, old blarg", 1), (91, "old blarg", 0), (92, None, 0)]
+    labelled = docs(*(r[:2] for r in rows)).drop("kept", "n_chars")
+    labelled = labelled.withColumn("toxic", (labelled.doc_id <= 90).cast("int"))
+    pairs = toxicity.pair_counts(labelled)
+    assert sorted((r.ordinary, r.toxic) for r in pairs.collect()) == [(0, 1), (0, 50), (0, 50), (1, 1), (1, 2)]
+    # "blarg" follows two words however often, "old" the start of a text and "blarg".
+    assert sorted((r.ordinary, r.toxic) for r in toxicity.word_counts(pairs).collect()) == [(0, 1), (1, 2), (1, 2)]
+
+
 def test_empty_tables_give_no_rows(spark, docs, tokenizer_dir):
     none = docs((1, "x")).where("doc_id < 0")
     with open(f"{tokenizer_dir}/word_bpe_49k.json") as file:
