@@ -30,8 +30,10 @@ WORD_BACKOFF = 5.0
 PAIR_BACKOFF = 20.0
 # Log-likelihood ratios up to this size come from topic and language and count as none.
 INDIFFERENT = 1.0
-# Labelled documents, about, from which the evidence's two weights are fitted.
+# Labelled documents from which the evidence's two weights are fitted: so many, or a share
+# of all if that is less.
 CALIBRATION_ROWS = 20_000
+CALIBRATION_SHARE = 0.1
 THRESHOLD = 0.3
 
 MARKS = bytes(32 if chr(b) in ".,;:!?\"'()[]{}<>|*#$%&/\\-_=+~`^@" else b for b in range(256))
@@ -169,20 +171,19 @@ def _with_evidence(documents: DataFrame, weights: tuple[DataFrame, DataFrame]) -
 def toxicity_scores(documents: DataFrame, labels: DataFrame, calibration_rows: int = CALIBRATION_ROWS) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` for every document.
 
-    Labels of fold 2 are never read, so that part measures the scores fairly.  Folds 0 and 1
-    fill the class models; about ``calibration_rows`` of fold 3 turn the evidence into a
-    probability.  Null and empty texts have no evidence
+    Labels of fold 2 are never read, so that part measures the scores fairly.  About
+    ``calibration_rows`` of the others, or a tenth if that is less, turn the evidence into a
+    probability; all the rest fill the class models.  Null and empty texts have no evidence
     and get the score of the offset alone.  Labels may be missing, null or repeated; a
     document with any toxic label is toxic.  Without labels every score is 0.5 or less.
     """
     known = labels.where(F.col("toxic").isNotNull() & (fold() != 2)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    rest = known.where(fold() == 3)
-    drawn = set_aside(calibration_rows / max(1, rest.count()))
+    drawn = set_aside(min(CALIBRATION_SHARE, calibration_rows / max(1, known.count())))
     # Labels grow with the corpus, so they are never sent to every task.
-    weights = class_weights(documents.select("doc_id", "text").join(known.where(fold() != 3).hint("merge"), "doc_id"))
+    weights = class_weights(documents.select("doc_id", "text").join(known.where(~drawn).hint("merge"), "doc_id"))
 
     # Bounded by calibration_rows, so it may be sent to every task.
-    sample = staged(documents.select("doc_id", "text").join(F.broadcast(rest.where(drawn)), "doc_id"), "toxicity")
+    sample = staged(documents.select("doc_id", "text").join(F.broadcast(known.where(drawn)), "doc_id"), "toxicity")
     pairs = _with_evidence(sample, weights).select("evidence", "toxic").collect()
     offset, weight = _fit(np.array([p[0] for p in pairs]), np.array([p[1] for p in pairs])) if pairs else (-1.0, 1.0)
 

@@ -204,6 +204,22 @@ def test_toxicity_counts_words_by_what_they_follow(docs):
     assert sorted((r.ordinary, r.toxic) for r in toxicity.word_counts(pairs).collect()) == [(0, 1), (1, 2), (1, 2)]
 
 
+def test_toxicity_learns_from_every_fold_but_the_held_out_one(spark, docs):
+    # "blarg" and "snerk" stand in for abusive words; "blarg" is labelled in fold 3 only.
+    rows, labels = [], []
+    for i in range(1600):
+        fold = zlib.crc32(str(i).encode()) % 4
+        toxic = i % 3 == 0
+        words = prose(i).split(" ")
+        if toxic:
+            words[3::9] = ["snerk" if fold < 2 else "blarg"] * len(words[3::9])
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(toxic)))
+    found = toxicity.toxicity_scores(docs(*rows), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    held = found.where("held_out").collect()
+    assert sum(x.predicted == (x.doc_id % 3 == 0) for x in held) > 0.97 * len(held)
+
+
 def test_empty_tables_give_no_rows(spark, docs, tokenizer_dir):
     none = docs((1, "x")).where("doc_id < 0")
     with open(f"{tokenizer_dir}/word_bpe_49k.json") as file:
