@@ -9,6 +9,8 @@ first meet on halves: one edit leaves either the first or the second half untouc
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -20,8 +22,16 @@ from pyspark.sql import types as T
 from payoutwatch.llm.common import free_name, map_slices, replace_text
 from payoutwatch.session import staged
 
-# Shorter lines (list marks, headings, single names) recur in good texts and stay.
+# In shorter lines one word is too large a part for them to count as nearly equal; they go
+# only if an earlier line has the same words.
 MIN_WORDS = 4
+# Scripts written without spaces (Thai to Burmese, Khmer, kana, Han): each character is a word.
+UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
+
+
+def words_of(line: str) -> list[bytes]:
+    """The line's words: runs without ASCII white space, or characters of unspaced scripts."""
+    return (line if line.isascii() else UNSPACED.sub(r" \1 ", line)).encode().split()
 
 
 def _hash(*parts: bytes) -> int:
@@ -50,7 +60,7 @@ def variants(words: list[bytes]) -> list[tuple[int, int]]:
 
 def within_one_word(a: str, b: str) -> bool:
     """Whether at most one word added, removed or replaced turns ``a`` into ``b``."""
-    short, long = sorted((a.encode().split(), b.encode().split()), key=len)
+    short, long = sorted((words_of(a), words_of(b)), key=len)
     if len(long) - len(short) > 1:
         return False
     same = next((i for i, (x, y) in enumerate(zip(short, long)) if x != y), len(short))
@@ -63,7 +73,7 @@ def _row_key(documents: DataFrame) -> Column:
 
 
 def _lines(documents: DataFrame, min_words: int) -> DataFrame:
-    """Every line of enough words: place, hash and half keys."""
+    """Every line with words: place, hash and, from ``min_words`` on, half keys."""
     schema = T.StructType([
         documents.schema["doc_id"],
         T.StructField("doc", T.LongType()),
@@ -75,13 +85,13 @@ def _lines(documents: DataFrame, min_words: int) -> DataFrame:
     def task(part: pa.RecordBatch) -> pa.RecordBatch:
         row, at, line, halves = [], [], [], []
         for i, text in enumerate(part.column("text").to_pylist()):
-            for j, raw in enumerate((text or "").encode().split(b"\n")):
-                words = raw.split()
-                if len(words) >= min_words:
+            for j, raw in enumerate((text or "").split("\n")):
+                words = words_of(raw)
+                if words:
                     row.append(i)
                     at.append(j)
                     line.append(_hash(*words))
-                    halves.append(half_keys(words))
+                    halves.append(half_keys(words) if len(words) >= min_words else [])
         row = pa.array(row, pa.int64())
         return pa.RecordBatch.from_arrays([
             part.column("doc_id").take(row), part.column("doc").take(row), pa.array(at, pa.int32()),
@@ -97,7 +107,7 @@ def _variant_rows(candidates: DataFrame) -> DataFrame:
     )
 
     def task(part: pa.RecordBatch) -> pa.RecordBatch:
-        found = [variants(t.encode().split()) for t in part.column("text").to_pylist()]
+        found = [variants(words_of(t)) for t in part.column("text").to_pylist()]
         row = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
         return pa.RecordBatch.from_arrays([
             part.column("place").take(row), pa.array([v for x in found for v, _ in x], pa.int64()),
@@ -119,7 +129,8 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     """``doc`` and ``at`` (line number from 0) of every line that an earlier one makes redundant.
 
     Lines are ordered by doc_id, then by their number.  A line goes if an earlier line
-    has the same words or is one word away, whether or not that one stays itself.
+    has the same words or is one word away, whether or not that one stays itself.  Only
+    lines of at least ``min_words`` words are held against others one word away.
     """
     lines = staged(_lines(documents, min_words), "lines")
     place = F.struct("doc_id", "doc", "at")

@@ -72,11 +72,20 @@ def test_repeated_lines(docs):
     text = by_id(line_dedup.drop_repeated_lines(docs(*ODD, (10, line), (11, "\n".join([*edited, far, "yes"])), (12, f"yes\n{line}"))))
     assert text[10].text == line
     assert text[11].text == "yes"  # the last long line is one word from the first, which went itself
-    assert text[12].text == "yes"
+    assert text[12].text == ""  # short lines go if they repeat exactly
     assert text[1].text is None and text[2].text == "" and text[3].text == " \n\t"
     assert text[4].text == prose(1) and text[5].text == "" and text[5].n_chars == 0
 
 
+def test_short_and_unspaced_lines(docs):
+    han = "今天的天气非常好我们去公园散步"
+    text = by_id(line_dedup.drop_repeated_lines(docs(
+        (1, f"Read more\n\n{han}\nwww.example.org/one"), (2, f"Read less\nRead more\n\n{han}\nwww.example.org/two"), (3, han.replace("公", "花") + "\nnew"),
+    )))
+    assert text[1].text == f"Read more\n\n{han}\nwww.example.org/one"
+    assert text[2].text == "Read less\n\nwww.example.org/two" and text[3].text == "new"
+
+
 def test_within_one_word():
     assert line_dedup.within_one_word("a b c", "a c") and line_dedup.within_one_word("a b c", "a x c")
     assert not line_dedup.within_one_word("a b c", "b a c") and not line_dedup.within_one_word("a b c", "a")
