@@ -140,8 +140,11 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_bits
 
 
 def first_of_each_group(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The documents left when each near-duplicate group keeps the one with the least id."""
+    """The documents left when each near-duplicate group keeps the one with the least id.
+
+    Of rows equal in id and text one stays.
+    """
     groups = near_duplicate_groups(documents, shingle_words, max_bits)
     return documents.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(
         documents.columns
-    )
+    ).dropDuplicates(["doc_id", "text"])

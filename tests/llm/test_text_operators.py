@@ -163,6 +163,11 @@ def test_simhash_groups_match_all_pairs(docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_repeated_rows_leave_one_document(docs):
+    rows = [(1, prose(1)), (1, prose(1)), (2, prose(1)), (3, prose(3))]
+    assert sorted(r.doc_id for r in simhash.first_of_each_group(docs(*rows)).collect()) == [1, 3]
+
+
 def test_repeated_passages_match_a_count_of_all_windows(docs):
     shared = prose(77, 9)
     rows = [*ODD, (10, "ab" * 400), (11, "x" + shared + "y"), (12, "z" + shared), (13, shared[:450] + prose(5)), (14, "é" * 300)]
