@@ -14,12 +14,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 SLICE_BYTES = 8 << 20
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut an Arrow batch so that a slice holds about SLICE_BYTES of a text column."""
+def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut an Arrow batch so that a slice holds about ``size`` bytes of a text column."""
     start = taken = 0
     for i, n in enumerate(pa.compute.binary_length(batch.column(column)).to_pylist()):
         taken += n or 0
-        if taken >= SLICE_BYTES:
+        if taken >= size:
             yield batch.slice(start, i + 1 - start)
             start, taken = i + 1, 0
     if start < batch.num_rows:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payoutwatch.llm import (
+    centroids,
     embedding_dedup,
     line_dedup,
     packing,
@@ -17,6 +19,8 @@ from payoutwatch.llm import (
     substring_dedup,
     toxicity,
     warc,
+    whitening,
+    window_dedup,
 )
 from payoutwatch.sources.tables import read_table
 
@@ -78,3 +82,19 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that recur."""
     return substring_dedup.passage_report(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's first four whitened principal components."""
+    return whitening.whitened_components(read_table(spark, tables_dir, "embeddings"))
+
+
+def windows_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without windows of 50 words that an earlier one holds."""
+    left = window_dedup.drop_repeated_windows(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's cluster among 40, after five rounds."""
+    return centroids.clustered_vectors(read_table(spark, tables_dir, "embeddings"))
