@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from payoutwatch.llm.common import map_slices, slices, whole_groups
 from payoutwatch.llm.hashing import Powers, RunHashes, least_in_windows
-from payoutwatch.session import staged
+from payoutwatch.session import scratch, staged
 
 LENGTH = 50
 # Distinct words in runs of one bucket, beyond which longer phrases deal its windows anew.
@@ -32,7 +32,7 @@ BUCKET_WORDS = 1 << 17
 # Text bytes cut into runs at once; the hashes take about a hundred bytes for each.
 CUT_BYTES = 1 << 20
 
-RUN = "doc_id long, row long, key long, content long, start long, windows long"
+RUN = "doc_id long, row long, key long, content long, starts array<int>, windows int"
 
 
 def phrase_lengths(length: int) -> list[int]:
@@ -70,7 +70,10 @@ def runs_of(texts: list[bytes], length: int, phrase: int, powers: Powers) -> tup
 
 
 def _cut_runs(documents: DataFrame, length: int, phrase: int) -> DataFrame:
-    """The runs of every text; with a column ``parts``, only those within these runs."""
+    """The distinct runs of every text and where they start in it.
+
+    With a column ``parts``, only windows within these runs count.
+    """
     partly = "parts" in documents.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,17 +83,23 @@ def _cut_runs(documents: DataFrame, length: int, phrase: int) -> DataFrame:
                 texts = [(t or "").encode() for t in part.column("text").to_pylist()]
                 source, shift = np.arange(len(texts)), np.zeros(len(texts), np.int64)
                 if partly:
-                    cuts = [(i, p["start"], p["windows"]) for i, ps in enumerate(part.column("parts").to_pylist()) for p in ps]
+                    parts = enumerate(part.column("parts").to_pylist())
+                    cuts = [(i, s, p["windows"]) for i, ps in parts for p in ps for s in p["starts"]]
                     words = [t.split() for t in texts]
                     texts = [b" ".join(words[i][s : s + n - 1 + length]) for i, s, n in cuts]
                     source, shift = np.array([c[0] for c in cuts]), np.array([c[1] for c in cuts])
                 text, key, content, start, count = runs_of(texts, length, phrase, powers)
                 if len(text):
-                    rows = part.select(["doc_id", "row"]).take(pa.array(source[text]))
-                    found = (key, content, start + shift[text], count)
-                    yield pa.RecordBatch.from_arrays(
-                        [*rows.columns, *map(pa.array, found)], ["doc_id", "row", "key", "content", "start", "windows"]
-                    )
+                    row, start = source[text], (start + shift[text]).astype(np.int32)
+                    order = np.lexsort((start, content, key, row))
+                    row, key, content = row[order], key[order], content[order]
+                    new = np.append(True, (np.diff(row) != 0) | (np.diff(key) != 0) | (np.diff(content) != 0))
+                    first = np.flatnonzero(new)
+                    starts = pa.ListArray.from_arrays(pa.array(np.append(first, len(row)).astype(np.int32)), pa.array(start[order]))
+                    yield pa.RecordBatch.from_arrays([
+                        *part.select(["doc_id", "row"]).take(pa.array(row[first])).columns, pa.array(key[first]),
+                        pa.array(content[first]), starts, pa.array(count[order][first].astype(np.int32)),
+                    ], ["doc_id", "row", "key", "content", "starts", "windows"])
 
     return documents.mapInArrow(run, RUN)
 
@@ -99,9 +108,9 @@ def _shared_runs(texts: DataFrame, length: int, bucket_words: int) -> DataFrame:
     """All runs whose minimiser stands in several documents, in buckets of bounded size."""
     settled, open_texts = None, texts
     for phrase in phrase_lengths(length):
-        found = staged(_cut_runs(open_texts, length, phrase), "windows")
-        keys = found.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-        shared = staged(found.join(keys.select("key"), "key"), "windows")
+        with scratch(_cut_runs(open_texts, length, phrase), "windows") as found:
+            keys = found.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+            shared = staged(found.join(keys.select("key"), "key"), "windows")
         sizes = shared.groupBy("key", "content").agg(F.max("windows").alias("windows"))
         crowded = sizes.groupBy("key").agg(F.sum(F.col("windows") + length - 1).alias("words")).where(F.col("words") > bucket_words)
         crowded = staged(crowded.select("key"), "windows")
@@ -110,7 +119,7 @@ def _shared_runs(texts: DataFrame, length: int, bucket_words: int) -> DataFrame:
         calm = shared.join(crowded, "key", "left_anti")
         settled = calm if settled is None else settled.union(calm)
         parts = shared.join(crowded, "key").groupBy("doc_id", "row").agg(  # at most the runs of one document
-            F.collect_set(F.struct("start", "windows")).alias("parts")
+            F.collect_list(F.struct("starts", "windows")).alias("parts")
         )
         open_texts = texts.dropDuplicates(["doc_id", "row"]).join(parts, ["doc_id", "row"])
     return settled
@@ -119,7 +128,7 @@ def _shared_runs(texts: DataFrame, length: int, bucket_words: int) -> DataFrame:
 def _packed(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
     """Each distinct run as one string, taken from the first document that holds it."""
     first = shared.groupBy("key", "content").agg(
-        F.min(F.struct("doc_id", "row", "start", "windows")).alias("at"), F.max("doc_id").alias("last_doc")
+        F.min(F.struct("doc_id", "row", F.col("starts")[0].alias("start"), "windows")).alias("at"), F.max("doc_id").alias("last_doc")
     )
     cuts = first.groupBy("at.doc_id", "at.row").agg(  # at most the runs of one document
         F.collect_list(F.struct("key", "content", "last_doc", "at.start", "at.windows")).alias("cuts")
@@ -174,9 +183,11 @@ def first_documents(runs: pa.Table, length: int) -> tuple[np.ndarray, ...]:
 
 
 def repeated_windows(texts: DataFrame, length: int = LENGTH, bucket_words: int = BUCKET_WORDS) -> DataFrame:
-    """``doc_id``, ``row`` and word spans (``begin``, ``end``) that a lesser ``doc_id`` also has.
+    """For each text its windows that a document of lesser ``doc_id`` also has.
 
-    ``texts`` has ``doc_id``, ``text`` and ``row``, which tells apart texts of one id.
+    ``texts`` has ``doc_id``, ``text`` and ``row``, which tells apart texts of one id.  The
+    result lists, per ``doc_id`` and ``row``, where runs start (``starts``, in words) and
+    which of their windows are repeated (``first`` to before ``last``).
     """
     shared = _shared_runs(texts.where("doc_id IS NOT NULL"), length, bucket_words)
 
@@ -184,16 +195,21 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH, bucket_words: int =
         for table, _ in whole_groups(batches, "key"):
             run, first, last, least = first_documents(table, length)
             useful = least < table.column("last_doc").to_numpy()[run]
-            ids = table.select(["key", "content"]).take(pa.array(run[useful])).combine_chunks()
-            yield from pa.table(
-                [*ids.columns, *(pa.array(c[useful]) for c in (first, last, least))], ["key", "content", "first", "last", "least"]
-            ).to_batches()
+            run, stretches = run[useful], [pa.array(c[useful]) for c in (first, last, least)]
+            starts = np.flatnonzero(np.diff(run, prepend=-1))
+            lists = pa.ListArray.from_arrays(
+                pa.array(np.append(starts, len(run)).astype(np.int32)), pa.StructArray.from_arrays(stretches, ["first", "last", "least"])
+            )
+            ids = table.select(["key", "content"]).take(pa.array(run[starts])).combine_chunks()
+            yield from pa.table([*ids.columns, lists], ["key", "content", "repeats"]).to_batches()
 
     buckets = _packed(texts, shared, length).repartition("key").sortWithinPartitions("key")
-    found = staged(buckets.mapInArrow(sort, "key long, content long, first long, last long, least long"), "windows")
-    return shared.join(found, ["key", "content"]).where("least < doc_id").select(
-        "doc_id", "row", (F.col("start") + F.col("first")).alias("begin"),
-        (F.col("start") + F.col("last") + length - 1).alias("end"),
+    schema = "key long, content long, repeats array<struct<first: long, last: long, least: long>>"
+    found = staged(buckets.mapInArrow(sort, schema), "windows")
+    earlier = F.filter("repeats", lambda r: r.least < F.col("doc_id")).alias("repeats")
+    return (
+        shared.join(found, ["key", "content"]).select("doc_id", "row", "starts", earlier).where("size(repeats) > 0")
+        .groupBy("doc_id", "row").agg(F.collect_list(F.struct("starts", "repeats")).alias("runs"))  # those of one document
     )
 
 
@@ -206,18 +222,16 @@ def drop_repeated_windows(documents: DataFrame, length: int = LENGTH, bucket_wor
     ``documents`` are of no account.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("row"))
-    spans = repeated_windows(texts, length, bucket_words).groupBy("doc_id", "row").agg(
-        F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("spans")
-    )
 
     def clean(part: pa.RecordBatch) -> pa.RecordBatch:
         texts, counts, removed = [], [], []
-        for text, found in zip(part.column("text").to_pylist(), part.column("spans").to_pylist()):
+        for text, found in zip(part.column("text").to_pylist(), part.column("runs").to_pylist()):
             words = (text or "").encode().split()
             kept, at = [], 0
-            for span in found or ():
-                kept += words[at : span["begin"]]
-                at = max(at, span["end"])
+            spans = ((s + r["first"], s + r["last"] + length - 1) for run in found or () for s in run["starts"] for r in run["repeats"])
+            for begin, end in sorted(spans):
+                kept += words[at:begin]
+                at = max(at, end)
             kept += words[at:]
             texts.append(b" ".join(kept).decode())
             counts.append(len(words))
@@ -226,5 +240,6 @@ def drop_repeated_windows(documents: DataFrame, length: int = LENGTH, bucket_wor
             [part.column("doc_id"), *map(pa.array, (texts, counts, removed))], ["doc_id", "text", "n_words", "n_removed"]
         )
 
-    joined = texts.join(spans, ["doc_id", "row"], "left").select("doc_id", "text", "spans")
+    repeats = repeated_windows(texts, length, bucket_words)
+    joined = texts.join(repeats, ["doc_id", "row"], "left").select("doc_id", "text", "runs")
     return map_slices(joined, "doc_id long, text string, n_words long, n_removed long", "text", clean)

@@ -59,7 +59,7 @@ def test_very_common_phrases_are_dealt_by_longer_ones(docs):
     rows = [(i, text(1000 + i, 60) + phrase + text(5000 + i, 60)) for i in range(400)]
     source = docs(*rows).selectExpr("doc_id", "text", "xxhash64(text) AS row")
     runs = window_dedup._shared_runs(source, 50, 3000)
-    sizes = runs.groupBy("key").agg({"windows": "sum", "content": "approx_count_distinct"}).collect()
+    sizes = runs.groupBy("key").agg({"windows": "sum"}).collect()
     assert max(r["sum(windows)"] for r in sizes) < 3000
     found = window_dedup.drop_repeated_windows(docs(*rows), 50, 3000).collect()
     assert all(r.n_removed == 0 for r in found) and len(found) == 400
