@@ -6,7 +6,8 @@ import hashlib
 import os
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,4 +94,31 @@ def staged(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
+    release_shuffles(df.sparkSession)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
+
+    Spark deletes them once its driver's garbage collection finds that nothing refers to
+    them.  A driver with memory to spare rarely collects, so they would pile up on disk.
+    """
+    spark._jvm.System.gc()
+
+
+@contextmanager
+def scratch(df: DataFrame, name: str = "scratch") -> Iterator[DataFrame]:
+    """As ``staged``, for a table that nothing reads after the block: its files go then.
+
+    Results that outlive the block must be written before it ends.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        release_shuffles(spark)
