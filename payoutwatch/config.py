@@ -147,6 +147,7 @@ class JobSettings:
     sweep_count_branch_amount: tuple = (Decimal("5000.00"),)
     sweep_amount_only_threshold: tuple = (Decimal("10000.00"), Decimal("20000.00"))
     top_patrons: int = 100
+    looked_up_patron: int = 7000000001
     stream_first_process_date: dt.date = dt.date(2025, 3, 2)
 
 

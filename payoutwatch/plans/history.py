@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from payoutwatch.config import DEFAULT_SETTINGS, LEDGER_NAMES, JobSettings
 from payoutwatch.functions.columns import date_lit, day_of
 from payoutwatch.operators import versions
 from payoutwatch.plans.inputs import Tables
-from payoutwatch.session import fresh_path, materialize
+from payoutwatch.session import dataset_tag, finished_tables, fresh_path, materialize, work_path
 from payoutwatch.sources.reference import metric_definitions
+from payoutwatch.sources.tables import read_table
 
 
 def version_history(ledger: DataFrame) -> DataFrame:
@@ -127,3 +129,41 @@ def ticket_lifecycle(spark: SparkSession, tables_dir: str, settings: JobSettings
         F.col("redemption.debitamt").alias("redemption_amount"),
         F.coalesce(F.col("issue.ptnid") != F.col("redemption.ptnid"), F.lit(False)).alias("other_patron"),
     )
+
+
+def write_patron_history(current: DataFrame, path: str, row_group_bytes: int = 16 << 20) -> None:
+    """Write current ledger rows so that one patron's can be read without the others'.
+
+    Rows are sorted by patron over all files, so a busy patron fills files of their own.
+    The least and greatest number of each row group tell readers which ones to skip, and
+    Bloom filters settle numbers that lie between but don't occur.
+    """
+    (
+        current.where("ptnid IS NOT NULL").repartitionByRange("ptnid", "lastmoddate", "transid")
+        .sortWithinPartitions("ptnid", "lastmoddate")
+        .write.option("parquet.bloom.filter.enabled#ptnid", "true").option("parquet.block.size", row_group_bytes)
+        .parquet(path)
+    )
+
+
+def read_patron_history(spark: SparkSession, path: str, patron_id: int) -> DataFrame:
+    """One patron's rows; an unknown number gives none."""
+    return spark.read.parquet(path).where(F.col("ptnid") == patron_id)
+
+
+def patron_history_lookup(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """A patron's whole current ledger history.
+
+    The first lookup writes the current ledger sorted by patron; later ones, of any patron,
+    only read it.  It is written anew once a ledger file was added or changed.
+    """
+    source = read_table(spark, tables_dir, "devtrans")
+    files = source.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0]
+    root = work_path(spark, "patron-history", dataset_tag(tables_dir), f"{state or 0}")
+    written = finished_tables(spark, root)
+    if not written:
+        # A write that was stopped leaves a folder that no lookup takes for a finished one.
+        written = [f"{root}/{uuid.uuid4().hex}"]
+        write_patron_history(Tables(spark, tables_dir, settings.ledger_columns).current_ledger(), written[0])
+    return read_patron_history(spark, written[0], settings.looked_up_patron)

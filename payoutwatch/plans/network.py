@@ -1,20 +1,24 @@
-"""Ticket passing: references redeemed under several patrons, and the patron networks
-they link."""
+"""Ticket passing: references redeemed under several patrons, the patron networks they
+link, and how close patrons are to alerted ones in them."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payoutwatch.config import DEFAULT_SETTINGS, MONEY_TOTAL, JobSettings
 from payoutwatch.operators.components import connected_components
+from payoutwatch.operators.ranking import closeness
 from payoutwatch.plans.inputs import Tables
+from payoutwatch.plans.rule import case_rows, open_job_run
 from payoutwatch.session import materialize
 
 
-def _referenced(tables: Tables) -> DataFrame:
+def _referenced(tables: Tables, loaded_by: dt.date = dt.date.max) -> DataFrame:
     """Current carded rows carrying a non-empty ticket or jackpot reference."""
-    return tables.current_ledger().where(
+    return tables.current_ledger(loaded_by=loaded_by).where(
         F.col("ptnid").isNotNull() & F.col("paperrefnum").isNotNull() & (F.col("paperrefnum") != "")
     )
 
@@ -50,13 +54,40 @@ def link_components(links: DataFrame) -> DataFrame:
     )
 
 
+def _shared_references(referenced: DataFrame) -> DataFrame:
+    """Distinct (ref, ptnid) of references that several patrons have."""
+    refs = referenced.select(F.col("paperrefnum").alias("ref"), "ptnid").distinct()
+    shared = refs.groupBy("ref").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    return materialize(refs.join(shared.select("ref"), "ref", "left_semi"))
+
+
 def patron_ticket_link_components(
     spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Patrons in networks of two or more linked by shared references."""
-    refs = _referenced(Tables(spark, tables_dir)).select(F.col("paperrefnum").alias("ref"), "ptnid").distinct()
-    shared = refs.groupBy("ref").agg(F.countDistinct("ptnid").alias("_n")).where(F.col("_n") >= 2)
-    links = materialize(refs.join(shared.select("ref"), "ref", "left_semi"))
+    links = _shared_references(_referenced(Tables(spark, tables_dir)))
     components = link_components(links)
     sizes = components.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return components.join(sizes, "component_id").select("ptnid", "component_id", "component_size")
+
+
+def patron_risk_ranking(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Alerted patrons and those tied to them by shared references, scored by closeness.
+
+    Only networks with an alerted patron are ranked; no score can reach the others.
+    """
+    run = open_job_run(spark, tables_dir, settings)
+    alerted = materialize(case_rows(run).where("patron_id IS NOT NULL").select(F.col("patron_id").alias("node")).distinct())
+    links = _shared_references(_referenced(run.tables, settings.process_date))
+    networks = link_components(links).withColumnRenamed("ptnid", "node")
+    reached = networks.join(alerted, "node").select("component_id").distinct()
+    members = networks.join(reached, "component_id", "left_semi").select("node")
+    links = materialize(links.select(F.col("ptnid").alias("node"), F.col("ref").alias("via")).join(members, "node"))
+    counts = links.groupBy("node").agg(F.count(F.lit(1)).alias("references"))
+    return (
+        closeness(links, alerted).join(alerted.withColumn("alerted", F.lit(True)), "node", "left").join(counts, "node", "left")
+        .select(
+            F.col("node").alias("patron_id"), "score", F.coalesce("alerted", F.lit(False)).alias("alerted"),
+            F.coalesce("references", F.lit(0).cast("long")).alias("shared_references"),
+        )
+    )

@@ -122,3 +122,10 @@ def scratch(df: DataFrame, name: str = "scratch") -> Iterator[DataFrame]:
         folder = spark._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
         release_shuffles(spark)
+
+
+def finished_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Tables directly under a folder whose writing came to its end."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(status.getPath().getParent().toString() for status in found or ())
