@@ -2,11 +2,11 @@
 
 Every micro-batch appends its valid rows to a version log partitioned by load date and
 batch id (a replayed batch overwrites its own partitions, so nothing is counted twice)
-and invalid rows to a quarantine beside it.  Current versions live in a table by event
-day, merged incrementally through a key index: a version that arrives after a newer
-one never overwrites it, and a batch rewrites only the days and index buckets it
-touches.  Derived tables recompute only the days a batch changes; case alerts read
-only the load dates their runs need.
+and invalid rows to a quarantine beside it.  The log alone holds state.  Everything else
+is derived from it, day by day: a batch finds the event days on which its transactions
+have versions, works out the current rows of these days from the log, and replaces the
+days in its table.  A batch stopped at any point can thus simply run again.  Case alerts
+read only the load dates their runs need.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from payoutwatch.config import LEDGER_COLUMNS, LEDGER_NAMES, ROLLING_COLUMNS, RULE_METRICS, RuleParams
 from payoutwatch.functions.columns import date_lit, day_of
 from payoutwatch.operators import metrics, rolling, versions
+from payoutwatch.operators.versions import KEY
 from payoutwatch.operators.store import null_safe_anti_join
 from payoutwatch.session import materialize
 from payoutwatch.sources.ledger import quarantined_rows, typed_ledger, valid_rows
@@ -105,6 +106,40 @@ class VersionLog:
             return self.spark.createDataFrame([], LEDGER_SCHEMA).withColumn("reason", F.lit(None).cast("string"))
         return _load_span(logged, first_load, last_load).select(*LEDGER_NAMES, "reason")
 
+    def ledger(self, valid_only: bool = False) -> DataFrame:
+        return self.versions() if valid_only else self.all_rows()
+
+    def changed_days(self, batch: DataFrame, valid_only: bool = False) -> list[dt.date | None]:
+        """The event days whose current rows a logged batch may have changed.
+
+        These are the days of its rows and of all other versions of the same transactions.
+        Only keys and times of the log are read.
+        """
+        batch = valid_rows(batch) if valid_only else batch
+        keys = batch.where(F.col("transid").isNotNull()).select(*KEY).distinct()
+        versions_of_keys = self.ledger(valid_only).select(*KEY, "lastmoddate").join(keys, [*KEY], "left_semi")
+        times = versions_of_keys.union(batch.where(F.col("transid").isNull()).select(*KEY, "lastmoddate"))
+        days = [r["day"] for r in times.select(day_of("lastmoddate").alias("day")).distinct().collect()]
+        return sorted(days, key=lambda d: (d is None, d))
+
+    def current_on(self, days: list[dt.date | None], valid_only: bool = False) -> DataFrame:
+        """Current rows of the given event days, with their ``day``; None stands for undated rows.
+
+        A newer version is never dated earlier, so older rows of the log aren't read.  Rows
+        without a transaction id count each time they arrived.
+        """
+        ledger, dated = self.ledger(valid_only), [d for d in days if d is not None]
+        first = date_lit(min(dated, default=dt.date.max)).cast("timestamp_ntz")
+        current = versions.latest_by_primary_key(ledger.where(F.col("lastmoddate") >= first)).where(
+            day_of("lastmoddate").isin(dated) if dated else F.lit(False)
+        )
+        if None in days:
+            undated = ledger.where(F.col("lastmoddate").isNull())
+            rivals = ledger.where(F.col("lastmoddate").isNotNull()).join(undated.select(*KEY), [*KEY], "left_semi")
+            newest = versions.latest_by_primary_key(undated.unionByName(rivals))
+            current = current.unionByName(newest.where(F.col("lastmoddate").isNull()))
+        return current.withColumn("day", day_of("lastmoddate"))
+
     def all_rows(self, first_load: dt.date | None = None, last_load: dt.date | None = None) -> DataFrame:
         """Valid and quarantined rows alike, in ledger columns."""
         return self.versions(first_load, last_load).unionByName(
@@ -120,152 +155,6 @@ def _load_span(df: DataFrame, first: dt.date | None, last: dt.date | None) -> Da
     return df
 
 
-# Default number of key buckets of the current-version index.  A micro-batch reads and
-# rewrites only the buckets its keys fall in; a table keeps its bucket count for life,
-# so a large deployment creates its tables with many more.
-INDEX_BUCKETS = 64
-
-CURRENT_SCHEMA = T.StructType(
-    LEDGER_SCHEMA.fields
-    + [
-        T.StructField("_batch", T.LongType()),
-        T.StructField("day", T.DateType()),
-        T.StructField("_tombstone", T.BooleanType()),
-    ]
-)
-INDEX_SCHEMA = T.StructType(
-    [
-        T.StructField("property", T.StringType()),
-        T.StructField("transid", T.LongType()),
-        T.StructField("day", T.DateType()),
-        T.StructField("bucket", T.IntegerType()),
-    ]
-)
-PENDING_SCHEMA = T.StructType(
-    [T.StructField("batch_id", T.LongType()), T.StructField("days", T.ArrayType(T.DateType()))]
-)
-KEY = ["property", "transid"]
-
-
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("property", "transid"), F.lit(buckets)).cast("int")
-
-
-def _in_days(days: list) -> Column:
-    """Rows whose ``day`` is in a list that may hold None (rows without a day)."""
-    dated = [d for d in days if d is not None]
-    condition = F.col("day").isin(dated) if dated else F.lit(False)
-    if None in days:
-        condition = condition | F.col("day").isNull()
-    return condition
-
-
-class CurrentTable:
-    """The current version of every transaction, kept incrementally, by event day.
-
-    ``current/day=D`` holds the current version of each (property, transid) whose
-    modification falls on day D, plus rows without a transaction id as they arrived;
-    ``index/bucket=K`` maps each key to the day its current version is filed under.
-    A micro-batch looks up its keys in the buckets they hash to, compares its versions
-    with the stored ones on the days the index names, and rewrites only those days and
-    buckets.  All rows count, valid or not, as in ``latest_by_primary_key`` over the whole
-    ledger.
-
-    Replacing a partition is not atomic, so a batch first writes all its new partitions
-    under ``pending`` and, last, its id and days.  A batch stopped at any point is replayed:
-    it then finds its own pending partitions and puts them in place again, or, if they were
-    not complete, the table as the batch before left it.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, valid_only: bool = False, buckets: int = INDEX_BUCKETS):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.valid_only = valid_only
-        self.buckets = buckets
-
-    @property
-    def current_path(self) -> str:
-        return f"{self.root}/{'target' if self.valid_only else 'current'}"
-
-    @property
-    def index_path(self) -> str:
-        return f"{self.root}/{'target_index' if self.valid_only else 'index'}"
-
-    @property
-    def pending_path(self) -> str:
-        return f"{self.root}/{'target_pending' if self.valid_only else 'pending'}"
-
-    def _read(self, path: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException as error:
-            if error.getCondition() not in NO_ROWS_YET:
-                raise
-            return self.spark.createDataFrame([], schema)
-
-    def rows(self, days: list | None = None) -> DataFrame:
-        """Current rows, optionally only those filed under the given days."""
-        table = self._read(self.current_path, CURRENT_SCHEMA)
-        table = table if days is None else table.where(_in_days(days))
-        return table.where(~F.col("_tombstone")).drop("_tombstone")
-
-    def ledger(self, days: list | None = None) -> DataFrame:
-        return self.rows(days).select(*LEDGER_NAMES)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> list:
-        """Merge one micro-batch; returns the days whose current rows changed."""
-        pending = self._read(f"{self.pending_path}/batch", PENDING_SCHEMA).first()
-        if pending is None or pending["batch_id"] != batch_id:
-            self._prepare(batch, batch_id)
-            pending = self._read(f"{self.pending_path}/batch", PENDING_SCHEMA).first()
-        if pending["days"]:
-            columns = T.StructType([f for f in CURRENT_SCHEMA if f.name != "_tombstone"])
-            merged = self._read(f"{self.pending_path}/rows", columns)
-            _overwrite_days(merged, self.current_path, "day", pending["days"])
-            _overwrite_partitions(self._read(f"{self.pending_path}/index", INDEX_SCHEMA), self.index_path, "bucket")
-        return pending["days"]
-
-    def _prepare(self, batch: DataFrame, batch_id: int) -> None:
-        """Write the days and index buckets that a micro-batch changes, in full, as pending."""
-        rows = typed_ledger(batch)
-        if self.valid_only:
-            rows = valid_rows(rows)
-        newest = materialize(
-            versions.latest_by_primary_key(rows.where(F.col("transid").isNotNull()))
-            .withColumn("bucket", _bucket(self.buckets))
-            .withColumn("day", day_of("lastmoddate"))
-        )
-        unkeyed = rows.where(F.col("transid").isNull()).withColumns(
-            {"_batch": F.lit(batch_id).cast("long"), "day": day_of("lastmoddate")}
-        )
-        keys = newest.select(*KEY)
-        buckets = [r["bucket"] for r in newest.select("bucket").distinct().collect()]
-        index = self._read(self.index_path, INDEX_SCHEMA).where(F.col("bucket").isin(buckets))
-        old_days = [r["day"] for r in index.join(keys, KEY, "left_semi").select("day").distinct().collect()]
-        stored = self.rows(old_days).where(F.col("transid").isNotNull()).join(keys, KEY, "left_semi")
-        winners = materialize(
-            versions.latest_by_primary_key(
-                stored.select(*LEDGER_NAMES).unionByName(newest.select(*LEDGER_NAMES))
-            ).withColumns({"_batch": F.lit(None).cast("long"), "day": day_of("lastmoddate")})
-        )
-        new_days = [r["day"] for r in winners.select("day").unionByName(unkeyed.select("day")).distinct().collect()]
-        affected = sorted(set(old_days) | set(new_days), key=lambda d: (d is None, d))
-        kept = (
-            self.rows(affected)
-            .join(keys, KEY, "left_anti")
-            .where(~(F.col("transid").isNull() & (F.col("_batch") == batch_id)))
-        )
-        merged = kept.unionByName(winners.select(*kept.columns)).unionByName(unkeyed.select(*kept.columns))
-        merged.write.mode("overwrite").parquet(f"{self.pending_path}/rows")
-        entries = winners.select(*KEY, "day", _bucket(self.buckets).alias("bucket"))
-        index.join(keys, KEY, "left_anti").unionByName(entries).write.mode("overwrite").parquet(
-            f"{self.pending_path}/index"
-        )
-        self.spark.createDataFrame([(batch_id, affected)], PENDING_SCHEMA).write.mode("overwrite").parquet(
-            f"{self.pending_path}/batch"
-        )
-
-
 def run_stream(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],
@@ -302,19 +191,19 @@ def _overwrite_days(df: DataFrame, path: str, column: str, days: list) -> None:
     """Replace the partitions of ``days`` with ``df``'s rows, emptying those it has none for.
 
     Dynamic overwrite only touches partitions that receive rows, so each listed day also
-    gets one marker row (``_tombstone``), which readers drop.
+    gets one marker row (``_marker``), which readers drop.
     """
     spark = df.sparkSession
     markers = spark.createDataFrame([(d,) for d in days], T.StructType([T.StructField(column, T.DateType())]))
-    marked = df.withColumn("_tombstone", F.lit(False)).unionByName(
-        markers.withColumn("_tombstone", F.lit(True)), allowMissingColumns=True
+    marked = df.withColumn("_marker", F.lit(False)).unionByName(
+        markers.withColumn("_marker", F.lit(True)), allowMissingColumns=True
     )
     _overwrite_partitions(marked, path, column)
 
 
 def _read_days(spark: SparkSession, path: str) -> DataFrame | None:
     written = _read_or_none(spark, path)
-    return None if written is None else written.where(~F.col("_tombstone")).drop("_tombstone")
+    return None if written is None else written.where(~F.col("_marker")).drop("_marker")
 
 
 def _day_list(days: DataFrame) -> list[dt.date]:
@@ -326,17 +215,22 @@ def ledger_stream_ingest(
     spark: SparkSession, landing: str, root: str, files_per_trigger: int | None = 1
 ) -> DataFrame:
     """Ingest landing files: log every version, quarantine invalid rows and merge newer
-    versions into the target table by (property, transid); returns the target."""
+    versions into the target table by (property, transid); returns the target.
+
+    The target lies by event day, and a batch rewrites the days that it changes."""
     log = VersionLog(spark, root)
-    target = CurrentTable(spark, root, valid_only=True)
+    target = f"{root}/target"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(typed_ledger(batch))
         log.append(batch, batch_id)
-        target.apply(batch, batch_id)
+        days = log.changed_days(batch, valid_only=True)
+        if days:
+            _overwrite_days(log.current_on(days, valid_only=True), target, "day", days)
 
     run_stream(ledger_file_stream(spark, landing, files_per_trigger), handle, f"{root}/_checkpoint")
-    return target.ledger()
+    written = _read_days(spark, target)
+    return spark.createDataFrame([], LEDGER_SCHEMA) if written is None else written.select(*LEDGER_NAMES)
 
 
 def streaming_duplicate_drop(
@@ -374,28 +268,26 @@ def streaming_property_daily_totals(
 ) -> DataFrame:
     """Per-property daily payout totals, recomputed for the days each batch changes.
 
-    The current-version table tells which event days a batch changed (new rows, and the
-    days superseded versions are leaving); only those days are re-summarised and their
-    partitions replaced.  Rows without a transaction id count each time they arrive.
+    Only the event days a batch changed (new rows, and the days superseded versions are
+    leaving) are re-summarised and their partitions replaced.  Rows without a transaction id count each time they arrive.
     """
     log = VersionLog(spark, root)
-    table = CurrentTable(spark, root)
-    defs = materialize(metricdefs.select("dttypid", "metric").dropDuplicates(["dttypid"]))
+    defs = materialize(metricdefs.select("dttypid", "metric").distinct())
     totals_path = f"{root}/totals"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(typed_ledger(batch))
         log.append(batch, batch_id)
-        days = [d for d in table.apply(batch, batch_id) if d is not None]
+        days = [d for d in log.changed_days(batch) if d is not None]
         if not days:
             return
-        payouts = table.ledger(days).join(defs, "dttypid")
+        payouts = log.current_on(days).drop("day").join(defs, "dttypid")
         _overwrite_days(materialize(summarize(payouts)), totals_path, "day", days)
 
     run_stream(ledger_file_stream(spark, landing, files_per_trigger), handle, f"{root}/_checkpoint")
     totals = _read_days(spark, totals_path)
     if totals is None:
-        totals = summarize(table.ledger().where(F.col("lastmoddate").isNotNull()).join(defs, "dttypid"))
+        totals = summarize(log.all_rows().where(F.col("lastmoddate").isNotNull()).join(defs, "dttypid"))
     return totals.select("property", "day", "metric", "rows", "amount", "patrons", "uncarded", "max_amount")
 
 
@@ -411,10 +303,9 @@ def streaming_rolling_window_transactions(
     """Each qualifying payout's rolling count and total, kept current as files land.
 
     A batch changes the windows ending on the days it changed and the N days after;
-    those end days are recomputed from the current rows of the N days before them (read
-    by day partition) and their partitions replaced.
+    those end days are recomputed from the current rows of the N days before them and their
+    partitions replaced.
     """
-    table = CurrentTable(spark, root)
     log = VersionLog(spark, root)
     n = params.preceding_days
     defs = metric_definitions(metricdefs, RULE_METRICS)
@@ -423,7 +314,7 @@ def streaming_rolling_window_transactions(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(typed_ledger(batch))
         log.append(batch, batch_id)
-        changed = table.apply(batch, batch_id)
+        changed = log.changed_days(batch)
         if not changed:
             return
         dated = [d for d in changed if d is not None]
@@ -431,14 +322,14 @@ def streaming_rolling_window_transactions(
         reach = sorted({e - dt.timedelta(days=k) for e in ends for k in range(n + 1)})
         undated = None in changed
         source_days = reach + ([None] if undated else [])
-        rows = metrics.metric_rows(table.ledger(source_days), defs, types)
+        rows = metrics.metric_rows(log.current_on(source_days).drop("day"), defs, types)
         result = rolling.rolling_window_transactions(rows, params).where(_in_days_column("window_end", ends, undated))
         _overwrite_days(materialize(result), out_path, "window_end", ends + ([None] if undated else []))
 
     run_stream(ledger_file_stream(spark, landing, files_per_trigger), handle, f"{root}/_checkpoint")
     written = _read_days(spark, out_path)
     if written is None:
-        written = rolling.rolling_window_transactions(metrics.metric_rows(table.ledger(), defs, types), params)
+        written = rolling.rolling_window_transactions(metrics.metric_rows(log.all_rows(), defs, types), params)
     return written.select(*ROLLING_COLUMNS)
 
 

@@ -9,6 +9,7 @@ from collections import Counter
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from payoutwatch.operators.versions import latest_by_primary_key
 from payoutwatch.plans.backfill import backfill_case_rows
@@ -20,34 +21,50 @@ def _counted(df) -> Counter:
     return Counter(map(tuple, df.collect()))
 
 
-@pytest.mark.parametrize("failing_write", [0, 1, 2])
-def test_table_survives_a_stop_between_writes(spark, data_dir, tmp_path, monkeypatch, failing_write):
-    ledger = Tables(spark, os.path.join(data_dir, "odd")).ledger
-    first, second = ledger.where("load_date < '2025-04-10'"), ledger.where("load_date >= '2025-04-10'")
-    whole = ledger_stream.CurrentTable(spark, str(tmp_path / "whole"), buckets=4)
-    whole.apply(first, 0)
-    changed = whole.apply(second, 1)
+def _land(ledger, landing) -> None:
+    ledger.coalesce(1).write.mode("append").parquet(str(landing))
+
+
+@pytest.mark.parametrize("failing_write", [0, 1, 2, 3])
+def test_target_survives_a_stop_between_writes(spark, data_dir, tmp_path, monkeypatch, failing_write):
+    tables = os.path.join(data_dir, "odd")
+    ledger = Tables(spark, tables).ledger
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "state")
+    _land(ledger.where("load_date < '2025-04-10'"), landing)
+    jobs.ledger_stream_ingest(spark, tables, landing, root)
+    _land(ledger.where("load_date >= '2025-04-10'"), landing)
 
-    stopped = ledger_stream.CurrentTable(spark, str(tmp_path / "stopped"), buckets=4)
-    stopped.apply(first, 0)
     write, calls = ledger_stream._overwrite_partitions, []
 
     def stopping_write(df, path, *columns):
-        calls.append(path)
-        if len(calls) > failing_write:
+        if len(calls) == failing_write:
             raise RuntimeError("stopped")
+        calls.append(path)
         write(df, path, *columns)
+        if len(calls) == failing_write == 3:
+            raise RuntimeError("all written, but the batch was never noted as finished")
 
     monkeypatch.setattr(ledger_stream, "_overwrite_partitions", stopping_write)
-    if failing_write < 2:
-        with pytest.raises(RuntimeError):
-            stopped.apply(second, 1)
-    else:
-        stopped.apply(second, 1)  # all written, but the batch was never noted as finished
+    with pytest.raises(StreamingQueryException):
+        jobs.ledger_stream_ingest(spark, tables, landing, root)
     monkeypatch.setattr(ledger_stream, "_overwrite_partitions", write)
 
-    assert stopped.apply(second, 1) == changed
-    assert _counted(stopped.ledger()) == _counted(latest_by_primary_key(ledger))
+    valid = ledger.where("transid IS NOT NULL AND lastmoddate IS NOT NULL")
+    assert _counted(jobs.ledger_stream_ingest(spark, tables, landing, root)) == _counted(latest_by_primary_key(valid))
+
+
+def test_current_rows_of_changed_days(spark, data_dir, tmp_path):
+    ledger = Tables(spark, os.path.join(data_dir, "odd")).ledger
+    log = ledger_stream.VersionLog(spark, str(tmp_path / "state"))
+    first, second = ledger.where("load_date < '2025-04-10'"), ledger.where("load_date >= '2025-04-10'")
+    log.append(first, 0)
+    before = _counted(log.current_on(log.changed_days(first)).drop("day"))
+    assert before == _counted(latest_by_primary_key(first))
+    log.append(second, 1)
+    days = log.changed_days(second)
+    after = _counted(latest_by_primary_key(ledger))
+    assert _counted(log.current_on(days).drop("day")) == Counter({r: n for r, n in after.items() if (r[9] and r[9].date()) in days})
+    assert {r[9] and r[9].date() for r in (before - after) + (after - before)} <= set(days)
 
 
 def test_cases_wait_for_all_files_of_a_date(spark, data_dir, tmp_path):
