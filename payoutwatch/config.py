@@ -59,6 +59,11 @@ METRIC_COLUMNS = (
 WINDOW_COLUMNS = ("window_start", "window_end", "window_count", "window_amount")
 ROLLING_COLUMNS = METRIC_COLUMNS + WINDOW_COLUMNS
 CASE_COLUMNS = ROLLING_COLUMNS + ("case_hash", "customer_name", "rule_id")
+_CASE_TYPES = {
+    "patron_id": "bigint", "txn_id": "bigint", "txn_ts": "timestamp_ntz", "amount": MONEY,
+    "window_start": "date", "window_end": "date", "window_count": "bigint", "window_amount": MONEY_TOTAL,
+}
+CASE_SCHEMA = ", ".join(f"{name} {_CASE_TYPES.get(name, 'string')}" for name in CASE_COLUMNS)
 
 
 @dataclass(frozen=True)

@@ -3,11 +3,11 @@
 The fingerprint of a case is SHA-256 of ``patron || rule || source || ids`` where ``ids``
 is every evidence transaction id of the patron, as text, sorted as text and joined with
 no separator.  SHA-256 consumes its input in order, so the exact value needs one ordered
-pass over a patron's ids.  Rather than collecting a patron's ids into one array (which a
-very active patron would make unbounded), Spark shuffles the ids by patron and sorts them
-within each partition (the sort spills to disk), and an Arrow-batched task feeds the
-sorted bytes to one running hash per (patron, source).  Memory per task stays at one
-Arrow batch plus a few hash states whatever the size of a patron's case.
+pass over a patron's ids.  The ids are neither collected into one array nor sorted in one
+task: Spark sorts them by range over all tasks, each task joins the ids of a patron that it
+holds into a few long pieces, and only these reach the task that feeds them to one running
+hash per (patron, source).  Memory per task stays at one Arrow batch plus a few hash states
+whatever the size of a patron's case.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from typing import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,6 +52,35 @@ def _group_starts(keys: Sequence[pa.Array], n: int) -> np.ndarray:
     return np.flatnonzero(change)
 
 
+def ordered_pieces(texts: DataFrame, key_cols: Sequence[str]) -> DataFrame:
+    """The non-NULL ``text`` values of each group, sorted and joined, in pieces.
+
+    Columns: key_cols..., ``at`` (orders a group's pieces), ``n`` (values in the piece) and
+    ``text``.  The sort is by range, so a very large group is spread over many tasks.
+    """
+    ordered = texts.select(*key_cols, "text").repartitionByRange(*key_cols, "text").sortWithinPartitions(*key_cols, "text")
+
+    def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            starts = _group_starts([batch.column(c) for c in key_cols], batch.num_rows)
+            text = batch.column("text").cast(pa.large_string())
+            # Neighbouring strings share one buffer, so a piece only needs other bounds.
+            bounds = np.frombuffer(text.buffers()[1], np.int64)[text.offset + np.append(starts, batch.num_rows)]
+            joined = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds.tobytes()), text.buffers()[2])
+            yield pa.RecordBatch.from_arrays([
+                *batch.select(list(key_cols)).take(pa.array(starts)).columns, pa.array(at + np.arange(len(starts))),
+                pa.array(np.diff(np.append(starts, batch.num_rows))), joined.cast(pa.string()),
+            ], [*key_cols, "at", "n", "text"])
+            at += len(starts)
+
+    numbers = [T.StructField("at", T.LongType()), T.StructField("n", T.LongType())]
+    keys = [ordered.schema[c] for c in key_cols]
+    return ordered.mapInArrow(join, T.StructType([*keys, *numbers, T.StructField("text", T.StringType())]))
+
+
 def _fingerprint_task(key_cols: Sequence[str], rule_id: str, with_input: bool, out_schema: pa.Schema):
     rule_bytes = rule_id.encode("utf-8")
 
@@ -135,14 +164,14 @@ def case_fingerprints(
     """
     key_cols = [*scope, "patron_id"]
     carded = evidence.where(F.col("patron_id").isNotNull())
-    headers = carded.select(*key_cols, F.lit(0).alias("kind"), F.col("source").alias("text")).distinct()
-    ids = carded.where(F.col("txn_id").isNotNull()).select(
-        *key_cols, F.lit(1).alias("kind"), F.col("txn_id").cast("string").alias("text")
-    )
+    sources = carded.select(*key_cols, F.col("source").alias("text")).distinct()
+    headers = sources.select(*key_cols, F.lit(0).alias("kind"), F.lit(0).cast("long").alias("at"), "text")
+    ids = carded.where(F.col("txn_id").isNotNull()).select(*key_cols, F.col("txn_id").cast("string").alias("text"))
+    pieces = ordered_pieces(ids, key_cols).select(*key_cols, F.lit(1).alias("kind"), "at", "text")
     stream = (
-        headers.unionByName(ids)
+        headers.unionByName(pieces)
         .repartition(*key_cols)
-        .sortWithinPartitions(*key_cols, "kind", "text")
+        .sortWithinPartitions(*key_cols, "kind", "at", "text")
     )
     fields = [stream.schema[c] for c in key_cols] + [
         T.StructField("source", T.StringType()),
@@ -188,7 +217,7 @@ def _set_digest_task(key_cols: Sequence[str], out_schema: pa.Schema):
             if n == 0:
                 continue
             keys = [batch.column(c) for c in key_cols]
-            items = batch.column("item")
+            items, counts = batch.column("text"), batch.column("n").to_numpy()
             starts = _group_starts(keys, n)
             stops = np.append(starts[1:], n)
             for start, stop in zip(starts.tolist(), stops.tolist()):
@@ -201,7 +230,7 @@ def _set_digest_task(key_cols: Sequence[str], out_schema: pa.Schema):
                         for values in out.values():
                             values.clear()
                 current["hasher"].update(_text_bytes(items, start, stop))
-                current["items"] += stop - start
+                current["items"] += int(counts[start:stop].sum())
         flush()
         if out["digest"]:
             yield pa.RecordBatch.from_pydict(out, schema=out_schema)
@@ -216,8 +245,8 @@ def set_digests(items: DataFrame, key_cols: Sequence[str], item: str) -> DataFra
     SHA-256 collisions), so set equality across many groups becomes an equi-join or a
     distinct count.  Columns: key_cols..., items (set size), digest.
     """
-    distinct = items.select(*key_cols, F.concat(F.col(item), F.lit("\u0000")).alias("item")).distinct()
-    stream = distinct.repartition(*key_cols).sortWithinPartitions(*key_cols, "item")
+    distinct = items.select(*key_cols, F.concat(F.col(item), F.lit("\u0000")).alias("text")).distinct()
+    stream = ordered_pieces(distinct, key_cols).repartition(*key_cols).sortWithinPartitions(*key_cols, "at")
     spark_schema = T.StructType(
         [stream.schema[c] for c in key_cols]
         + [T.StructField("items", T.LongType()), T.StructField("digest", T.StringType())]

@@ -2,7 +2,7 @@
 
 Tables under one store folder:
 
-- ``rule``: one row per rule with its parameters in force,
+- ``rule``: every rule's parameters, with a row for each change; reads give the newest,
 - ``case``: one row per case fingerprint (written last; it marks a case as stored),
 - ``case_attribute``: six name/value rows per case,
 - ``case_creation``: one row per new case, stamped with run details,
@@ -93,6 +93,8 @@ STORE_SCHEMAS = {
         ]
     ),
 }
+# The rule table numbers the changes of a rule's parameters.
+RULE_LOG_SCHEMA = T.StructType([*STORE_SCHEMAS["rule"], T.StructField("change", T.LongType())])
 STORE_KEYS = {
     "rule": ("rule_id",),
     "case": ("case_hash",),
@@ -211,12 +213,22 @@ class CaseStore:
         return f"{self.root}/{table}"
 
     def read(self, table: str) -> DataFrame:
+        """A table of the store; of ``rule`` the newest row per rule."""
+        rows = self._newest_rules() if table == "rule" else self._rows(table, STORE_SCHEMAS[table])
+        return rows.select(*STORE_SCHEMAS[table].names)
+
+    def _rows(self, table: str, schema: T.StructType) -> DataFrame:
         try:
-            return self.spark.read.schema(STORE_SCHEMAS[table]).parquet(self.path(table))
+            return self.spark.read.schema(schema).parquet(self.path(table))
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], STORE_SCHEMAS[table])
+            return self.spark.createDataFrame([], schema)
+
+    def _newest_rules(self) -> DataFrame:
+        """Each rule's row of the greatest ``change``; a row without a number is its first."""
+        log = self._rows("rule", RULE_LOG_SCHEMA).fillna(0, ["change"])
+        return log.groupBy("rule_id").agg(F.max_by(F.struct(*log.columns), "change").alias("row")).select("row.*")
 
     def stored_hashes(self) -> DataFrame:
         return self.read("case").select("case_hash")
@@ -237,13 +249,16 @@ class CaseStore:
         return fresh if keep else None
 
     def _refresh_rules(self, rows: DataFrame) -> None:
-        """Add new rules and replace those whose parameters differ from the stored ones."""
-        stored = self.read("rule")
+        """Append new rules and those whose parameters differ from the stored ones.
+
+        Stored rows are never rewritten, so a write that fails loses none of them.
+        """
         rows = rows.select(*STORE_SCHEMAS["rule"].names)
-        if null_safe_anti_join(rows, stored, rows.columns).isEmpty():
-            return
-        others = null_safe_anti_join(stored, rows, STORE_KEYS["rule"])
-        materialize(others.unionByName(rows)).write.mode("overwrite").parquet(self.path("rule"))
+        stored = self._newest_rules()
+        changed = null_safe_anti_join(rows, stored, rows.columns)
+        numbers = stored.select("rule_id", (F.col("change") + 1).alias("change"))
+        changed = changed.join(numbers, "rule_id", "left").fillna(0, ["change"])
+        materialize(changed.select(*RULE_LOG_SCHEMA.names)).write.mode("append").parquet(self.path("rule"))
 
     def append_run(
         self,

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payoutwatch.config import DEFAULT_SETTINGS, METRIC_COLUMNS, JobSettings, RuleParams, RunWindow
+from payoutwatch.config import CASE_SCHEMA, DEFAULT_SETTINGS, METRIC_COLUMNS, JobSettings, RuleParams, RunWindow
 from payoutwatch.functions.columns import date_lit, day_of
 from payoutwatch.operators import cases, metrics, versions
 from payoutwatch.operators.store import CaseStore, RunStamp, with_process_date
@@ -61,12 +61,13 @@ def all_rules_monitoring_run(
 ) -> DataFrame:
     """Case rows of every rule for the process date; new cases go to the case store.
 
-    A missing threshold drops its own condition only.  A rerun adds nothing to the store.
+    A missing threshold drops its own condition only.  Without any rule that has a rolling
+    window there are no rows.  A rerun adds nothing to the store.
     """
     tables = Tables(spark, tables_dir, settings.ledger_columns)
     rules = configured_rules(tables, settings)
     if not rules:
-        raise ValueError("the parameter table holds no rule with a rolling window")
+        return spark.createDataFrame([], CASE_SCHEMA)
     windows = [RunWindow(settings.process_date, rule) for rule in rules]
     payouts = materialize(shared_payouts(tables, windows, settings.metrics))
     runs = [

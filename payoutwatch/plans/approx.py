@@ -32,7 +32,8 @@ def approx_distinct_patrons_per_day(
 
 
 def _payouts(tables: Tables) -> DataFrame:
-    defs = tables.metricdefs.select("dttypid", "metric").dropDuplicates(["dttypid"])
+    """Current rows of metric types, once for each metric that lists the type."""
+    defs = tables.metricdefs.select("dttypid", "metric").distinct()
     return tables.current_ledger("debitamt").join(defs, "dttypid")
 
 
@@ -57,7 +58,9 @@ def approx_top_patrons(spark: SparkSession, tables_dir: str, settings: JobSettin
     Every patron with at least 1% of the rows is reported and none with under 0.5%.
     Rows without a patron number count in the total only.
     """
-    found = _payouts(Tables(spark, tables_dir)).agg(
+    tables = Tables(spark, tables_dir)
+    payouts = tables.current_ledger("debitamt").join(tables.metricdefs.select("dttypid").distinct(), "dttypid", "left_semi")
+    found = payouts.agg(
         F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(ptnid, {TOP_ITEMS}, {TRACKED_ITEMS})").alias("top")
     )
     shares = found.select("total", F.explode("top").alias("top")).select(

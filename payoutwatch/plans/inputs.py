@@ -79,6 +79,7 @@ class Run:
     params: RuleParams
     process_date: dt.date
     with_later_loads: bool = False
+    metrics: Sequence[str] = RULE_METRICS
 
     @property
     def window(self) -> RunWindow:
@@ -94,11 +95,8 @@ class Run:
     def in_span(self) -> DataFrame:
         return review_window_filter(self.loaded(), self.window)
 
-    def metric_rows(self, metrics=RULE_METRICS) -> DataFrame:
-        defs = metric_definitions(self.tables.metricdefs, metrics)
+    def metric_rows(self, metrics: Sequence[str] | None = None) -> DataFrame:
+        """Rows of the given metrics, by default those that the run pools."""
+        defs = metric_definitions(self.tables.metricdefs, metrics or self.metrics)
         return metric_rows(self.in_span(), defs, self.tables.types)
 
-
-def open_run(spark: SparkSession, tables_dir: str, rule_id: str, process_date: dt.date) -> Run:
-    tables = Tables(spark, tables_dir)
-    return Run(tables, tables.rule(rule_id), process_date)

@@ -82,7 +82,7 @@ def property_daily_payout_summary(
 ) -> DataFrame:
     """Per property, day and metric: rows, total, distinct patrons, uncarded rows, largest."""
     tables = Tables(spark, tables_dir)
-    defs = tables.metricdefs.select("dttypid", "metric").dropDuplicates(["dttypid"])
+    defs = tables.metricdefs.select("dttypid", "metric").distinct()
     payouts = tables.current_ledger("debitamt").where(F.col("lastmoddate").isNotNull()).join(defs, "dttypid")
     return summarize_property_days(payouts)
 

@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 
 from payoutwatch.config import DEFAULT_SETTINGS, METRIC_COLUMNS, RULE_METRICS, JobSettings
 from payoutwatch.operators import alerts, cases, metrics, rolling, store, versions
-from payoutwatch.plans.inputs import Run, Tables, open_run
+from payoutwatch.plans.inputs import Run, Tables
 from payoutwatch.session import dataset_tag, fresh_path, materialize, work_path
 from payoutwatch.sources import ledger as ledger_source
 from payoutwatch.sources import params as params_source
+from payoutwatch.sources.directory import resolved_names
 
 
 def open_job_run(spark: SparkSession, tables_dir: str, settings: JobSettings, process_date: dt.date | None = None) -> Run:
-    return open_run(spark, tables_dir, settings.rule_id, process_date or settings.process_date)
+    """One run under the settings: the rule, its metrics, the declared ledger columns and the day."""
+    tables = Tables(spark, tables_dir, settings.ledger_columns)
+    return Run(tables, tables.rule(settings.rule_id), process_date or settings.process_date, metrics=settings.metrics)
 
 
 def qualifying_payouts(run: Run) -> DataFrame:
@@ -207,9 +210,11 @@ def case_projection(spark: SparkSession, tables_dir: str, settings: JobSettings
     deduplicated away still has its pair dropped, while its ids still count for others.
     """
     run = open_job_run(spark, tables_dir, settings)
-    reported = cases.reported_windows(qualifying_payouts(run), run.params, run.window)
-    evidence = cases.evidence_range_join(qualifying_payouts(run).select(*METRIC_COLUMNS), reported)
-    pairs = case_rows(run).where(F.col("patron_id").isNotNull()).select("patron_id", "source").distinct()
+    qualifying = materialize(qualifying_payouts(run))
+    reported = cases.reported_windows(qualifying, run.params, run.window)
+    evidence = materialize(cases.evidence_range_join(qualifying.select(*METRIC_COLUMNS), reported))
+    named = cases.patron_name_join(evidence, resolved_names(run.tables.directory))
+    pairs = cases.case_row_dedup(named).select("patron_id", "source").distinct()
     fingerprints = cases.case_projection(evidence, run.params.rule_id)
     return rolling.attach_by_key(pairs, fingerprints, ["patron_id", "source"])
 

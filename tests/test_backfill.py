@@ -8,10 +8,11 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from payoutwatch.config import DEFAULT_SETTINGS
+from payoutwatch.config import DEFAULT_SETTINGS, JobSettings
 from payoutwatch.operators.store import CaseStore
-from payoutwatch.plans import backfill
+from payoutwatch.plans import all_rules, backfill, rule
 
 
 def test_stopped_backfill_resumes(spark, data_dir, tmp_path, monkeypatch):
@@ -54,3 +55,44 @@ def test_changed_parameters_replace_the_stored_rule(spark, tmp_path):
     changed = ("20", "6", "1000", "3", "5000", "10000", "14", 6)
     store._refresh_rules(spark.createDataFrame([changed], columns))
     assert sorted(map(tuple, store.read("rule").collect())) == sorted([rules[0], changed])
+
+
+def test_rules_survive_a_write_that_stops(spark, tmp_path, monkeypatch):
+    store = CaseStore(spark, str(tmp_path / "store"))
+    columns = store.read("rule").schema
+    rules = [(rule_id, "6", "1000", "3", "5000", "10000", "14", 6) for rule_id in ("7", "20", "31")]
+    store._refresh_rules(spark.createDataFrame(rules, columns))
+    changed = ("20", "6", "900", "3", "5000", "10000", "14", 6)
+
+    def stop(writer, path, *args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(DataFrameWriter, "parquet", stop)
+        with pytest.raises(RuntimeError):
+            store._refresh_rules(spark.createDataFrame([changed], columns))
+    assert sorted(map(tuple, store.read("rule").collect())) == sorted(rules)
+    for _ in range(2):
+        store._refresh_rules(spark.createDataFrame([changed], columns))
+    assert sorted(map(tuple, store.read("rule").collect())) == sorted([rules[0], changed, rules[2]])
+    store._refresh_rules(spark.createDataFrame([rules[1]], columns))
+    assert sorted(map(tuple, store.read("rule").collect())) == sorted(rules)
+
+
+def test_parameters_without_a_window_give_no_cases(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    tables = {name: f"{folder}/{name}.parquet" for name in ("devtrans", "devtranstype", "metricdefs", "patrons")}
+    spark.read.parquet(f"{folder}/ruleparams.parquet").where("param_name <> 'days_to_generate_rolling_window'").write.parquet(
+        str(tmp_path / "ruleparams")
+    )
+    found = all_rules.all_rules_monitoring_run(spark, tables | {"ruleparams": str(tmp_path / "ruleparams")}, store_path=str(tmp_path / "store"))
+    whole = all_rules.all_rules_monitoring_run(spark, folder, store_path=str(tmp_path / "whole"))
+    assert found.count() == 0 and found.schema.simpleString() == whole.schema.simpleString()
+
+
+def test_a_run_pools_the_metrics_of_its_settings(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    jackpots = rule.amount_floor_filter(spark, folder, JobSettings(metrics=("eg_jackpot_redeemed",)))
+    whole = rule.amount_floor_filter(spark, folder)
+    assert 0 < jackpots.count() < whole.count()
+    assert jackpots.exceptAll(whole).count() == 0

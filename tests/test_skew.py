@@ -11,6 +11,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from payoutwatch.functions.hashing import ordered_pieces
 from payoutwatch.operators import cases
 from test_rule_scenarios import PARAMS, WINDOW
 
@@ -59,3 +60,17 @@ def test_hot_patron_join_is_split_and_complete(spark):
     hot = [r for r in collected if r.patron_id == 1]
     assert len(hot) == 30000
     assert {(r.window_count, r.window_amount) for r in hot} == {(30000, Decimal("180000000.00"))}
+
+
+def test_ids_of_one_patron_are_sorted_over_many_tasks(spark):
+    texts = spark.range(40_000).selectExpr("IF(id % 9 = 0, id % 50, 7L) AS patron_id", "CAST(id * 7919 % 30011 AS string) AS text")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pieces = ordered_pieces(texts, ["patron_id"]).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    busy = sorted((p.at, p.n, p.text) for p in pieces if p.patron_id == 7)
+    tasks = {at >> 32 for at, _, _ in busy}
+    assert len(tasks) >= 6 and sum(n for _, n, _ in busy) == texts.where("patron_id = 7").count()
+    ids = sorted(r.text for r in texts.where("patron_id = 7").collect())
+    assert "".join(text for _, _, text in busy) == "".join(ids)
