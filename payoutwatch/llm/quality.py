@@ -19,11 +19,13 @@ from payoutwatch.llm.common import map_rows, map_slices, replace_text
 SPACE = b" \t\n\r\v\f"
 SYMBOLS = b"#*$%&|<>"
 
-# Phrases that mark a line as boilerplate when the line is short.
+# Whole phrases that mark a short line as boilerplate: notices anywhere in it, and invitations
+# that it consists of, but for two more words.
 BOILERPLATE = re.compile(
-    rb"all rights reserved|terms (?:of|and) (?:use|service|conditions)|privacy policy|cookie"
-    rb"|enable javascript|click here|read more|sign up|log ?in|subscribe|newsletter"
-    rb"|share (?:this|on)|powered by|lorem ipsum|skip to (?:main )?content",
+    rb"\b(?:all rights reserved|terms (?:of|and) (?:use|service|conditions)|privacy policy"
+    rb"|cookie (?:policy|settings|notice)|(?:uses?|accept)(?: all)? cookies|enable javascript|powered by"
+    rb"|lorem ipsum|skip to (?:main )?content|subscribe to (?:our|the) newsletter)\b"
+    rb"|^\W*(?:click here|read more|sign up|log ?in|subscribe|newsletter|share (?:this|on))\b(?:\W+\w+){0,2}\W*$",
     re.IGNORECASE,
 )
 SEPARATORS = re.compile(rb"(?<!\S)(?:[|/>\-*]|\xc2\xb7|\xc2\xbb|\xe2\x80\xba|\xe2\x80\xa2)(?!\S)")

@@ -92,7 +92,7 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def windows_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without windows of 50 words that an earlier one holds."""
     left = window_dedup.drop_repeated_windows(read_table(spark, tables_dir, "documents"))
-    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "text")
 
 
 def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,10 @@ with a key of their own are unique.  Segments of one key that are alike througho
 repeated throughout.  Only the others need a closer look: their distinct texts are
 indexed by suffix array and Burrows-Wheeler transform, where common prefixes are derived
 breadth first by increasing length, and whatever is still undivided at ``length`` repeats.
+
+A short string that very many texts hold would give one key too much text to index.  The
+windows of such a key are keyed again by longer strings, in the end by the whole window, so
+equal windows still meet.
 """
 
 from __future__ import annotations
@@ -22,39 +26,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payoutwatch.llm.common import free_name, map_slices, replace_text, slices, whole_groups
-from payoutwatch.session import staged
+from payoutwatch.llm.hashing import Powers, RunHashes, least_in_windows
+from payoutwatch.session import scratch, staged
 
 LENGTH = 400
 # Length of the short strings whose least hash keys a window.
 GRAM = 64
-# Bytes indexed at once.  A key with more distinct text than that is indexed as a whole.
+# Bytes indexed at once.  The windows of a key with more distinct text get longer keys.
 INDEX_BYTES = 2 << 20
 
-BASE = 0x9E3779B97F4A7C15
-_MASK = (1 << 64) - 1
-
-
-class Powers:
-    """Powers of the hash base and of its inverse, as long as the longest text so far."""
-
-    def __init__(self):
-        self.up = self.down = np.ones(1, np.uint64)
-
-    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if n > len(self.up):
-            size = 1 << n.bit_length()
-            for name, base in (("up", BASE), ("down", pow(BASE, -1, 1 << 64))):
-                steps = np.full(size, base, np.uint64)
-                steps[0] = 1
-                setattr(self, name, np.multiply.accumulate(steps))
-        return self.up[:n], self.down[:n]
-
-
-def _mix(h: np.ndarray) -> np.ndarray:
-    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return h ^ (h >> np.uint64(29))
-
-
 def segments(raw: bytes, length: int, gram: int, powers: Powers) -> tuple[np.ndarray, ...] | None:
     """Runs of windows with one key: key, content hash, first window, windows, loops.
 
@@ -64,26 +44,18 @@ def segments(raw: bytes, length: int, gram: int, powers: Powers) -> tuple[np.nda
     n = len(raw)
     if n < length:
         return None
-    up, down = powers.upto(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((np.frombuffer(raw, np.uint8).astype(np.uint64) + np.uint64(1)) * up[:n], out=sums[1:])
-    grams = _mix((sums[gram:] - sums[: n - gram + 1]) * down[: n - gram + 1])
-
-    # Least value in each stretch of ``span`` grams, from running minima of fixed blocks.
+    hashes = RunHashes(np.frombuffer(raw, np.uint8), powers)
+    first = np.arange(n - gram + 1)
+    grams = hashes.of(first, first + gram)
     span = length - gram + 1
-    blocks = np.full(-(-len(grams) // span) * span, _MASK, np.uint64)
-    blocks[: len(grams)] = grams
-    blocks = blocks.reshape(-1, span)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    back = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    windows = n - length + 1
-    least = np.minimum(back[:windows], ahead[span - 1 : span - 1 + windows])
+    least = least_in_windows(grams, span)
+    windows = len(least)
 
     start = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1))
     count = np.diff(np.append(start, windows))
     key = least[start]
     stop = start + count - 1 + length
-    content = _mix((sums[stop] - sums[start]) * down[start] + count.astype(np.uint64))
+    content = hashes.of(start, stop)
     loops = [
         np.count_nonzero(grams[a : a + c - 1 + span] == k) > 1 for a, c, k in zip(start.tolist(), count.tolist(), key)
     ]
@@ -161,7 +133,9 @@ def _runs(found: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2], edges[1::2]))
 
 
-def _segments_of(documents: DataFrame, length: int, gram: int) -> DataFrame:
+def _segments_of(texts: DataFrame, length: int, gram: int) -> DataFrame:
+    """Segments of every text; with a column ``parts``, only those within these segments."""
+    partly = "parts" in texts.columns
     names = ("doc", "key", "content", "start", "windows", "loops")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,17 +143,45 @@ def _segments_of(documents: DataFrame, length: int, gram: int) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 row, found = [], []
+                cuts = part.column("parts").to_pylist() if partly else None
                 for i, text in enumerate(part.column("text").to_pylist()):
-                    some = segments((text or "").encode(), length, gram, powers)
-                    if some:
-                        row.append(np.full(len(some[0]), i))
-                        found.append(some)
+                    raw = (text or "").encode()
+                    for at, end in [(p["start"], p["start"] + p["windows"] - 1 + length) for p in cuts[i]] if partly else [(0, len(raw))]:
+                        some = segments(raw[at:end], length, gram, powers)
+                        if some:
+                            key, content, start, windows, loops = some
+                            row.append(np.full(len(key), i))
+                            found.append((key, content, start + at, windows, loops))
                 if found:
                     doc = part.column("doc").take(pa.array(np.concatenate(row)))
                     yield pa.RecordBatch.from_arrays([doc, *(pa.array(np.concatenate(c)) for c in zip(*found))], names)
 
     schema = "doc long, key long, content long, start long, windows long, loops boolean"
-    return documents.select("text", F.xxhash64("doc_id", "text").alias("doc")).mapInArrow(run, schema)
+    return texts.mapInArrow(run, schema)
+
+
+def _shared_segments(texts: DataFrame, length: int, gram: int, index_bytes: int) -> DataFrame:
+    """Segments whose key recurs, ``mixed`` if they aren't alike throughout."""
+    settled, sources = None, texts
+    for size in sorted({gram, (gram + length) // 2, length}):
+        with scratch(_segments_of(sources, length, size), "passages") as found:
+            keys = found.groupBy("key").agg(
+                F.count(F.lit(1)).alias("n"), F.min("content").alias("low"), F.max("content").alias("high"), F.max("loops").alias("any_loops")
+            )
+            keys = keys.where("n > 1 OR any_loops").select("key", (F.col("any_loops") | (F.col("low") != F.col("high"))).alias("mixed"))
+            shared = staged(found.join(keys, "key"), "passages")
+        distinct = shared.where("mixed").groupBy("key", "content").agg(F.max("windows").alias("windows"))
+        crowded = distinct.groupBy("key").agg(F.sum(F.col("windows") + length - 1).alias("bytes")).where(F.col("bytes") > index_bytes)
+        crowded = staged(crowded.select("key"), "passages")
+        done = size == length or crowded.isEmpty()
+        calm = shared if done else shared.join(crowded, "key", "left_anti")
+        settled = calm if settled is None else settled.union(calm)
+        if done:
+            return settled
+        parts = shared.join(crowded, "key").groupBy("doc").agg(  # at most the segments of one document
+            F.collect_set(F.struct("start", "windows")).alias("parts")
+        )
+        sources = texts.join(parts, "doc")
 
 
 def _repeats_inside(texts: DataFrame, length: int) -> DataFrame:
@@ -214,14 +216,12 @@ def _repeats_inside(texts: DataFrame, length: int) -> DataFrame:
     return ordered.mapInArrow(run, "key long, content long, first long, last long")
 
 
-def repeated_spans(documents: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+def repeated_spans(
+    documents: DataFrame, length: int = LENGTH, gram: int = GRAM, index_bytes: int = INDEX_BYTES
+) -> DataFrame:
     """``doc`` and the byte spans (``begin``, ``end``) covered by strings that recur."""
-    found = staged(_segments_of(documents, length, gram), "passages")
-    keys = found.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"), F.min("content").alias("low"), F.max("content").alias("high"), F.max("loops").alias("any_loops")
-    )
-    keys = keys.where("n > 1 OR any_loops").select("key", (F.col("any_loops") | (F.col("low") != F.col("high"))).alias("mixed"))
-    shared = staged(found.join(keys, "key"), "passages")
+    texts = documents.select("text", F.xxhash64("doc_id", "text").alias("doc"))
+    shared = _shared_segments(texts, length, gram, index_bytes)
     alike = shared.where("NOT mixed").select("doc", F.col("start").alias("begin"), (F.col("start") + F.col("windows")).alias("stop"))
 
     mixed = shared.where("mixed")
@@ -245,8 +245,7 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, gram: int = GRAM)
             ["key", "content", "copies", "windows", "text"],
         )
 
-    texts = documents.select("text", F.xxhash64("doc_id", "text").alias("doc")).dropDuplicates(["doc"])
-    pieces = staged(map_slices(texts.join(wanted, "doc").select("text", "cuts"), cut_schema, "text", cut), "passages")
+    pieces = staged(map_slices(texts.dropDuplicates(["doc"]).join(wanted, "doc").select("text", "cuts"), cut_schema, "text", cut), "passages")
     inside = _repeats_inside(pieces.select("key", "content", "text"), length)
     whole = pieces.where("copies > 1").select("key", "content", F.lit(0).cast("long").alias("first"), F.col("windows").alias("last"))
     near = mixed.join(inside.union(whole), ["key", "content"]).select(
@@ -282,22 +281,23 @@ def without(raw: bytes, runs: list[tuple[int, int]]) -> bytes:
 
 
 def passage_report(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Per document: ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256`` of the rest.
+    """Per document: ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` of the rest, and its ``text``.
 
-    Null texts count as empty.  Rows equal in id and text are separate texts, which
+    A character that a passage covers only in part is missing from ``text``.  Null texts count as empty.  Rows equal in id and text are separate texts, which
     repeat each other.  Matches never run from one document into another.
     """
     joined, spans = _with_spans(documents.select("doc_id", "text"), length)
     schema = T.StructType([
         documents.schema["doc_id"], *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")),
-        T.StructField("kept_sha256", T.StringType()),
+        T.StructField("kept_sha256", T.StringType()), T.StructField("text", T.StringType()),
     ])
 
     def task(part: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
         for text, found in zip(part.column("text").to_pylist(), part.column(spans).to_pylist()):
             raw, runs = (text or "").encode(), merged(found)
-            rows.append((len(raw), sum(b - a for a, b in runs), len(runs), hashlib.sha256(without(raw, runs)).hexdigest()))
+            rest = without(raw, runs)
+            rows.append((len(raw), len(raw) - len(rest), len(runs), hashlib.sha256(rest).hexdigest(), rest.decode(errors="ignore")))
         return pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, zip(*rows))], names=schema.names)
 
     return map_slices(joined, schema, "text", task)

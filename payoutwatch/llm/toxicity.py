@@ -177,13 +177,14 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, calibration_rows: i
     and get the score of the offset alone.  Labels may be missing, null or repeated; a
     document with any toxic label is toxic.  Without labels every score is 0.5 or less.
     """
+    documents = documents.select("doc_id", "text")
     known = labels.where(F.col("toxic").isNotNull() & (fold() != 2)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = set_aside(min(CALIBRATION_SHARE, calibration_rows / max(1, known.count())))
     # Labels grow with the corpus, so they are never sent to every task.
-    weights = class_weights(documents.select("doc_id", "text").join(known.where(~drawn).hint("merge"), "doc_id"))
+    weights = class_weights(documents.join(known.where(~drawn).hint("merge"), "doc_id"))
 
     # Bounded by calibration_rows, so it may be sent to every task.
-    sample = staged(documents.select("doc_id", "text").join(F.broadcast(known.where(drawn)), "doc_id"), "toxicity")
+    sample = staged(documents.join(F.broadcast(known.where(drawn)), "doc_id"), "toxicity")
     pairs = _with_evidence(sample, weights).select("evidence", "toxic").collect()
     offset, weight = _fit(np.array([p[0] for p in pairs]), np.array([p[1] for p in pairs])) if pairs else (-1.0, 1.0)
 

@@ -40,6 +40,16 @@ def test_quality_rules(docs):
     assert rows[8].n_symbols == 8 * 6 and rows[8].n_dup_lines == 7
 
 
+def test_boilerplate_needs_whole_phrases():
+    prose_lines = [
+        "She baked a cookie for her brother.", "The catalog includes forty maps of the coast.", "They were cataloging the finds.",
+        "On the train she liked to read more than he did.", "The log in the fire had burnt out.",
+    ]
+    notices = ["Read more", "» Log in", "Click here to start!", "This site uses cookies.", "© 2024 Harbour Press. All rights reserved."]
+    assert [quality.line_fails(line.encode(), quality.QualityRules()) for line in prose_lines] == [None] * 5
+    assert [quality.line_fails(line.encode(), quality.QualityRules()) for line in notices] == ["boilerplate"] * 5
+
+
 def test_cleaned_documents_keep_their_columns(docs):
     source = docs(*ODD, (8, prose(5) + "\nRead more."))
     cleaned = quality.clean_documents(source)
@@ -189,6 +199,26 @@ def test_repeated_passages_match_a_count_of_all_windows(docs):
     assert substring_dedup.drop_repeated_passages(source).schema == source.schema
 
 
+def test_crowded_keys_are_split_without_losing_repeats(docs):
+    shared = prose(77, 3)[:300]
+    rows = [(i, prose(1000 + i, 2) + shared + prose(2000 + i, 2)) for i in range(200)]
+    rows += [(500 + i, "x" * i + rows[i][1]) for i in range(20)] + [(600, "ab" * 900), (601, rows[3][1]), (601, rows[3][1])]
+    texts = docs(*rows).selectExpr("text", "xxhash64(doc_id, text) AS doc")
+    sizes = substring_dedup._shared_segments(texts, 400, 64, 20_000).where("mixed").groupBy("key", "content").agg({"windows": "max"})
+    assert max(r[1] for r in sizes.groupBy("key").agg({"max(windows)": "sum"}).collect()) < 20_000
+    fine, whole = (
+        sorted(map(tuple, substring_dedup.repeated_spans(docs(*rows), index_bytes=n).distinct().collect())) for n in (20_000, 1 << 30)
+    )
+
+    def covered(spans):
+        found: dict = {}
+        for doc, begin, end in spans:
+            found.setdefault(doc, set()).update(range(begin, end))
+        return found
+
+    assert covered(fine) == covered(whole) and len(covered(whole)) == 42
+
+
 def test_toxicity_separates_held_out_documents(spark, docs):
     # "blarg" and "snerk" stand in for abusive words.
     r = random.Random(4)
@@ -207,6 +237,12 @@ def test_toxicity_separates_held_out_documents(spark, docs):
     assert sum(x.predicted == (x.doc_id % 4 == 0) for x in held) > 0.97 * len(held)
 
 
+def test_columns_named_like_results_do_no_harm(spark, docs):
+    named = docs(*((i, prose(i)) for i in range(40))).selectExpr("*", "1 AS evidence", "2 AS toxic", "3 AS text_key")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    assert toxicity.toxicity_scores(named, labels).count() == 40
+
+
 def test_toxicity_counts_words_by_what_they_follow(docs):
     # "blarg" stands in for an abusive word.
     rows = [(i, "you blarg", 1) for i in range(50)] + [(90, "Old blarg, old blarg", 1), (91, "old blarg", 0), (92, None, 0)]
