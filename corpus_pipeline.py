@@ -9,6 +9,7 @@ but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payoutwatch.llm import line_dedup, packing, quality, queries, simhash, substring_dedup
 from payoutwatch.session import staged
@@ -31,8 +32,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without passages of 400 bytes that recur."""
-    return substring_dedup.drop_repeated_passages(docs)
+    """Documents without passages of 400 bytes that recur; those with nothing else go."""
+    return substring_dedup.drop_repeated_passages(docs).where(F.col("text").rlike(r"\S"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
