@@ -8,21 +8,25 @@ as far as their counts bear it out.  A document's evidence is the difference of
 log-likelihoods for each distinct pair, which makes long and short texts comparable.
 
 The counts are tables that grow with the labelled text.  Most expressions turn out to tell
-nothing, and documents are joined to the weights of the others.
+nothing, so documents send on only those that may carry a weight.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payoutwatch.llm.common import map_slices, slices
-from payoutwatch.session import staged
+from payoutwatch.session import scratch, staged
 
 DISCOUNT = 0.75
 # Weight, in counts, of both classes together behind a word, and of the word behind a pair.
@@ -35,6 +39,11 @@ INDIFFERENT = 1.0
 CALIBRATION_ROWS = 20_000
 CALIBRATION_SHARE = 0.1
 THRESHOLD = 0.3
+# Word pairs are counted in so many passes over the labelled text, each for its own share of
+# all pairs, so that only this share is shuffled at once.
+PASSES = 4
+# Bits of a filter that tells which keys a table may hold: 8 MB, whatever the table's size.
+FILTER_BITS = 1 << 26
 
 MARKS = bytes(32 if chr(b) in ".,;:!?\"'()[]{}<>|*#$%&/\\-_=+~`^@" else b for b in range(256))
 
@@ -53,12 +62,50 @@ def _pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return hashes.view(np.int64), pairs.view(np.int64), np.repeat(np.arange(len(sizes)), sizes)
 
 
-def pair_counts(documents: DataFrame) -> DataFrame:
-    """How often each word ``pair`` stands in ordinary and in toxic texts, with its last ``word``."""
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """Bits set at the hashes in the only column of ``keys``.
+
+    Other keys may meet a set bit too, so a join decides in the end; the filter only saves
+    shuffling rows that can't match.
+    """
+    place = F.col(keys.columns[0]).bitwiseAND(FILTER_BITS - 1) + 1
+    found = keys.groupBy(F.bitmap_bucket_number(place)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place))).collect()
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for bucket, part in found:
+        bits[(bucket - 1) * len(part) : bucket * len(part)] = np.frombuffer(part, np.uint8)
+    return bits
+
+
+def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key has its bit set in a filter made by ``key_filter``."""
+    place = keys & (FILTER_BITS - 1)
+    return (bits[place >> 3] >> (place & 7)) & 1 == 1
+
+
+def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text`` and ``toxic`` of labelled documents; most texts without a label aren't shuffled."""
+    bits = key_filter(labels.select(F.xxhash64("doc_id")))
+
+    @F.pandas_udf("boolean")
+    def may_be_labelled(keys: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(bits, keys.to_numpy()))
+
+    # Labels grow with the corpus, so they are never sent to every task.
+    found = documents.where(may_be_labelled(F.xxhash64("doc_id"))).join(labels.hint("merge"), "doc_id")
+    return found.select("text", F.col("toxic").cast("int").alias("toxic"))
+
+
+def pair_counts(documents: DataFrame, passed: int = 0, passes: int = 1) -> DataFrame:
+    """How often each word ``pair`` stands in ordinary and in toxic texts, with its last ``word``.
+
+    Of several ``passes``, each counts other pairs.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, "text")):
             word, pair, text = _pairs(part.column("text").to_pylist())
+            own = np.flatnonzero((pair >> 32) % passes == passed)
+            word, pair, text = word[own], pair[own], text[own]
             toxic = part.column("toxic").to_numpy()[text] > 0
             pairs, first, at = np.unique(pair, return_index=True, return_inverse=True)
             counts = [np.bincount(at[toxic == c], minlength=len(pairs)) for c in (False, True)]
@@ -105,22 +152,39 @@ def _telling(ordinary: Column, toxic: Column) -> Column:
     return F.signum(ratio) * F.greatest(F.abs(ratio) - INDIFFERENT, F.lit(0.0))
 
 
-def class_weights(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Evidence of each telling ``word``, and what a ``pair`` adds to that of its last word."""
-    pairs = staged(pair_counts(documents), "toxicity")
-    counts = word_counts(pairs)
-    in_ordinary, in_toxic = _likelihoods(counts, WORD_BACKOFF, (F.lit(1.0), F.lit(1.0)))
-    words = staged(counts.select("word", in_ordinary.alias("in_ordinary"), in_toxic.alias("in_toxic")), "toxicity")
-    alone = _telling(F.col("in_ordinary"), F.col("in_toxic"))
-    both = _telling(*_likelihoods(pairs, PAIR_BACKOFF, (F.col("in_ordinary"), F.col("in_toxic"))))
-    return (
-        staged(words.select("word", alone.alias("word_weight")).where("word_weight <> 0"), "toxicity"),
-        staged(pairs.join(words, "word").select("pair", (both - alone).alias("pair_weight")).where("pair_weight <> 0"), "toxicity"),
-    )
+class Weights(NamedTuple):
+    """Evidence of telling words, what telling pairs add to it, and a filter for each table."""
+
+    words: DataFrame
+    pairs: DataFrame
+    word_bits: np.ndarray
+    pair_bits: np.ndarray
 
 
-def text_evidence(documents: DataFrame, weights: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """Toxic minus ordinary log-likelihood for each distinct pair, by the hash of a text with words."""
+def class_weights(documents: DataFrame) -> Weights:
+    """Evidence of each telling ``word``, and what a ``pair`` adds to that of its last word."""
+    with ExitStack() as steps:
+        with scratch(documents, "toxicity") as texts:
+            counted = [steps.enter_context(scratch(pair_counts(texts, i, PASSES), "toxicity")) for i in range(PASSES)]
+        pairs = reduce(DataFrame.union, counted)
+        counts = word_counts(pairs)
+        in_ordinary, in_toxic = _likelihoods(counts, WORD_BACKOFF, (F.lit(1.0), F.lit(1.0)))
+        likelihoods = counts.select("word", in_ordinary.alias("in_ordinary"), in_toxic.alias("in_toxic"))
+        known = steps.enter_context(scratch(likelihoods, "toxicity"))
+        alone = _telling(F.col("in_ordinary"), F.col("in_toxic"))
+        both = _telling(*_likelihoods(pairs, PAIR_BACKOFF, (F.col("in_ordinary"), F.col("in_toxic"))))
+        words = staged(known.select("word", alone.alias("word_weight")).where("word_weight <> 0"), "toxicity")
+        added = pairs.join(known, "word").select("pair", (both - alone).alias("pair_weight"))
+        telling = staged(added.where("pair_weight <> 0"), "toxicity")
+    return Weights(words, telling, key_filter(words.select("word")), key_filter(telling.select("pair")))
+
+
+def text_evidence(documents: DataFrame, weights: Weights) -> DataFrame:
+    """Toxic minus ordinary log-likelihood for each distinct pair, by the hash of a text.
+
+    Texts without any telling pair are left out.
+    """
+    word_bits, pair_bits = weights.word_bits, weights.pair_bits
 
     def task(part: pa.RecordBatch) -> pa.RecordBatch:
         word, pair, text = _pairs(part.column("text").to_pylist())
@@ -128,14 +192,21 @@ def text_evidence(documents: DataFrame, weights: tuple[DataFrame, DataFrame]) ->
         word, pair, text = word[order], pair[order], text[order]
         once = np.ones(len(pair), bool)
         once[1:] = (pair[1:] != pair[:-1]) | (text[1:] != text[:-1])
-        keys = part.column("text_key").to_numpy()[text[once]]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, word[once], pair[once])], names=["text_key", "word", "pair"])
-
-    pairs = map_slices(documents.select("text", F.xxhash64("text").alias("text_key")), "text_key long, word long, pair long", "text", task)
-    found = pairs.join(weights[0], "word", "left").join(weights[1], "pair", "left")
-    # Copies of a text change no average.
+        sizes = np.bincount(text[once], minlength=part.num_rows)
+        sent = np.flatnonzero(once & (may_hold(word_bits, word) | may_hold(pair_bits, pair)))
+        # The text's number of pairs travels with the first that is sent.
+        first = np.ones(len(sent), bool)
+        first[1:] = text[sent][1:] != text[sent][:-1]
+        columns = part.column("text_key").to_numpy()[text[sent]], word[sent], pair[sent], np.where(first, sizes[text[sent]], 0)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["text_key", "word", "pair", "size"])
+
+    sent = map_slices(
+        documents.select("text", F.xxhash64("text").alias("text_key")), "text_key long, word long, pair long, size long", "text", task
+    )
+    found = sent.join(weights.words, "word", "left").join(weights.pairs, "pair", "left")
     weight = F.coalesce("word_weight", F.lit(0.0)) + F.coalesce("pair_weight", F.lit(0.0))
-    return found.groupBy("text_key").agg(F.avg(weight).alias("evidence"))
+    # Copies of a text add to both sums alike.
+    return found.groupBy("text_key").agg((F.sum(weight) / F.sum("size")).alias("evidence"))
 
 
 def _fit(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -161,8 +232,8 @@ def set_aside(share: float) -> Column:
     return F.xxhash64("doc_id").bitwiseAND((1 << 52) - 1) < share * (1 << 52)
 
 
-def _with_evidence(documents: DataFrame, weights: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """The documents' other columns and their evidence, 0 for texts without words."""
+def _with_evidence(documents: DataFrame, weights: Weights) -> DataFrame:
+    """The documents' other columns and their evidence, 0 for texts that hold nothing telling."""
     rows = documents.withColumn("text_key", F.xxhash64("text")).drop("text")
     found = rows.join(text_evidence(documents, weights), "text_key", "left")
     return found.withColumn("evidence", F.coalesce("evidence", F.lit(0.0)))
@@ -180,8 +251,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, calibration_rows: i
     documents = documents.select("doc_id", "text")
     known = labels.where(F.col("toxic").isNotNull() & (fold() != 2)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = set_aside(min(CALIBRATION_SHARE, calibration_rows / max(1, known.count())))
-    # Labels grow with the corpus, so they are never sent to every task.
-    weights = class_weights(documents.join(known.where(~drawn).hint("merge"), "doc_id"))
+    weights = class_weights(labelled_texts(documents, known.where(~drawn)))
 
     # Bounded by calibration_rows, so it may be sent to every task.
     sample = staged(documents.join(F.broadcast(known.where(drawn)), "doc_id"), "toxicity")
