@@ -3,18 +3,21 @@
 Texts are normalised by longest-prefix matches in the model's compiled character map;
 each normalised byte remembers the source byte it stems from, which turns the pieces'
 places into byte spans of the original text.  Pieces never cross a word start, so each
-distinct word is segmented once and remembered.
+distinct word is segmented once and remembered.  Decoding needs the ids alone.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from payoutwatch.llm.common import map_rows
 
@@ -56,16 +59,15 @@ class CharacterMap:
 
 
 class Encoded(NamedTuple):
-    """Token ids, each piece's byte span in the source text, and the decoded text."""
+    """Token ids and each piece's byte span in the source text."""
 
     ids: np.ndarray
     begins: np.ndarray
     ends: np.ndarray
-    decoded: bytes
 
 
 class PieceEncoder:
-    """Encodes and decodes with a BPE model given as its serialised bytes."""
+    """Encodes with a BPE model given as its serialised bytes."""
 
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
@@ -86,9 +88,8 @@ class PieceEncoder:
         self.segmenter = SentencePieceProcessor(model_proto=proto.SerializeToString())
         self.pieces = [p.piece for p in proto.pieces]
         self.kinds = [p.type for p in proto.pieces]
-        self.unknown = proto.trainer_spec.unk_surface.encode()
         self.begin, self.end = self.segmenter.bos_id(), self.segmenter.eos_id()
-        self.known: dict[str, tuple[bytes, bytes, bytes]] = {}
+        self.known: dict[str, tuple[bytes, bytes]] = {}
 
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """Normalised text, and per normalised byte (and its end) the source byte offset."""
@@ -130,24 +131,19 @@ class PieceEncoder:
         return b"".join(out).decode(), np.array([*offsets, at], np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        """Remember ids, piece lengths in normalised bytes and decoded text of words."""
+        """Remember ids and piece lengths in normalised bytes of words."""
         for word, ids in zip(words, self.segmenter.encode(words, num_threads=1)):
-            sizes, texts, rest = [], [], word.encode()
+            sizes, rest = [], word.encode()
             for k, i in enumerate(ids):
-                if self.kinds[i] == 6:  # a single byte, named <0x..>
-                    text = bytes([int(self.pieces[i][3:5], 16)])
+                if self.kinds[i] == 6:  # a single byte
                     size = 1
                 elif self.kinds[i] == 2:
                     size = len(rest) if k + 1 == len(ids) else rest.index(self.pieces[ids[k + 1]].encode())
-                    text = self.unknown
                 else:
-                    text = self.pieces[i].encode()
-                    size = len(text)
+                    size = len(self.pieces[i].encode())
                 rest = rest[size:]
                 sizes.append(size)
-                texts.append(text)
-            decoded = b"".join(texts).replace(SPACE_MARK.encode(), b" ")
-            self.known[word] = np.array(ids, "<u4").tobytes(), np.array(sizes, "<u4").tobytes(), decoded
+            self.known[word] = np.array(ids, "<u4").tobytes(), np.array(sizes, "<u4").tobytes()
 
     def encode(self, text: str) -> Encoded:
         """Encode a text, with begin and end ids; these two have empty spans."""
@@ -161,19 +157,31 @@ class PieceEncoder:
         found = [self.known[w] for w in words]
         ids = np.frombuffer(b"".join([f[0] for f in found]), "<u4")
         ends = np.frombuffer(b"".join([f[1] for f in found]), "<u4").cumsum(dtype=np.int64)
-        decoded = b"".join([f[2] for f in found])
-        if self.dummy_prefix or self.trim:
-            decoded = decoded.removeprefix(b" ")
         begins = np.concatenate(([0], ends[:-1])) if len(ends) else ends
         last = offsets[-1]
         return Encoded(
             np.concatenate(([self.begin], ids, [self.end])).astype("<u4"),
             np.concatenate(([0], offsets[begins], [last])),
             np.concatenate(([0], offsets[ends], [last])),
-            decoded,
         )
 
 
+class PieceDecoder:
+    """Turns lists of token ids back into texts."""
+
+    def __init__(self, model: bytes):
+        from sentencepiece import SentencePieceProcessor
+
+        self.library = SentencePieceProcessor(model_proto=model)
+
+    def decode(self, ids: np.ndarray | None) -> str | None:
+        """The text of ids; those outside the model count as its unknown id."""
+        if ids is None:
+            return None
+        known = np.where((ids >= 0) & (ids < self.library.vocab_size()), ids, self.library.unk_id())
+        return self.library.decode(known.tolist()) if len(known) else ""
+
+
 def _id_type(documents: DataFrame) -> pa.DataType:
     return pa.int64() if dict(documents.dtypes)["doc_id"] == "bigint" else pa.string()
 
@@ -198,6 +206,27 @@ def encode_documents(documents: DataFrame, model: bytes) -> DataFrame:
     return map_rows(documents.select("doc_id", "text"), schema, "text", task)
 
 
+def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
+    """``doc_id`` and the ``text`` that each row's ``ids`` stand for.
+
+    Begin, end and other control ids add nothing to it.  Null lists give null, empty ones an
+    empty text, and null ids and those outside the model the mark of an unknown piece.  Where
+    normalisation changed the source text, the normalised form comes back.
+    """
+    schema = pa.schema([("doc_id", _id_type(encoded)), ("text", pa.string())])
+    held: list[PieceDecoder] = []
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held or held.append(PieceDecoder(model))
+        for batch in batches:
+            lists = (x.values for x in batch.column("ids"))
+            texts = [held[0].decode(None if x is None else x.fill_null(-1).to_numpy()) for x in lists]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], schema=schema)
+
+    ids = F.col("ids").cast("array<long>").alias("ids")
+    return encoded.select("doc_id", ids).mapInArrow(task, from_arrow_schema(schema))
+
+
 def round_trip_digests(documents: DataFrame, model: bytes) -> DataFrame:
     """Encode and decode every text and keep digests, to compare tokenisations cheaply.
 
@@ -208,16 +237,17 @@ def round_trip_digests(documents: DataFrame, model: bytes) -> DataFrame:
         ("doc_id", _id_type(documents)), ("n_tokens", pa.int64()), ("ids_sha256", pa.string()),
         ("decoded_sha256", pa.string()), ("spanned_bytes", pa.int64()),
     ])
-    held: list[PieceEncoder] = []
+    held: list[tuple[PieceEncoder, PieceDecoder]] = []
 
     def task(part: pa.RecordBatch) -> dict:
-        held or held.append(PieceEncoder(model))
-        found = [held[0].encode(t or "") for t in part.column("text").to_pylist()]
+        held or held.append((PieceEncoder(model), PieceDecoder(model)))
+        encoder, decoder = held[0]
+        found = [encoder.encode(t or "") for t in part.column("text").to_pylist()]
         return {
             "doc_id": part.column("doc_id"),
             "n_tokens": [len(f.ids) for f in found],
             "ids_sha256": [hashlib.sha256(f.ids.tobytes()).hexdigest() for f in found],
-            "decoded_sha256": [hashlib.sha256(f.decoded).hexdigest() for f in found],
+            "decoded_sha256": [hashlib.sha256(decoder.decode(f.ids).encode()).hexdigest() for f in found],
             "spanned_bytes": [int((f.ends - f.begins).sum()) for f in found],
         }
 

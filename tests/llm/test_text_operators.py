@@ -140,6 +140,34 @@ def test_pieces_match_the_library(docs, tokenizer_dir):
         assert digests[doc_id].decoded_sha256 == hashlib.sha256(library.decode(ids).encode()).hexdigest()
         assert spans[doc_id].begins[1:] == [0, *spans[doc_id].ends[1:-1]][: len(ids) - 1]
         assert spans[doc_id].ends[-1] == len((text or "").encode())
+    decoded = by_id(pieces.decode_ids(pieces.encode_documents(docs(*ODD), model), model))
+    assert {i: r.text for i, r in decoded.items()} == {i: library.decode(spans[i].ids) for i, _ in ODD}
+
+
+def test_any_stored_ids_decode(spark, tokenizer_dir):
+    from sentencepiece import SentencePieceProcessor
+
+    with open(f"{tokenizer_dir}/piece_bpe_32k.model", "rb") as file:
+        model = file.read()
+    library = SentencePieceProcessor(model_proto=model)
+    euro = [library.piece_to_id(f"<0x{b:02X}>") for b in "€".encode()]
+    lists = [None, [], [library.bos_id()], euro, euro[:2], [*euro[1:], 400], [400, 500, 600], [library.unk_id()]]
+    table = spark.createDataFrame([*enumerate(lists), (90, [None, 400]), (91, [10**9, -5])], "doc_id long, ids array<long>")
+    found = {r.doc_id: r.text for r in pieces.decode_ids(table, model).collect()}
+    unknown = library.unk_id()
+    assert found == {
+        0: None, 1: "", **{i: library.decode(x) for i, x in enumerate(lists) if x},
+        90: library.decode([unknown, 400]), 91: library.decode([unknown, unknown]),
+    }
+    assert pieces.decode_ids(table.where("doc_id < 0"), model).count() == 0
+    assert pieces.round_trip_digests(table.selectExpr("doc_id", "'x' AS text").where("doc_id < 0"), model).count() == 0
+
+
+def test_filter_holds_every_key(spark):
+    keys = np.random.default_rng(3).integers(-(1 << 62), 1 << 62, 3000)
+    keys[:3] = -1, 0, toxicity.FILTER_BITS
+    bits = toxicity.key_filter(spark.createDataFrame([(int(k),) for k in keys[:2000]], "key long"))
+    assert toxicity.may_hold(bits, keys[:2000]).all() and toxicity.may_hold(bits, keys[2000:]).sum() < 5
 
 
 def test_character_map_matches_the_library():
