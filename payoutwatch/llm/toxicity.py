@@ -167,15 +167,14 @@ def class_weights(documents: DataFrame) -> Weights:
         with scratch(documents, "toxicity") as texts:
             counted = [steps.enter_context(scratch(pair_counts(texts, i, PASSES), "toxicity")) for i in range(PASSES)]
         pairs = reduce(DataFrame.union, counted)
-        counts = word_counts(pairs)
+        counts = steps.enter_context(scratch(word_counts(pairs), "toxicity"))
         in_ordinary, in_toxic = _likelihoods(counts, WORD_BACKOFF, (F.lit(1.0), F.lit(1.0)))
-        likelihoods = counts.select("word", in_ordinary.alias("in_ordinary"), in_toxic.alias("in_toxic"))
-        known = steps.enter_context(scratch(likelihoods, "toxicity"))
+        known = counts.select("word", in_ordinary.alias("in_ordinary"), in_toxic.alias("in_toxic"))
         alone = _telling(F.col("in_ordinary"), F.col("in_toxic"))
         both = _telling(*_likelihoods(pairs, PAIR_BACKOFF, (F.col("in_ordinary"), F.col("in_toxic"))))
         words = staged(known.select("word", alone.alias("word_weight")).where("word_weight <> 0"), "toxicity")
-        added = pairs.join(known, "word").select("pair", (both - alone).alias("pair_weight"))
-        telling = staged(added.where("pair_weight <> 0"), "toxicity")
+        added = [part.join(known, "word").select("pair", (both - alone).alias("pair_weight")) for part in counted]
+        telling = reduce(DataFrame.union, [staged(part.where("pair_weight <> 0"), "toxicity") for part in added])
     return Weights(words, telling, key_filter(words.select("word")), key_filter(telling.select("pair")))
 
 
