@@ -2,9 +2,12 @@
 
 A filter is a random direction and takes in the vectors whose cosine with it exceeds a
 bound; close vectors tend to share filters, so only vectors of one filter are compared.
-Directions are drawn independently and evenly over the sphere.  Any two vectors of equal
-cosine thus share filters with the same probability, whatever the data look like, and the
-exact size of two overlapping caps tells how many directions are needed.
+Directions come from random product codes: a book cuts the space at random into two halves
+and joins every codeword of one half with every codeword of the other.  A vector is scored
+against the codewords alone, and the pairs of them that exceed the bound are listed from
+these scores.  As every book is turned at random, each direction is even over the sphere.
+Any two vectors of equal cosine thus share the same number of filters on average, whatever
+the data look like, and the exact size of two overlapping caps tells how many are needed.
 """
 
 from __future__ import annotations
@@ -23,21 +26,32 @@ from payoutwatch.llm.common import numbered_groups, whole_groups
 from payoutwatch.operators.components import connected_components
 from payoutwatch.session import staged
 
-# Filters that a pair right at the similarity bound shares on average.  The number is
-# Poisson distributed, so exp(-SHARED) of such pairs, 1 in 22,000, share none.
-SHARED = 10
+# Filters that a pair right at the similarity bound shares on average.  In tables of up to 10
+# million rows, about 1 in 10,000 such pairs shares none; closer pairs share more.
+SHARED = 12
 # Least number of unrelated vectors that a filter takes in on average.
 CROWD = 1024
 # Vectors of one filter that a task compares with as many others at most, and how many at once.
 BLOCK_ROWS = 4096
 ROWS_AT_ONCE = 128
-DIRECTIONS_AT_ONCE = 1024
+# Independent product codes.  With few of them, a pair that lies badly to one misses many filters.
+BOOKS = 256
 
 
-def _directions(dimensions: int, at: int, count: int) -> np.ndarray:
-    """Random unit vectors, the same in every task."""
-    found = np.random.default_rng((dimensions, at)).standard_normal((count, dimensions), np.float32)
-    return found / np.linalg.norm(found, axis=1, keepdims=True)
+@lru_cache(None)
+def _book(dimensions: int, number: int, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Codewords of both halves of a random cut of the space, the same in every task.
+
+    A codeword of each half add up to a direction of unit length.
+    """
+    random = np.random.default_rng((dimensions, number))
+    axes = np.linalg.qr(random.standard_normal((dimensions, dimensions)))[0]
+    halves = []
+    for half in np.split(axes, [dimensions // 2]):
+        code = random.standard_normal((words, len(half)))
+        code *= math.sqrt(len(half) / dimensions) / np.linalg.norm(code, axis=1, keepdims=True)
+        halves.append((code @ half).astype(np.float32))
+    return halves[0], halves[1]
 
 
 def cap_share(bound: float, dimensions: int, angle: float = 0.0) -> float:
@@ -79,13 +93,19 @@ def exceeded_filters(vectors: np.ndarray, rows: int, similarity: float) -> list[
     # Zeros change no cosine; the density of cap_share needs four dimensions.
     vectors = np.pad(vectors, ((0, 0), (0, max(0, 4 - vectors.shape[1])))).astype(np.float32)
     bound, count = filter_plan(rows, vectors.shape[1], similarity)
-    found: list[list[np.ndarray]] = [[] for _ in vectors]
-    for at in range(0, count, DIRECTIONS_AT_ONCE):
-        scores = vectors @ _directions(vectors.shape[1], at, min(DIRECTIONS_AT_ONCE, count - at)).T
-        row, number = np.nonzero(scores >= bound)
-        for some, more in zip(found, np.split(number + at, np.searchsorted(row, np.arange(1, len(vectors))))):
-            some.append(more)
-    return [np.concatenate(some) for some in found]
+    if count == 1:
+        return [np.zeros(1, np.int64) for _ in vectors]
+    words = max(1, math.isqrt(count // BOOKS))
+    found: list[tuple[np.ndarray, np.ndarray]] = []
+    for number in range(math.ceil(count / words**2)):
+        ones, others = (vectors @ code.T for code in _book(vectors.shape[1], number, words))
+        # Only these codewords can exceed the bound, with the best of the other half.
+        row, one = np.nonzero(ones >= bound - others.max(axis=1, keepdims=True))
+        at, other = np.nonzero(ones[row, one][:, None] + others[row] >= bound)
+        found.append((row[at], (number * words + one[at]) * words + other))
+    row, number = (np.concatenate(part) for part in zip(*found))
+    order = np.argsort(row, kind="stable")
+    return np.split(number[order], np.searchsorted(row[order], np.arange(1, len(vectors))))
 
 
 def _share_earlier(ones: pa.ListArray, others: pa.ListArray) -> np.ndarray:

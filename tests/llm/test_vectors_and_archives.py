@@ -38,7 +38,31 @@ def test_pairs_at_the_bound_share_filters_in_large_tables(rows):
     other /= np.linalg.norm(other, axis=1, keepdims=True)
     filters = embedding_dedup.exceeded_filters(np.concatenate((one, 0.9 * one + math.sqrt(0.19) * other)), rows, 0.9)
     shared = [len(np.intersect1d(a, b)) for a, b in zip(filters[:500], filters[500:])]
-    assert min(shared) > 0 and 9 < np.mean(shared) < 11
+    assert min(shared) > 0 and abs(np.mean(shared) - embedding_dedup.SHARED) < 1
+
+
+def test_listed_filters_are_all_that_exceed_the_bound():
+    random = np.random.default_rng(2)
+    vectors = random.standard_normal((50, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    bound, count = embedding_dedup.filter_plan(5_000_000, 64, 0.9)
+    words = math.isqrt(count // embedding_dedup.BOOKS)
+    books = [embedding_dedup._book(64, b, words) for b in range(math.ceil(count / words**2))]
+    directions = np.concatenate([(ones[:, None] + others).reshape(-1, 64) for ones, others in books])
+    assert len(directions) >= count and np.allclose(np.linalg.norm(directions, axis=1), 1, atol=1e-5)
+    scores = vectors @ directions.T
+    for found, own in zip(embedding_dedup.exceeded_filters(vectors, 5_000_000, 0.9), scores):
+        assert (np.diff(found) > 0).all() and (own[found] > bound - 1e-5).all()
+        assert np.isin(np.flatnonzero(own > bound + 1e-5), found).all()
+
+
+def test_vector_tables_without_rows_or_with_further_columns(spark):
+    table = spark.createDataFrame(
+        [(1, [1.0, 0.0], 5, "a"), (2, [1.0, 0.01], 6, None), (3, None, None, "c")], "vec_id long, embedding array<float>, links long, first_id string"
+    )
+    found = embedding_dedup.near_duplicate_vectors(table).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+    assert embedding_dedup.near_duplicate_vectors(table.where("vec_id < 0")).count() == 0
 
 
 def test_crowded_filters_are_compared_in_blocks(spark):
