@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payoutwatch.llm.common import map_slices, slices
-from payoutwatch.session import scratch, staged
+from payoutwatch.session import release_shuffles, scratch, staged
 
 DISCOUNT = 0.75
 # Weight, in counts, of both classes together behind a word, and of the word behind a pair.
@@ -165,7 +165,10 @@ def class_weights(documents: DataFrame) -> Weights:
     """Evidence of each telling ``word``, and what a ``pair`` adds to that of its last word."""
     with ExitStack() as steps:
         with scratch(documents, "toxicity") as texts:
-            counted = [steps.enter_context(scratch(pair_counts(texts, i, PASSES), "toxicity")) for i in range(PASSES)]
+            counted = []
+            for passed in range(PASSES):
+                release_shuffles(documents.sparkSession)  # those of the step before
+                counted.append(steps.enter_context(scratch(pair_counts(texts, passed, PASSES), "toxicity")))
         pairs = reduce(DataFrame.union, counted)
         counts = steps.enter_context(scratch(word_counts(pairs), "toxicity"))
         in_ordinary, in_toxic = _likelihoods(counts, WORD_BACKOFF, (F.lit(1.0), F.lit(1.0)))
