@@ -85,18 +85,14 @@ def rolling_window_transactions(
     (scope, patron_id, window_end).  Duplicated rows each count and each appear.
     """
     bounded = window_bounds(amount_floor_filter(rows, params.min_amount), params.preceding_days)
-    rolling = (
-        rolling_daily(daily_totals(bounded, scope), params.preceding_days, scope)
-        .drop("window_start")
-        .where(F.col("window_end").isNotNull())
-    )
-    # A row without a timestamp has no day, so no row lies in its window: count 0, no total.
-    joined = attach_by_key(bounded, rolling, [*scope, "patron_id", "window_end"], "left")
+    # Rows without a timestamp have no day: they are totalled among themselves.
+    rolling = rolling_daily(daily_totals(bounded, scope), params.preceding_days, scope).drop("window_start")
+    joined = attach_by_key(bounded, rolling, [*scope, "patron_id", "window_end"])
     return joined.select(
         *METRIC_COLUMNS,
         "window_start",
         "window_end",
-        F.coalesce("window_count", F.lit(0)).cast("bigint").alias("window_count"),
+        "window_count",
         "window_amount",
         *scope,
     )

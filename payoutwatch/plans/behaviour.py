@@ -14,9 +14,12 @@ from payoutwatch.functions.columns import breach_condition, date_lit, day_of, mo
 from payoutwatch.plans.inputs import Tables
 from payoutwatch.plans.rule import case_rows, open_job_run
 from payoutwatch.session import materialize
+from payoutwatch.sources.reference import metric_definitions
 
 # A payout belongs to the session of the one before it if it comes at most this much later.
 SESSION_GAP_HOURS = 6
+# A cancelled credit pays back money fed in at most this long before it.
+PLAY_HOURS = 24
 # A rise counts from this score, which chance reaches in about 5% of steady series.
 RISE_SCORE = 1.224
 
@@ -74,6 +77,46 @@ def structured_payout_sessions(
     )
 
 
+def money_returned(rows: DataFrame, reach_hours: int = PLAY_HOURS) -> DataFrame:
+    """Cancelled credits with ``money_in``, what their patron fed into the device for them.
+
+    ``rows`` are ledger rows with ``is_cancelled``.  A credit takes the money fed in since the
+    patron's previous one on that device, at most ``reach_hours`` (up to 24) before it.  Each
+    day is looked at together with the one before, which hold all of that, so no task sorts
+    more than two days of a patron at a device.
+    """
+    place = ["property", "devid", "ptnid", "seen_on"]
+    day = day_of("lastmoddate")
+    moves = rows.where(F.col("is_cancelled") | (F.col("creditamt") != 0)).select(
+        "*", F.explode(F.array(day, F.date_add(day, 1))).alias("seen_on")
+    )
+    # Latest first, the least time so far is that of the next credit, at or after the row.
+    from_now_on = Window.partitionBy(*place).orderBy(F.desc("lastmoddate")).rangeBetween(Window.unboundedPreceding, 0)
+    moves = moves.withColumn("taken_at", F.min(F.when(F.col("is_cancelled"), F.col("lastmoddate"))).over(from_now_on))
+    in_reach = F.col("lastmoddate") >= F.col("taken_at") - F.make_dt_interval(hours=F.lit(reach_hours))
+    fed = F.sum(F.when(in_reach, F.col("creditamt"))).over(Window.partitionBy(*place, "taken_at"))
+    return moves.withColumn("money_in", fed.cast(MONEY_TOTAL)).where(F.col("is_cancelled") & (F.col("seen_on") == day)).drop(
+        "seen_on", "taken_at"
+    )
+
+
+def cancelled_credit_play(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """How much of the money fed into a device came back as a cancelled credit.
+
+    A share near 1 means that hardly anything was played, as when money is laundered.
+    """
+    tables = Tables(spark, tables_dir, settings.ledger_columns)
+    cancelling = metric_definitions(tables.metricdefs, ("cancel_credit_redeemed",)).select("dttypid", F.lit(True).alias("cancels"))
+    rows = tables.current_ledger("devid").dropna(subset=["transid", "ptnid", "devid", "lastmoddate"])
+    rows = rows.join(cancelling.distinct(), "dttypid", "left").withColumn(
+        "is_cancelled", F.coalesce(F.col("cancels") & (F.col("debitamt") > 0), F.lit(False))
+    )
+    return money_returned(rows).where("money_in > 0").select(
+        "property", "transid", "ptnid", "devid", F.col("lastmoddate").alias("redeemed_at"), "money_in",
+        F.col("debitamt").alias("amount"), (F.col("debitamt").cast("double") / F.col("money_in").cast("double")).alias("returned_share"),
+    )
+
+
 def lasting_rises(daily: DataFrame, first: dt.date, last: dt.date, least_score: float = RISE_SCORE) -> DataFrame:
     """The day from which each patron's daily totals rose for good, by cumulative sums.
 

@@ -34,3 +34,43 @@ SELECT ptnid AS patron_id, min(lastmoddate) AS started_at, max(lastmoddate) AS e
 FROM numbered GROUP BY ptnid, session HAVING count(*) >= 3 AND sum(debitamt) >= 1000.00"""
 
 PATRON_HISTORY_LOOKUP_SQL = f"SELECT * FROM {_newest_version('devtrans')} WHERE ptnid = 7000000001"
+
+SPLIT_IDENTITY_ALERTS_SQL = f"""WITH matches AS ({PATRON_IDENTITY_MATCHES_SQL}),
+groups AS (
+  SELECT patron_id, other_id AS member FROM matches UNION SELECT other_id, patron_id FROM matches
+  UNION SELECT patron_id, patron_id FROM matches UNION SELECT other_id, other_id FROM matches
+),
+payouts AS (
+  SELECT ptnid, transid, CAST(lastmoddate AS DATE) AS day, debitamt FROM {_newest_version("devtrans")} c
+  JOIN (SELECT DISTINCT metric, dttypid, trans_source FROM metricdefs) m ON c.dttypid = m.dttypid
+  WHERE c.dttypid IN (SELECT dttypid FROM devtranstype) AND debitamt >= 1000.00 AND ptnid IS NOT NULL AND lastmoddate IS NOT NULL
+),
+own AS (
+  SELECT g.patron_id, e.day, g.member, count(p.transid) AS n, sum(p.debitamt) AS amount
+  FROM groups g JOIN (SELECT DISTINCT ptnid, day FROM payouts) e ON g.patron_id = e.ptnid
+  JOIN payouts p ON p.ptnid = g.member AND p.day BETWEEN e.day - 6 AND e.day
+  GROUP BY ALL
+)
+SELECT patron_id, day AS window_end, count(*) AS patrons, CAST(sum(n) AS BIGINT) AS window_count,
+       CAST(sum(amount) AS DECIMAL(24,2)) AS window_amount
+FROM own GROUP BY patron_id, day
+HAVING ((sum(n) >= 3 AND sum(amount) > 5000.00) OR sum(amount) >= 10000.00)
+   AND NOT bool_or((n >= 3 AND amount > 5000.00) OR amount >= 10000.00)"""
+
+CANCELLED_CREDIT_PLAY_SQL = f"""WITH c AS (
+  SELECT *, debitamt > 0 AND dttypid IN (SELECT dttypid FROM metricdefs WHERE metric = 'cancel_credit_redeemed') AS cancelled
+  FROM {_newest_version("devtrans")} WHERE transid IS NOT NULL AND ptnid IS NOT NULL AND devid IS NOT NULL AND lastmoddate IS NOT NULL
+),
+credits AS (
+  SELECT *, (SELECT max(p.lastmoddate) FROM c p WHERE p.cancelled AND p.property = k.property AND p.devid = k.devid
+             AND p.ptnid = k.ptnid AND p.lastmoddate < k.lastmoddate) AS previous
+  FROM c k WHERE cancelled
+)
+SELECT *, CAST(amount AS DOUBLE) / CAST(money_in AS DOUBLE) AS returned_share FROM (
+  SELECT k.property, k.transid, k.ptnid, k.devid, k.lastmoddate AS redeemed_at, k.debitamt AS amount,
+         CAST(sum(i.creditamt) AS DECIMAL(24,2)) AS money_in
+  FROM credits k JOIN c i ON i.property = k.property AND i.devid = k.devid AND i.ptnid = k.ptnid
+   AND i.lastmoddate BETWEEN k.lastmoddate - INTERVAL 24 HOUR AND k.lastmoddate
+   AND (k.previous IS NULL OR i.lastmoddate > k.previous)
+  GROUP BY ALL)
+WHERE money_in > 0"""

@@ -8,12 +8,14 @@ import math
 import os
 import random
 import statistics
+from decimal import Decimal
 
 import duckdb
 import numpy as np
 import pytest
 
 from oracle import assert_same_rows
+from payoutwatch.config import RuleParams
 from payoutwatch.operators import names, ranking
 from payoutwatch.plans import behaviour, history, identity, investigation_sql, network, rule_sql
 from payoutwatch.plans.inputs import Tables
@@ -24,7 +26,9 @@ START = dt.datetime(2025, 3, 1)
 @pytest.mark.parametrize("tables", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job, sql", [
     (identity.patron_identity_matches, investigation_sql.PATRON_IDENTITY_MATCHES_SQL),
+    (identity.split_identity_alerts, investigation_sql.SPLIT_IDENTITY_ALERTS_SQL),
     (behaviour.structured_payout_sessions, investigation_sql.STRUCTURED_PAYOUT_SESSIONS_SQL),
+    (behaviour.cancelled_credit_play, investigation_sql.CANCELLED_CREDIT_PLAY_SQL),
 ])
 def test_matches_reference_sql(spark, data_dir, job, sql, tables):
     tables = os.path.join(data_dir, tables)
@@ -215,3 +219,35 @@ def test_history_lookup_reads_what_was_written_once(spark, data_dir):
     first, second = (history.patron_history_lookup(spark, tables) for _ in range(2))
     assert first.inputFiles() == second.inputFiles()
     assert_same_rows(second, tables, investigation_sql.PATRON_HISTORY_LOOKUP_SQL)
+
+
+def test_money_returned_as_in_a_direct_sum(spark):
+    r = random.Random(11)
+    hours = [r.choice((r.random() * 90, r.randrange(90))) for _ in range(400)]
+    rows = [(k, r.choice("ab"), r.randrange(2), r.randrange(2), START + dt.timedelta(hours=h), r.choice((None, 0, 5, 70)), r.random() < 0.2)
+            for k, h in enumerate(hours)]
+    # A credit exactly 24 hours after the money, and two credits of one instant.
+    rows += [(1000, "c", 1, 1, START, 9, False), *((1001 + k, "c", 1, 1, START + dt.timedelta(hours=24), 0, True) for k in range(2))]
+    frame = spark.createDataFrame(
+        rows, "transid long, property string, devid long, ptnid long, lastmoddate timestamp_ntz, creditamt int, is_cancelled boolean"
+    )
+    found = {m.transid: m.money_in for m in behaviour.money_returned(frame).collect()}
+    expected = {}
+    for i, *place, at, _, cancelled in rows:
+        if cancelled:
+            here = [x for x in rows if list(x[1:4]) == place and x[4] <= at]
+            since = max((x[4] for x in here if x[6] and x[4] < at), default=dt.datetime.min)
+            expected[i] = sum(x[5] or 0 for x in here if x[4] > since and x[4] >= at - dt.timedelta(hours=24))
+    assert {i: m or 0 for i, m in found.items()} == expected
+    assert found[1001] == found[1002] == 9
+
+
+def test_numbers_of_one_person_breach_only_together(spark):
+    # Made-up patrons: 1, 2 and 3 belong together; 4 breaches alone, so 5 gives no alert; 6 and 7 are a week apart.
+    day = START.date()
+    later = day + dt.timedelta(days=6)
+    rows = [(1, day, 1, 2000), (2, day, 1, 2000), (3, later, 1, 2000), (4, day, 1, 10000), (5, day, 1, 1000), (6, day, 2, 4000), (7, day + dt.timedelta(days=7), 2, 4000)]
+    daily = spark.createDataFrame(rows, "patron_id long, day date, payouts long, amount int")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (4, 5), (6, 7)], "patron_id long, other_id long")
+    rule = RuleParams("20", 6, Decimal(1000), 3, Decimal(5000), Decimal(10000), 7)
+    assert [tuple(a) for a in identity.split_alerts(daily, pairs, rule).collect()] == [(3, later, 3, 3, Decimal(6000))]
