@@ -13,7 +13,7 @@ nothing, so documents send on only those that may carry a weight.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from functools import reduce
 from typing import NamedTuple
@@ -34,6 +34,12 @@ WORD_BACKOFF = 5.0
 PAIR_BACKOFF = 20.0
 # Log-likelihood ratios up to this size come from topic and language and count as none.
 INDIFFERENT = 1.0
+# A pair found up to FEW times tells nothing if its last word's ratio is at most NEAR.  At least
+# one of the word's two ratios is 1 or more, so the other is exp(-NEAR) or more, and the pair's
+# own counts move the logarithm by at most log(1 + FEW / (PAIR_BACKOFF * exp(-NEAR))) +
+# log(1 + FEW / PAIR_BACKOFF), which is less than INDIFFERENT - NEAR.
+FEW = 4
+NEAR = 0.5
 # Labelled documents from which the evidence's two weights are fitted: so many, or a share
 # of all if that is less.
 CALIBRATION_ROWS = 20_000
@@ -82,29 +88,39 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[place >> 3] >> (place & 7)) & 1 == 1
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``toxic`` of labelled documents; most texts without a label aren't shuffled."""
-    bits = key_filter(labels.select(F.xxhash64("doc_id")))
+def possible_members(keys: DataFrame) -> tuple[np.ndarray, Callable[[Column], Column]]:
+    """A filter for ``keys``, as bits and as a test of a column."""
+    bits = key_filter(keys)
 
     @F.pandas_udf("boolean")
-    def may_be_labelled(keys: pd.Series) -> pd.Series:
-        return pd.Series(may_hold(bits, keys.to_numpy()))
+    def may_be_one(found: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(bits, found.to_numpy()))
+
+    return bits, may_be_one
 
+
+def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text`` and ``toxic`` of labelled documents; most texts without a label aren't shuffled."""
+    _, may_be_labelled = possible_members(labels.select(F.xxhash64("doc_id")))
     # Labels grow with the corpus, so they are never sent to every task.
     found = documents.where(may_be_labelled(F.xxhash64("doc_id"))).join(labels.hint("merge"), "doc_id")
     return found.select("text", F.col("toxic").cast("int").alias("toxic"))
 
 
-def pair_counts(documents: DataFrame, passed: int = 0, passes: int = 1) -> DataFrame:
+def pair_counts(
+    documents: DataFrame, passed: int = 0, passes: int = 1, last_words: np.ndarray | None = None
+) -> DataFrame:
     """How often each word ``pair`` stands in ordinary and in toxic texts, with its last ``word``.
 
-    Of several ``passes``, each counts other pairs.
+    Of several ``passes``, each counts other pairs.  With a filter of ``last_words``, only
+    pairs that it lets through are counted.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, "text")):
             word, pair, text = _pairs(part.column("text").to_pylist())
-            own = np.flatnonzero((pair >> 32) % passes == passed)
+            counted = (pair >> 32) % passes == passed
+            own = np.flatnonzero(counted if last_words is None else counted & may_hold(last_words, word))
             word, pair, text = word[own], pair[own], text[own]
             toxic = part.column("toxic").to_numpy()[text] > 0
             pairs, first, at = np.unique(pair, return_index=True, return_inverse=True)
@@ -128,19 +144,22 @@ def word_counts(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _likelihoods(counts: DataFrame, backoff: float, shorter: tuple[Column, Column]) -> tuple[Column, Column]:
+def _totals(counts: DataFrame) -> np.ndarray:
+    return np.array([n or 0 for n in counts.agg(F.sum("ordinary"), F.sum("toxic")).first()])
+
+
+def _likelihoods(totals: np.ndarray, backoff: float, shorter: tuple[Column, Column]) -> tuple[Column, Column]:
     """Likelihood of an expression in each class, as a ratio to its likelihood in both.
 
     The discounted count in the class is held against its share of the count in both, with
     ``backoff`` further counts at the ratio of the shorter expression.  What both classes lose
-    by the discount is dealt out by their shares.
+    by the discount is dealt out by their shares.  ``totals`` are all counts of each class.
     """
-    sums = [n or 0 for n in counts.agg(F.sum("ordinary"), F.sum("toxic")).first()]
     names = ("ordinary", "toxic")
     lost = sum(F.least(F.col(c), F.lit(DISCOUNT)) for c in names)
 
     def ratio(c: int) -> Column:
-        share = sums[c] / max(1, sum(sums))
+        share = float(totals[c] / max(1, totals.sum()))
         count = F.greatest(F.col(names[c]) - DISCOUNT, F.lit(0.0)) + lost * share
         return (count + backoff * shorter[c]) / ((F.col("ordinary") + F.col("toxic")) * share + backoff)
 
@@ -162,22 +181,40 @@ class Weights(NamedTuple):
 
 
 def class_weights(documents: DataFrame) -> Weights:
-    """Evidence of each telling ``word``, and what a ``pair`` adds to that of its last word."""
+    """Evidence of each telling ``word``, and what a ``pair`` adds to that of its last word.
+
+    Most pairs are rare and end in words that tell nothing.  They are counted for the words'
+    sake, one share of all pairs after another, and not kept.  Once the words are known, the
+    pairs that end in telling words, or nearly telling ones, are counted again.
+    """
     with ExitStack() as steps:
-        with scratch(documents, "toxicity") as texts:
-            counted = []
-            for passed in range(PASSES):
-                release_shuffles(documents.sparkSession)  # those of the step before
-                counted.append(steps.enter_context(scratch(pair_counts(texts, passed, PASSES), "toxicity")))
-        pairs = reduce(DataFrame.union, counted)
-        counts = steps.enter_context(scratch(word_counts(pairs), "toxicity"))
-        in_ordinary, in_toxic = _likelihoods(counts, WORD_BACKOFF, (F.lit(1.0), F.lit(1.0)))
+
+        def kept(table: DataFrame) -> DataFrame:
+            return steps.enter_context(scratch(table, "toxicity"))
+
+        texts = kept(documents)
+        by_share, frequent, totals = [], [], np.zeros(2)
+        for passed in range(PASSES):
+            release_shuffles(documents.sparkSession)  # those of the step before
+            with scratch(pair_counts(texts, passed, PASSES), "toxicity") as pairs:
+                by_share.append(kept(word_counts(pairs)))
+                frequent.append(kept(pairs.where(F.col("ordinary") + F.col("toxic") > FEW)))
+                totals += _totals(pairs)
+        counts = kept(reduce(DataFrame.union, by_share).groupBy("word").agg(
+            F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")
+        ))
+        in_ordinary, in_toxic = _likelihoods(_totals(counts), WORD_BACKOFF, (F.lit(1.0), F.lit(1.0)))
         known = counts.select("word", in_ordinary.alias("in_ordinary"), in_toxic.alias("in_toxic"))
         alone = _telling(F.col("in_ordinary"), F.col("in_toxic"))
-        both = _telling(*_likelihoods(pairs, PAIR_BACKOFF, (F.col("in_ordinary"), F.col("in_toxic"))))
         words = staged(known.select("word", alone.alias("word_weight")).where("word_weight <> 0"), "toxicity")
-        added = [part.join(known, "word").select("pair", (both - alone).alias("pair_weight")) for part in counted]
-        telling = reduce(DataFrame.union, [staged(part.where("pair_weight <> 0"), "toxicity") for part in added])
+
+        near = known.where(F.abs(F.log("in_toxic") - F.log("in_ordinary")) > NEAR).select("word")
+        near_bits, may_be_near = possible_members(near)
+        others = reduce(DataFrame.union, frequent).where(~may_be_near("word"))
+        pairs = kept(pair_counts(texts, last_words=near_bits).union(others))
+        both = _telling(*_likelihoods(totals, PAIR_BACKOFF, (F.col("in_ordinary"), F.col("in_toxic"))))
+        added = pairs.join(known, "word").select("pair", (both - alone).alias("pair_weight"))
+        telling = staged(added.where("pair_weight <> 0"), "toxicity")
     return Weights(words, telling, key_filter(words.select("word")), key_filter(telling.select("pair")))
 
 
