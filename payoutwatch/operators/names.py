@@ -63,22 +63,25 @@ def _thirds(form: Column, length: Column, reach: int = 0) -> Column:
 def close_forms(forms: DataFrame) -> DataFrame:
     """Pairs of different texts of column ``form`` at most two edits apart: ``one``, ``other``, ``edits``.
 
-    Only texts with a common key are compared, and each pair is verified.
+    Only texts with a common key are compared, and each pair is verified.  A text has up to
+    hundreds of keys, so its hash goes with them in its place.
     """
-    form, n = F.col("form"), F.length("form")
-    short = forms.where(n <= SHORT + EDITS).select("form", F.explode(_without_characters(form)).alias("key"))
+    form, n, hashed = F.col("form"), F.length("form"), F.xxhash64("form")
+    short = forms.where(n <= SHORT + EDITS).select(hashed.alias("text"), F.explode(_without_characters(form)).alias("key"))
     long = forms.where(n > SHORT)
-    own = long.select("form", F.explode(_thirds(form, n)).alias("key"))
+    own = long.select(hashed.alias("text"), F.explode(_thirds(form, n)).alias("key"))
     lengths = long.select("form", F.explode(F.sequence(n - EDITS, n + EDITS)).alias("length"))
-    near = lengths.select("form", F.explode(_thirds(form, F.col("length"), EDITS)).alias("key"))
+    near = lengths.select(hashed.alias("text"), F.explode(_thirds(form, F.col("length"), EDITS)).alias("key"))
 
     def meeting(ones: DataFrame, others: DataFrame) -> DataFrame:
-        return ones.withColumnRenamed("form", "one").join(others.withColumnRenamed("form", "other"), "key")
+        # Spark estimates sizes before the keys are made, so it would take a large side for a small one to broadcast.
+        return ones.withColumnRenamed("text", "a").join(others.withColumnRenamed("text", "b").hint("merge"), "key")
 
-    pairs = meeting(short, short).where("one < other").union(meeting(own, near).where("one <> other"))
-    pairs = pairs.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
-    pairs = pairs.where(F.levenshtein("one", "other", EDITS) >= 0).distinct()
-    return pairs.withColumn("edits", F.levenshtein("one", "other"))
+    pairs = meeting(short, short).where("a < b").union(meeting(own, near).where("a <> b"))
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    ones, others = (forms.select(hashed.alias(h), form.alias(f)) for h, f in (("a", "one"), ("b", "other")))
+    pairs = pairs.join(ones, "a").join(others, "b").select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
+    return pairs.withColumn("edits", F.levenshtein("one", "other", EDITS)).where("edits >= 0")
 
 
 def matching_names(directory: DataFrame) -> DataFrame:
@@ -91,7 +94,9 @@ def matching_names(directory: DataFrame) -> DataFrame:
     names = staged(
         known.select("patron_id", comparison_forms("customer_name").alias("form")).where("form <> ''").distinct(), "names"
     )
-    forms = names.select("form").distinct()
+    # A few bytes of names make many keys, so Spark mustn't merge these partitions by their size.
+    tasks = int(directory.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    forms = names.select("form").repartition(tasks, "form").distinct()
     close = close_forms(forms).union(forms.select("form", "form", F.lit(0)))
     ones, others = (names.select(F.col("patron_id").alias(p), F.col("form").alias(f)) for p, f in (("a", "one"), ("b", "other")))
     pairs = ones.join(close, "one").join(others, "other").where("a <> b")

@@ -251,3 +251,12 @@ def test_numbers_of_one_person_breach_only_together(spark):
     pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (4, 5), (6, 7)], "patron_id long, other_id long")
     rule = RuleParams("20", 6, Decimal(1000), 3, Decimal(5000), Decimal(10000), 7)
     assert [tuple(a) for a in identity.split_alerts(daily, pairs, rule).collect()] == [(3, later, 3, 3, Decimal(6000))]
+
+
+def test_the_keys_of_names_are_never_broadcast(spark, tmp_path):
+    # A small file of short names has hundreds of keys for each.
+    spark.createDataFrame([("ann lee",), ("ann leigh",), ("anne lee",)], "form string").write.parquet(str(tmp_path / "forms"))
+    close = names.close_forms(spark.read.parquet(str(tmp_path / "forms")))
+    plan = close._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [key" in plan and "HashJoin [key" not in plan
+    assert [tuple(r) for r in close.collect()] == [("ann lee", "anne lee", 1)]
