@@ -245,12 +245,16 @@ def streaming_duplicate_drop(
     sink = f"{root}/rows"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch.dropDuplicates(LEDGER_NAMES))
-        dates = [r[0] for r in rows.select("load_date").distinct().collect()]
+        rows = batch.dropDuplicates(LEDGER_NAMES)
         written = _read_or_none(spark, sink)
         if written is not None:
+            dates = [r[0] for r in batch.select("load_date").distinct().collect()]
             earlier = written.where(F.col("load_date").isin(dates) & (F.col("batch_id") != batch_id))
-            rows = null_safe_anti_join(rows, typed_ledger(earlier), LEDGER_NAMES)
+            known = [r[0] for r in earlier.select("load_date").distinct().collect()]
+            if known:  # rows of other load dates have no copies there and aren't shuffled again
+                late = F.coalesce(F.col("load_date").isin(known), F.lit(False))
+                new = null_safe_anti_join(rows.where(late), typed_ledger(earlier), LEDGER_NAMES)
+                rows = rows.where(~late).unionByName(new)
         _overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), sink, "load_date", "batch_id")
 
     run_stream(ledger_file_stream(spark, landing, files_per_trigger), handle, f"{root}/_checkpoint")

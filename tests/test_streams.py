@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections import Counter
+from decimal import Decimal
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -96,3 +97,25 @@ def test_cases_wait_for_all_files_of_a_date(spark, data_dir, tmp_path):
     assert expected and _counted(alerts) == expected
     stored = {r[0] for r in spark.read.parquet(f"{root}/case_store/case").select("case_hash").collect()}
     assert stored == {r.case_hash for r in alerts.collect() if r.case_hash}
+
+
+def _rows(spark, *rows):
+    """Invented ledger rows: transid, debitamt, paperrefnum, event day and load date in April 2025."""
+    return spark.createDataFrame(
+        [(i, 1, 1, None, Decimal(amount), 1, None, ref, None, dt.datetime(2025, 4, day), "P1", dt.date(2025, 4, loaded))
+         for i, amount, ref, day, loaded in rows],
+        ledger_stream.LEDGER_SCHEMA,
+    )
+
+
+@pytest.mark.parametrize("job", [ledger_stream.streaming_duplicate_drop])
+def test_a_batch_is_written_to_its_tables_alone(spark, tmp_path, monkeypatch, job):
+    def written_elsewhere(df):
+        raise AssertionError("the batch is written once more")
+
+    monkeypatch.setattr(ledger_stream, "materialize", written_elsewhere)
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "state")
+    _land(_rows(spark, (1, 10, "a", 1, 2), (1, 10, "a", 1, 2), (2, 20, "b", 1, 2)), landing)
+    job(spark, landing, root)
+    _land(_rows(spark, (1, 10, "a", 1, 2), (3, 30, "c", 2, 3)), landing)
+    assert sorted(r.transid for r in job(spark, landing, root).collect()) == [1, 2, 3]
