@@ -82,53 +82,69 @@ class VersionLog:
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
 
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch's valid and invalid rows under its batch id."""
+    def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Write one micro-batch's valid and invalid rows under its batch id; returns them as logged."""
         rows = typed_ledger(batch).withColumn("batch_id", F.lit(batch_id))
         _overwrite_partitions(valid_rows(rows), self.log_path, "load_date", "batch_id")
         _overwrite_partitions(quarantined_rows(rows), self.quarantine_path, "load_date", "batch_id")
+        return self.ledger(batches=F.col("batch_id") == batch_id)
 
-    def versions(self, first_load: dt.date | None = None, last_load: dt.date | None = None) -> DataFrame:
+    def versions(
+        self, first_load: dt.date | None = None, last_load: dt.date | None = None, batches: Column | None = None
+    ) -> DataFrame:
         """Valid versions appended so far (a replayed batch appears once), optionally
-        only those of a span of load dates."""
+        only those of a span of load dates or of the ``batches`` for which a condition holds."""
         logged = _read_or_none(self.spark, self.log_path)
         if logged is None:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return _load_span(logged, first_load, last_load).select(*LEDGER_NAMES)
+        return _load_span(logged, first_load, last_load, batches).select(*LEDGER_NAMES)
 
     def current(self) -> DataFrame:
         """The newest version of every valid transaction in the log."""
         return versions.latest_by_primary_key(self.versions())
 
-    def quarantine(self, first_load: dt.date | None = None, last_load: dt.date | None = None) -> DataFrame:
+    def quarantine(
+        self, first_load: dt.date | None = None, last_load: dt.date | None = None, batches: Column | None = None
+    ) -> DataFrame:
         logged = _read_or_none(self.spark, self.quarantine_path)
         if logged is None:
             return self.spark.createDataFrame([], LEDGER_SCHEMA).withColumn("reason", F.lit(None).cast("string"))
-        return _load_span(logged, first_load, last_load).select(*LEDGER_NAMES, "reason")
+        return _load_span(logged, first_load, last_load, batches).select(*LEDGER_NAMES, "reason")
 
-    def ledger(self, valid_only: bool = False) -> DataFrame:
-        return self.versions() if valid_only else self.all_rows()
+    def ledger(self, valid_only: bool = False, batches: Column | None = None) -> DataFrame:
+        return self.versions(batches=batches) if valid_only else self.all_rows(batches=batches)
 
-    def changed_days(self, batch: DataFrame, valid_only: bool = False) -> list[dt.date | None]:
+    def changed_days(
+        self, batch: DataFrame, valid_only: bool = False, batch_id: int | None = None
+    ) -> list[dt.date | None]:
         """The event days whose current rows a logged batch may have changed.
 
         These are the days of its rows and of all other versions of the same transactions.
-        Only keys and times of the log are read.
+        Only keys and times of the log are read, and with ``batch_id`` only those of other
+        batches.  Keys are compared by hash: one that meets another adds a day at worst.
         """
         batch = valid_rows(batch) if valid_only else batch
-        keys = batch.where(F.col("transid").isNotNull()).select(*KEY).distinct()
-        versions_of_keys = self.ledger(valid_only).select(*KEY, "lastmoddate").join(keys, [*KEY], "left_semi")
-        times = versions_of_keys.union(batch.where(F.col("transid").isNull()).select(*KEY, "lastmoddate"))
-        days = [r["day"] for r in times.select(day_of("lastmoddate").alias("day")).distinct().collect()]
+        others = None if batch_id is None else F.col("batch_id") != batch_id
+        key, day = F.xxhash64(*KEY).alias("key"), day_of("lastmoddate").alias("day")
+        keyed = F.col("transid").isNotNull()
+        versions_of_keys = self.ledger(valid_only, others).where(keyed).select(key, day).join(
+            batch.where(keyed).select(key), "key", "left_semi"
+        )
+        days = [r["day"] for r in versions_of_keys.select("day").union(batch.select(day)).distinct().collect()]
         return sorted(days, key=lambda d: (d is None, d))
 
-    def current_on(self, days: list[dt.date | None], valid_only: bool = False) -> DataFrame:
+    def current_on(
+        self, days: list[dt.date | None], valid_only: bool = False, details: Column | None = None
+    ) -> DataFrame:
         """Current rows of the given event days, with their ``day``; None stands for undated rows.
 
         A newer version is never dated earlier, so older rows of the log aren't read.  Rows
-        without a transaction id count each time they arrived.
+        without a transaction id count each time they arrived.  With a condition ``details``,
+        other rows lack the columns after ``debitamt`` (see ``versions.details_of``).
         """
         ledger, dated = self.ledger(valid_only), [d for d in days if d is not None]
+        if details is not None:
+            ledger = versions.details_of(ledger, details)
         first = date_lit(min(dated, default=dt.date.max)).cast("timestamp_ntz")
         current = versions.latest_by_primary_key(ledger.where(F.col("lastmoddate") >= first)).where(
             day_of("lastmoddate").isin(dated) if dated else F.lit(False)
@@ -140,14 +156,20 @@ class VersionLog:
             current = current.unionByName(newest.where(F.col("lastmoddate").isNull()))
         return current.withColumn("day", day_of("lastmoddate"))
 
-    def all_rows(self, first_load: dt.date | None = None, last_load: dt.date | None = None) -> DataFrame:
+    def all_rows(
+        self, first_load: dt.date | None = None, last_load: dt.date | None = None, batches: Column | None = None
+    ) -> DataFrame:
         """Valid and quarantined rows alike, in ledger columns."""
-        return self.versions(first_load, last_load).unionByName(
-            self.quarantine(first_load, last_load).drop("reason")
+        return self.versions(first_load, last_load, batches).unionByName(
+            self.quarantine(first_load, last_load, batches).drop("reason")
         )
 
 
-def _load_span(df: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
+def _load_span(
+    df: DataFrame, first: dt.date | None, last: dt.date | None, batches: Column | None = None
+) -> DataFrame:
+    if batches is not None:
+        df = df.where(batches)
     if first is not None:
         df = df.where(F.col("load_date") >= date_lit(first))
     if last is not None:
@@ -222,9 +244,7 @@ def ledger_stream_ingest(
     target = f"{root}/target"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(typed_ledger(batch))
-        log.append(batch, batch_id)
-        days = log.changed_days(batch, valid_only=True)
+        days = log.changed_days(log.append(batch, batch_id), valid_only=True, batch_id=batch_id)
         if days:
             _overwrite_days(log.current_on(days, valid_only=True), target, "day", days)
 

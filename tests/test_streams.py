@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from payoutwatch.operators.versions import latest_by_primary_key
 from payoutwatch.plans.backfill import backfill_case_rows
@@ -108,7 +109,7 @@ def _rows(spark, *rows):
     )
 
 
-@pytest.mark.parametrize("job", [ledger_stream.streaming_duplicate_drop])
+@pytest.mark.parametrize("job", [ledger_stream.ledger_stream_ingest, ledger_stream.streaming_duplicate_drop])
 def test_a_batch_is_written_to_its_tables_alone(spark, tmp_path, monkeypatch, job):
     def written_elsewhere(df):
         raise AssertionError("the batch is written once more")
@@ -119,3 +120,13 @@ def test_a_batch_is_written_to_its_tables_alone(spark, tmp_path, monkeypatch, jo
     job(spark, landing, root)
     _land(_rows(spark, (1, 10, "a", 1, 2), (3, 30, "c", 2, 3)), landing)
     assert sorted(r.transid for r in job(spark, landing, root).collect()) == [1, 2, 3]
+
+
+def test_versions_compare_alike_without_the_details_of_small_payouts(spark, tmp_path):
+    log = ledger_stream.VersionLog(spark, str(tmp_path / "state"))
+    log.append(_rows(spark, (1, 900, "z", 1, 2), (1, 2000, "a", 1, 2), (2, 2000, "y", 1, 2), (2, 2000, "x", 1, 2), (3, 10, "w", 1, 2)), 0)
+    batch = log.append(_rows(spark, (3, 5000, "v", 3, 4)), 1)
+    days = log.changed_days(batch, batch_id=1)
+    assert days == log.changed_days(batch) == [dt.date(2025, 4, 1), dt.date(2025, 4, 3)]
+    found = log.current_on(days, details=F.col("debitamt") >= 1000).select("transid", "debitamt", "paperrefnum")
+    assert sorted(map(tuple, found.collect())) == [(1, Decimal(900), None), (2, Decimal(2000), "x"), (3, Decimal(5000), "v")]
