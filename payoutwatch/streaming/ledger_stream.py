@@ -300,13 +300,11 @@ def streaming_property_daily_totals(
     totals_path = f"{root}/totals"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(typed_ledger(batch))
-        log.append(batch, batch_id)
-        days = [d for d in log.changed_days(batch) if d is not None]
+        days = [d for d in log.changed_days(log.append(batch, batch_id), batch_id=batch_id) if d is not None]
         if not days:
             return
-        payouts = log.current_on(days).drop("day").join(defs, "dttypid")
-        _overwrite_days(materialize(summarize(payouts)), totals_path, "day", days)
+        payouts = log.current_on(days, details=F.lit(False)).drop("day").join(defs, "dttypid")
+        _overwrite_days(summarize(payouts), totals_path, "day", days)
 
     run_stream(ledger_file_stream(spark, landing, files_per_trigger), handle, f"{root}/_checkpoint")
     totals = _read_days(spark, totals_path)
