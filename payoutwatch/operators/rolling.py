@@ -13,18 +13,20 @@ from __future__ import annotations
 from decimal import Decimal
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payoutwatch.config import METRIC_COLUMNS, MONEY_TOTAL, RuleParams
 from payoutwatch.functions.columns import day_of, money_lit
 
 
+def reaches_floor(amount: str, min_amount: Decimal | None) -> Column:
+    """Whether amount >= F, compared as decimals; NULL amounts fail, also without a floor."""
+    return F.col(amount).isNotNull() if min_amount is None else F.col(amount) >= money_lit(min_amount)
+
+
 def amount_floor_filter(rows: DataFrame, min_amount: Decimal | None) -> DataFrame:
-    """Rows with amount >= F, compared as decimals; NULL amounts fail, also without a floor."""
-    if min_amount is None:
-        return rows.where(F.col("amount").isNotNull())
-    return rows.where(F.col("amount") >= money_lit(min_amount))
+    return rows.where(reaches_floor("amount", min_amount))
 
 
 def window_bounds(rows: DataFrame, preceding_days: int) -> DataFrame:

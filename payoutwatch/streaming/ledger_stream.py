@@ -334,9 +334,7 @@ def streaming_rolling_window_transactions(
     out_path = f"{root}/rolling"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(typed_ledger(batch))
-        log.append(batch, batch_id)
-        changed = log.changed_days(batch)
+        changed = log.changed_days(log.append(batch, batch_id), batch_id=batch_id)
         if not changed:
             return
         dated = [d for d in changed if d is not None]
@@ -344,7 +342,8 @@ def streaming_rolling_window_transactions(
         reach = sorted({e - dt.timedelta(days=k) for e in ends for k in range(n + 1)})
         undated = None in changed
         source_days = reach + ([None] if undated else [])
-        rows = metrics.metric_rows(log.current_on(source_days).drop("day"), defs, types)
+        payouts = rolling.reaches_floor("debitamt", params.min_amount)
+        rows = metrics.metric_rows(log.current_on(source_days, details=payouts).drop("day"), defs, types)
         result = rolling.rolling_window_transactions(rows, params).where(_in_days_column("window_end", ends, undated))
         _overwrite_days(materialize(result), out_path, "window_end", ends + ([None] if undated else []))
 
