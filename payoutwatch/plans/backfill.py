@@ -21,7 +21,7 @@ from payoutwatch.config import DEFAULT_SETTINGS, LOAD_BUFFER_DAYS, METRIC_COLUMN
 from payoutwatch.functions.columns import date_lit, day_of
 from payoutwatch.functions.hashing import set_digests
 from payoutwatch.operators import cases, metrics, versions
-from payoutwatch.operators.rolling import amount_floor_filter
+from payoutwatch.operators.rolling import amount_floor_filter, reaches_floor
 from payoutwatch.plans.inputs import Tables
 from payoutwatch.plans.rule import open_job_run, case_rows, store_cases
 from payoutwatch.session import dataset_tag, work_path
@@ -75,7 +75,8 @@ def backfill_payouts(
 
     ``ledger`` replaces the table's ledger, e.g. with the rows a stream has seen so far.
     """
-    dated = with_run_dates(tables.ledger if ledger is None else ledger, params, first, last)
+    ledger = tables.ledger if ledger is None else ledger
+    dated = with_run_dates(versions.details_of(ledger, reaches_floor("debitamt", params.min_amount)), params, first, last)
     defs = metric_definitions(tables.metricdefs, RULE_METRICS)
     rows = metrics.metric_rows(dated, defs, tables.types, ("_runs_from", "_runs_to"))
     return amount_floor_filter(rows, params.min_amount).select(

@@ -406,9 +406,7 @@ def streaming_case_alerts(
         spark.createDataFrame([(last,)], "last_date date").write.mode("append").parquet(progress_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(typed_ledger(batch))
-        log.append(batch, batch_id)
-        arrived = _day_list(batch.select(F.col("load_date").alias("day")))
+        arrived = _day_list(log.append(batch, batch_id).select(F.col("load_date").alias("day")))
         if arrived:
             done = evaluated_to()
             newest = newest_waiting(done)
