@@ -169,12 +169,35 @@ def payout_change_points(spark: SparkSession, tables_dir: str, settings: JobSett
     return lasting_rises(daily, first or dt.date.min, last or dt.date.min)
 
 
-def _held_patterns(firsts: DataFrame, following: DataFrame) -> DataFrame:
-    """Each patron's patterns of two or three types, as arrays."""
-    pairs = following.select("ptnid", F.array("before", "dttypid").alias("types"))
-    third = firsts.select("ptnid", F.col("dttypid").alias("third"), "last")
-    triples = following.join(third, "ptnid").where("last > place").select("ptnid", F.array("before", "dttypid", "third").alias("types"))
-    return pairs.union(triples)
+def turning_points(rows: DataFrame, *keys: str) -> DataFrame:
+    """Few rows of each of the ``keys`` that hold the same orders of up to three types as all do.
+
+    ``rows`` has ``dttypid`` and ``place``, by which rows are ordered.  A type's next row after
+    another type first came up is its first with that many types before it.  So of rows that
+    agree in type and in the number of types before them, the first and the last tell all.
+    """
+    before = Window.partitionBy(*keys).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    ends = rows.withColumn("seen", F.size(F.collect_set("dttypid").over(before))).groupBy(*keys, "seen", "dttypid").agg(
+        F.min("place").alias("first"), F.max("place").alias("last")
+    )
+    return ends.select(*keys, "dttypid", F.explode(F.array_distinct(F.array("first", "last"))).alias("place"))
+
+
+def _held_patterns(types: str) -> Column:
+    """The orders of two or three types that a sequence holds, each once."""
+
+    def after(sequence: Column, first: Column) -> Column:
+        return F.slice(sequence, F.array_position(sequence, first).cast("int") + 1, F.size(sequence))
+
+    def from_pair(one: Column, two: Column, rest: Column) -> Column:
+        triples = F.transform(F.array_distinct(after(rest, two)), lambda three: F.array(one, two, three))
+        return F.concat(F.array(F.array(one, two)), triples)
+
+    def from_type(one: Column) -> Column:
+        rest = after(F.col(types), one)
+        return F.flatten(F.transform(F.array_distinct(rest), lambda two: from_pair(one, two, rest)))
+
+    return F.flatten(F.transform(F.array_distinct(types), from_type))
 
 
 def telling_patterns(rows: DataFrame, alerted: DataFrame, least_share: float = 0.2) -> DataFrame:
@@ -182,30 +205,22 @@ def telling_patterns(rows: DataFrame, alerted: DataFrame, least_share: float = 0
 
     ``rows`` has ``ptnid``, ``dttypid`` and ``place``, the row's place in the patron's
     sequence; ``alerted`` has ``ptnid``.  Patterns are mined from the alerted patrons'
-    sequences, then counted among the others.  A patron's first and last row of each type, and
-    the first of each type after them, hold the same short patterns as the whole sequence.
-    So a sequence stays short, however busy the patron is.
+    sequences, then counted among the others.  Only turning points are put into sequences,
+    which stay short, however busy the patron is.
     """
-    firsts = materialize(rows.groupBy("ptnid", "dttypid").agg(F.min("place").alias("first"), F.max("place").alias("last")))
-    before = firsts.select("ptnid", F.col("dttypid").alias("before"), "first")
-    following = materialize(
-        rows.join(before, "ptnid").where("place > first").groupBy("ptnid", "before", "dttypid").agg(F.min("place").alias("place"))
-    )
-    telling = firsts.select("ptnid", "dttypid", F.explode(F.array("first", "last")).alias("place")).union(
-        following.select("ptnid", "dttypid", "place")
-    ).distinct()
-    sequences = telling.join(alerted, "ptnid", "left_semi").groupBy("ptnid").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("place", "dttypid"))), lambda r: F.array(r.dttypid)).alias("sequence")
-    )
-    sequences = materialize(sequences)
+    everyone = materialize(turning_points(rows, "ptnid").groupBy("ptnid").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("place", "dttypid"))), lambda r: r.dttypid).alias("types")
+    ))
+    sequences = materialize(everyone.join(alerted, "ptnid", "left_semi").select(F.transform("types", lambda t: F.array(t)).alias("sequence")))
     alerted_count = sequences.count()
-    others_count = firsts.select("ptnid").distinct().count() - alerted_count
+    others_count = everyone.count() - alerted_count
     # The miner rounds the share up to whole patrons, so it gets a little less; the exact test follows.
     miner = PrefixSpan(minSupport=least_share * (1 - 1e-9), maxPatternLength=3)
     found = miner.findFrequentSequentialPatterns(sequences).where(F.size("sequence") >= 2).select(
         F.flatten("sequence").alias("types"), F.col("freq").alias("alerted")
     )
-    held = _held_patterns(firsts, following).join(alerted, "ptnid", "left_anti").groupBy("types").agg(F.count(F.lit(1)).alias("others"))
+    others = everyone.join(alerted, "ptnid", "left_anti").select(F.explode(_held_patterns("types")).alias("types"))
+    held = others.groupBy("types").agg(F.count(F.lit(1)).alias("others"))
     return (
         found.join(held, "types", "left").withColumn("others", F.coalesce("others", F.lit(0).cast("long")))
         .withColumn("alerted_share", F.col("alerted") / max(alerted_count, 1))
@@ -227,4 +242,9 @@ def pre_alert_type_patterns(spark: SparkSession, tables_dir: str, settings: JobS
     rows = run.tables.current_ledger("dttypid", settings.process_date).where(
         F.col("transid").isNotNull() & F.col("ptnid").isNotNull() & day_of("lastmoddate").between(date_lit(first), date_lit(last))
     )
-    return telling_patterns(rows.select("ptnid", "dttypid", F.struct("lastmoddate", "transid", "property").alias("place")), alerted)
+    # Hour by hour first, so that the rows of a very busy patron are shared among tasks.
+    hourly = turning_points(rows.select(
+        "ptnid", day_of("lastmoddate").alias("day"), F.hour("lastmoddate").alias("hour"), "dttypid",
+        F.struct("lastmoddate", "transid", "property").alias("place"),
+    ), "ptnid", "day", "hour")
+    return telling_patterns(hourly, alerted)

@@ -195,6 +195,34 @@ def test_telling_patterns_match_a_direct_count(spark):
     assert expected and {f.pattern: tuple(f)[1:] for f in found} == expected
 
 
+def test_turning_points_are_few_and_hold_every_short_pattern(spark):
+    r = random.Random(5)
+    # Made-up patrons; the last is very busy and changes its habits late.
+    sequences = [[r.randrange(1 + p % 5) for _ in range(r.randrange(1, 12))] for p in range(60)]
+    sequences.append([r.randrange(4) for _ in range(3000)] + [r.randrange(6) for _ in range(3000)])
+    rows = spark.createDataFrame(
+        [(p, i // 4 if p < 60 else i // 500, t, i) for p, x in enumerate(sequences) for i, t in enumerate(x)],
+        "ptnid long, hour int, dttypid long, place int",
+    )
+    hourly = behaviour.turning_points(rows, "ptnid", "hour")
+    found = {p: [] for p in range(len(sequences))}
+    for row in behaviour.turning_points(hourly, "ptnid").orderBy("ptnid", "place").collect():
+        found[row.ptnid].append(row.dttypid)
+
+    def short_patterns(sequence: list[int]) -> set:
+        pairs: set = set()
+        held, seen = set(), set()
+        for t in sequence:
+            held |= {(*pair, t) for pair in pairs}
+            pairs |= {(s, t) for s in seen}
+            seen.add(t)
+        return held | pairs
+
+    assert all(short_patterns(found[p]) == short_patterns(x) for p, x in enumerate(sequences))
+    # At most two rows for a type and a number of types before it, in every hour.
+    assert hourly.where("ptnid = 60").count() <= 12 * 2 * 6 * 7 and len(found[60]) <= 2 * 6 * 7
+
+
 def test_type_patterns_of_the_ledger(spark, data_dir):
     rows = behaviour.pre_alert_type_patterns(spark, os.path.join(data_dir, "sf0.01")).collect()
     assert rows and all(r.alerted_share >= 0.2 and r.alerted_share > r.others_share for r in rows)
