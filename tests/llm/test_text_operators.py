@@ -282,6 +282,13 @@ def test_toxicity_counts_words_by_what_they_follow(docs):
     assert sorted((r.ordinary, r.toxic) for r in toxicity.word_counts(pairs).collect()) == [(0, 1), (1, 2), (1, 2)]
 
 
+def test_copies_of_a_text_are_weighed_once(docs):
+    every = np.full(toxicity.FILTER_BITS // 8, 255, np.uint8)
+    copies = docs((1, "one two two two"), *((i, "three four five") for i in range(2, 60)))
+    found = toxicity.pairs_to_weigh(copies, toxicity.Weights(None, None, every, every)).collect()
+    assert len(found) == 6 and sum(r["size"] for r in found) == 6
+
+
 def test_toxicity_learns_from_every_fold_but_the_held_out_one(spark, docs):
     # "blarg" and "snerk" stand in for abusive words; "blarg" is labelled in fold 3 only.
     rows, labels = [], []
