@@ -50,6 +50,22 @@ def test_removed_words_match_a_count_of_all_windows(docs, length, bucket_words):
     assert sorted(((r.doc_id, r.text, r.n_words, r.n_removed) for r in found), key=str) == expected(rows, length)
 
 
+def test_a_crowded_phrase_does_not_shuffle_the_texts_again(docs, monkeypatch):
+    phrase = text(1, 30)
+    rows = [(i, text(1000 + i, 60) + phrase + text(5000 + i, 60)) for i in range(400)]
+    source = docs(*rows).selectExpr("doc_id", "text", "xxhash64(text) AS row")
+    plans, cut = [], window_dedup._cut_runs
+
+    def watched(*args):
+        plans.append(cut(*args))
+        return plans[-1]
+
+    monkeypatch.setattr(window_dedup, "_cut_runs", watched)
+    window_dedup._shared_runs(source, 50, 3000)
+    assert len(plans) > 1
+    assert not any("Exchange" in p._jdf.queryExecution().executedPlan().toString() for p in plans)
+
+
 def test_no_rows(docs):
     assert window_dedup.drop_repeated_windows(docs((1, "x")).where("doc_id < 0")).count() == 0
 
