@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payoutwatch.llm import line_dedup, packing, quality, queries, simhash, substring_dedup
+from payoutwatch.llm import line_dedup, packing, quality, queries, simhash, substring_dedup, window_dedup
 from payoutwatch.session import staged
 from payoutwatch.sources.tables import read_table
 
@@ -32,8 +32,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without passages of 400 bytes that recur; those with nothing else go."""
-    return substring_dedup.drop_repeated_passages(docs).where(F.col("text").rlike(r"\S"))
+    """Documents without passages that recur; those with nothing else go.
+
+    Strings of 400 bytes go wherever they recur.  Passages of 50 words can be shorter; these
+    stay in the document with the least id and go from all others.
+    """
+    left = staged(substring_dedup.drop_repeated_passages(docs), "passages")
+    return window_dedup.cut_repeated_windows(left).where(F.col("text").rlike(r"\S"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from payoutwatch.llm import window_dedup
 
 WORDS = [f"w{i}é" if i % 7 == 0 else f"w{i}" for i in range(30)]
@@ -50,6 +51,23 @@ def test_removed_words_match_a_count_of_all_windows(docs, length, bucket_words):
     assert sorted(((r.doc_id, r.text, r.n_words, r.n_removed) for r in found), key=str) == expected(rows, length)
 
 
+def test_words_left_keep_their_white_space(docs):
+    passage = " ".join(text(1, 60).split())
+    rows = [(1, f"one\n\n{passage}\nend"), (2, f"two \n\t{passage}\n\nlast  é\n"), (3, f"{passage}\n"), (4, None), (5, "a  b")]
+    source = docs(*rows).selectExpr("doc_id", "text", "length(text) AS n_chars", "'x' AS row")
+    found = {r.doc_id: r for r in window_dedup.cut_repeated_windows(source).collect()}
+    assert [found[i].text for i in range(1, 6)] == [rows[0][1], "two \n\tlast  é\n", "\n", None, "a  b"]
+    assert found[2].n_chars == len(found[2].text) and found[2].row == "x"
+
+
+def test_the_corpus_loses_recurring_passages_under_400_bytes(spark, docs):
+    passage = " ".join(text(1, 60).split())
+    assert len(passage.encode()) < 400
+    rows = [(1, f"one {passage} end"), (2, f"two {passage} last"), (3, passage), (4, "alone")]
+    found = corpus_pipeline.without_repeated_passages(spark, docs(*rows), "")
+    assert sorted((r.doc_id, r.text) for r in found.collect()) == [(1, rows[0][1]), (2, "two last"), (4, "alone")]
+
+
 def test_a_crowded_phrase_does_not_shuffle_the_texts_again(docs, monkeypatch):
     phrase = text(1, 30)
     rows = [(i, text(1000 + i, 60) + phrase + text(5000 + i, 60)) for i in range(400)]
